@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +56,8 @@ def taste_clusters(
 def _first_centres(users: DataFrame, rank: int, n_segments: int, seed: int) -> np.ndarray:
     if not rank or n_segments == 1:
         return np.zeros((1, rank))
-    return np.array(KMeans(k=n_segments, seed=seed, maxIter=20).fit(users).clusterCenters())
+    points = users.select(array_to_vector(F.col("features")).alias("features"))
+    return np.array(KMeans(k=n_segments, seed=seed, maxIter=20).fit(points).clusterCenters())
 
 
 def _assign(users: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:

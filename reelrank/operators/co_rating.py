@@ -24,7 +24,7 @@ from reelrank.runtime import cached, checkpoint, materialise, task_count
 BLOCK_MOVIES = 1250
 SHARD_LINKS = 20_000_000
 
-_STRIP_CELLS = 1 << 23
+STRIP_CELLS = 1 << 23
 _PAIRS_AT_ONCE = 1 << 20
 
 
@@ -36,7 +36,7 @@ def co_rated_movies(ratings: DataFrame, n: int = 10) -> DataFrame:
         n_movies, n_links = audiences.agg(F.count("*"), total("n_raters")).first()
         n_blocks = max(1, math.ceil(n_movies / BLOCK_MOVIES))
         n_shards = max(1, math.ceil(n_links / SHARD_LINKS))
-        strip_rows = max(1, _STRIP_CELLS // (n_shards * BLOCK_MOVIES))
+        strip_rows = max(1, STRIP_CELLS // (n_shards * BLOCK_MOVIES))
         movies = audiences.withColumn("block", F.pmod(F.xxhash64("movie_id"), n_blocks)).withColumn(
             "index", F.row_number().over(Window.partitionBy("block").orderBy("movie_id")) - 1
         )

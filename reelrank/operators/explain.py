@@ -16,7 +16,7 @@ from reelrank.operators.model import FactorModel
 from reelrank.operators.relational import lookup
 from reelrank.runtime import task_count
 
-_BUCKET_ROWS = 250_000
+BUCKET_ROWS = 250_000
 _SCHEMA = (
     "user_id bigint, position bigint, movie_id bigint, because_movie_id bigint, similarity double"
 )
@@ -32,7 +32,7 @@ def explain_lists(lists: DataFrame, ratings: DataFrame, model: FactorModel) -> D
     likes = ratings.where(is_like()).select("user_id", "movie_id")
     tasks = task_count(ratings.sparkSession)
     n_rows = likes.count() + model.user_factors.count() * defaults.LIST_LENGTH
-    n_buckets = max(tasks, math.ceil(n_rows / _BUCKET_ROWS))
+    n_buckets = max(tasks, math.ceil(n_rows / BUCKET_ROWS))
 
     def bucketed(rows: DataFrame, vectors: DataFrame) -> GroupedData:
         bucket = F.pmod(F.xxhash64("user_id"), n_buckets).cast("int")

@@ -15,7 +15,9 @@ from reelrank.runtime import checkpoint, task_count
 _HOT_KEY_SHARE = 0.001
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join ``facts`` to ``dimension`` without sending all rows of a hot key to one task.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. While either side is within
@@ -23,17 +25,16 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
     hot keys, their facts are salted and their few dimension rows are repeated for every salt.
     Unlike adaptive skew handling, that also works next to aggregations and in streaming batches.
     """
+    keys = [on] if isinstance(on, str) else on
     if _is_small(dimension) or _is_small(facts):
-        return facts.join(dimension, key, how)
-    hot_keys = facts.freqItems([key], _HOT_KEY_SHARE).first()[0]
-    is_hot = F.col(key).isin([value for value in hot_keys if value is not None])
-    n_salts = task_count(facts.sparkSession)
+        return facts.join(dimension, keys, how)
+    is_hot, n_salts = _is_hot(facts, keys), task_count(facts.sparkSession)
     # Salting by input partition also separates rows that are exact copies of each other.
-    salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % n_salts).otherwise(0)
+    salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
     return (
         facts.withColumn("_salt", salt)
-        .join(dimension.withColumn("_salt", F.explode(every_salt)), [key, "_salt"], how)
+        .join(dimension.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how)
         .drop("_salt")
     )
 
@@ -96,6 +97,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def _is_hot(facts: DataFrame, keys: list[str]) -> Column:
+    """True for every hot key, null included, and for at most a thousand keys in all."""
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hashes = facts.selectExpr(f"{key_hash} AS key").freqItems(["key"], _HOT_KEY_SHARE).first()[0]
+    return F.expr(f"{key_hash} IN ({', '.join(f'{h}L' for h in hashes)})" if hashes else "false")
+
+
 def _is_small(frame: DataFrame) -> bool:
     """Whether the optimiser's size for ``frame`` is within the broadcast threshold."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

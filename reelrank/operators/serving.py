@@ -42,8 +42,7 @@ class ListServer:
         seed: int = defaults.SEED,
     ):
         self._n, self._pool_size, self._seed = n, pool_size, seed
-        entry = F.struct("movie_id", "entry_no").alias("entry")
-        self._titles = numbered_entries(movies).select(entry, "title")
+        self._titles = numbered_entries(movies)
         self._index = CandidateIndex(
             movie_factors.join(movies.groupBy("movie_id").count(), "movie_id", "left").select(
                 "movie_id", "features", F.zeroifnull("count").alias("n_entries")
@@ -88,8 +87,7 @@ class ListServer:
             Search("list_id", "movie_id", depth),
             finish=Finish(partial(_pick_entries, n=self._n), _ENTRY_SCHEMA),
         )
-        keyed = entries.withColumn("entry", F.struct("movie_id", "entry_no"))
-        return lookup(keyed, self._titles, "entry").select(
+        return lookup(entries, self._titles, ["movie_id", "entry_no"]).select(
             F.col("list_id").alias(key), "position", "movie_id", "title", "predicted_rating"
         )
 
@@ -102,6 +100,7 @@ def answer_requests(
     model: FactorModel,
     n: int = defaults.LIST_LENGTH,
     pool_size: int = defaults.POOL_SIZE,
+    seed: int = defaults.SEED,
 ) -> DataFrame:
     """Answer one table of requests, given by ``request_id``, ``user_name`` and ``list_mode``."""
 
@@ -110,7 +109,9 @@ def answer_requests(
         return materialise(triage_requests(requests, accounts(asked, ratings, model.user_factors)))
 
     triaged, server = run_together(
-        requests.sparkSession, triage, lambda: ListServer(model.movie_factors, movies, n, pool_size)
+        requests.sparkSession,
+        triage,
+        lambda: ListServer(model.movie_factors, movies, n, pool_size, seed),
     )
     return server.answer(triaged)
 

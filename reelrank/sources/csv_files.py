@@ -27,9 +27,10 @@ from reelrank.functions.text import (
 )
 from reelrank.operators.relational import lookup
 from reelrank.runtime import materialise, task_count
+from reelrank.sources.filesystem import FileSystem
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_MAX_WHOLE_FILE_BYTES = 16 << 20
+MAX_WHOLE_FILE_BYTES = 16 << 20
 
 
 class Field(NamedTuple):
@@ -72,7 +73,7 @@ def read_records(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     A small file is read whole, which needs no second look for its header. A large one is split
     across tasks.
     """
-    is_small = F.col("_metadata.file_size") <= _MAX_WHOLE_FILE_BYTES
+    is_small = F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES
     small = spark.read.text(path, wholetext=True).where(is_small)
     records = _split_files(small.select("_metadata.file_name", F.col("value").alias("content")))
     large = text_lines(spark.read.text(path, lineSep="\n").where(~is_small))
@@ -129,10 +130,10 @@ def unpack_archive(archive: DataFrame, folder: str) -> str:
 
     A file gets its name only once it is complete, so a stream may already watch the folder.
     """
+    uri = FileSystem(archive.sparkSession, folder).make_folder(folder).replace("s3a://", "s3://", 1)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = pyarrow.fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-        files.create_dir(root)
+        files, root = pyarrow.fs.FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
                 draft = f"{root}/.{uuid.uuid4().hex}"
@@ -161,16 +162,11 @@ def bind_fields(records: DataFrame, layout: Layout) -> DataFrame:
         index = F.array_position("header", field.header).cast("int") - 1
         return F.get("fields", index).alias(field.header)
 
-    return (
-        records.withColumn("fields", csv_fields(F.col("line")))
-        .select(
-            "file_name",
-            "line",
-            (F.size("fields") == F.size("header")).alias("has_header_width"),
-            *map(text_of, layout),
-        )
-        .withColumns({field.header: unquote(F.col(field.header)) for field in layout})
-    )
+    split = records.withColumn("fields", csv_fields(F.col("line")))
+    has_header_width = (F.size("fields") == F.size("header")).alias("has_header_width")
+    quoted = split.select("file_name", "line", has_header_width, *map(text_of, layout))
+    texts = (unquote(F.col(field.header)).alias(field.header) for field in layout)
+    return quoted.select("file_name", "line", _computed_once("has_header_width", *texts))
 
 
 def cast_fields(strings: DataFrame, layout: Layout, strict: bool = False) -> DataFrame:
@@ -189,7 +185,7 @@ def cast_fields(strings: DataFrame, layout: Layout, strict: bool = False) -> Dat
 
     headers = {field.header for field in layout}
     others = [name for name in strings.columns if name not in headers]
-    return strings.select(*others, *map(typed, layout))
+    return strings.select(*others, _computed_once(*map(typed, layout)))
 
 
 def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
@@ -209,6 +205,11 @@ def read_csv(spark: SparkSession, path: str, layout: Layout, strict: bool = Fals
     return cast_fields(strings, layout, strict).select([field.column for field in layout])
 
 
+def _computed_once(*columns: Column | str) -> Column:
+    """The columns behind a generator, so that later filters do not each get a copy of the parsing."""
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def _archived_files(archive: DataFrame) -> DataFrame:
     spread = archive.repartition(task_count(archive.sparkSession), "file_id")
     return spread.select(F.concat("file_id", F.lit(".csv")).alias("file_name"), "content")

@@ -40,8 +40,8 @@ _CSV_FORMS = {
 class Dataset:
     """A data folder. Each table may come in any of three forms, tried in this order:
 
+    - ``<table>``, a stored table as the ingest and upkeep jobs write it;
     - ``<table>.parquet``, a Parquet file or folder;
-    - ``<table>``, a stored table as the ingest jobs write it;
     - ``ratings.csv``, ``movies.csv``, ``users.csv`` or ``requests.csv``, a CSV file or a folder
       of them, typed on reading.
     """
@@ -54,16 +54,23 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         """A table with the columns that ``SCHEMAS`` declares for it."""
         path = f"{self.folder}/{name}"
+        if self._files.exists(path) and (stored := StoredTable(self.spark, path)).exists():
+            return stored.read().select([field.split()[0] for field in SCHEMAS[name].split(",")])
         if self._files.exists(f"{path}.parquet"):
             return self.spark.read.schema(SCHEMAS[name]).parquet(f"{path}.parquet")
-        if (stored := StoredTable(self.spark, path)).exists():
-            return stored.read().select([field.split()[0] for field in SCHEMAS[name].split(",")])
         if name in _CSV_FORMS:
             file_name, layout = _CSV_FORMS[name]
             if self._files.exists(f"{self.folder}/{file_name}"):
                 return read_csv(self.spark, f"{self.folder}/{file_name}", layout)
         raise FileNotFoundError(f"{self.folder} holds no table {name}")
 
+    def make_writable(self, name: str) -> str:
+        """The path of a table's stored form, which is first copied from another form if need be."""
+        stored = StoredTable(self.spark, f"{self.folder}/{name}")
+        if not stored.exists():
+            stored.replace(self.table(name))
+        return f"{self.folder}/{name}"
+
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """A Parquet table as a stream of its files, including those that arrive later."""
         # A stream source must be a folder or a pattern; the braces let it be a single file too.

@@ -14,6 +14,12 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def make_folder(self, path: str) -> str:
+        """Create a folder if it is missing, and return its full URI."""
+        folder = self._files.makeQualified(self._path(path))
+        self._files.mkdirs(folder)
+        return folder.toUri().toASCIIString()
+
     def list_names(self, folder: str) -> list[str]:
         """The names in a folder, sorted; none if the folder is missing."""
         if not self.exists(folder):

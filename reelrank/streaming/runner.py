@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.runtime import cached
@@ -44,11 +45,13 @@ def start(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        # A batch may claim to be sorted by columns it no longer has, which Spark 4.1 fails to
+        # cache. Any projection drops that claim.
+        with cached(batch.withColumn("_batch_id", F.lit(batch_id))) as rows:
             # Counting commits the batch's state exactly once, whatever the handler reads, and
             # gives the optimiser the batch's true size.
-            batch.count()
-            handle_batch(batch, batch_id)
+            rows.count()
+            handle_batch(rows.drop("_batch_id"), batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)
