@@ -5,6 +5,41 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 ArrowColumn = pa.Array | pa.ChunkedArray
+Lengths = np.ndarray | list[int]
+
+
+class PackedColumns:
+    """Numeric arrays kept in binary columns, for data that only passes from task to task.
+
+    The JVM copies bytes in one go, but converts an array column element by element.
+    """
+
+    def __init__(self, **types: type):
+        self._types = {name: np.dtype(kind) for name, kind in types.items()}
+        self.schema = ", ".join(f"{name} binary" for name in types)
+
+    def pack(self, **arrays: tuple[np.ndarray, Lengths]) -> dict[str, pa.Array]:
+        """Cut each array into consecutive cells that hold the given numbers of elements."""
+        columns = {}
+        for name, (values, lengths) in arrays.items():
+            data = np.ascontiguousarray(values, self._types[name]).ravel()
+            offsets = _offsets(np.multiply(lengths, data.itemsize))
+            buffers = [None, offsets.buffers()[1], pa.py_buffer(data)]
+            columns[name] = pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+        return columns
+
+    def values(self, rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+        """The elements of all cells of a column, one cell after the other."""
+        chunks = pa.chunked_array(rows[name]).cast(pa.large_binary()).chunks
+        cells = chunks[0] if len(chunks) == 1 else pa.concat_arrays(chunks)
+        _, offsets, data = cells.buffers()
+        start, end = np.frombuffer(offsets, np.int64)[[cells.offset, cells.offset + len(cells)]]
+        return np.frombuffer(data[start:end], self._types[name])
+
+    def lengths(self, rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+        """The number of elements in each cell of a column."""
+        n_bytes = pc.binary_length(rows[name]).to_numpy().astype(np.int64)
+        return n_bytes // self._types[name].itemsize
 
 
 def list_values(column: ArrowColumn) -> np.ndarray:
@@ -17,11 +52,10 @@ def list_lengths(column: ArrowColumn) -> np.ndarray:
     return pc.list_value_length(column).fill_null(0).to_numpy().astype(np.int64)
 
 
-def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray | list[int]) -> pa.ListArray:
+def to_lists(values: np.ndarray | pa.Array, lengths: Lengths) -> pa.ListArray:
     """Cut ``values`` into consecutive lists of the given lengths."""
-    offsets = pa.array(np.concatenate(([0], np.cumsum(lengths, dtype=np.int64))), pa.int32())
     flat = values if isinstance(values, pa.Array) else pa.array(values.ravel())
-    return pa.ListArray.from_arrays(offsets, flat)
+    return pa.ListArray.from_arrays(_offsets(lengths), flat)
 
 
 def to_matrix(column: ArrowColumn) -> np.ndarray:
@@ -34,6 +68,12 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.astype(np.float32), np.full(*matrix.shape))
 
 
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """The rows of a matrix scaled to length one. All-zero rows stay as they are."""
+    lengths = np.sqrt(np.vecdot(matrix, matrix))
+    return matrix / np.where(lengths > 0, lengths, 1)[:, None]
+
+
 def order_by(indexes: np.ndarray) -> np.ndarray:
     """A stable ordering of non-negative integers. Narrow types let numpy use a radix sort."""
     return np.argsort(indexes.astype(np.min_scalar_type(indexes.max(initial=0))), kind="stable")
@@ -62,3 +102,7 @@ def uniform(seeds: np.ndarray, count: int) -> np.ndarray:
     state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return ((state ^ (state >> np.uint64(31))) >> np.uint64(11)) / 2.0**53
+
+
+def _offsets(lengths: Lengths) -> pa.Int32Array:
+    return pa.array(np.concatenate(([0], np.cumsum(lengths, dtype=np.int64))), pa.int32())

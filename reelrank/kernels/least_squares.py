@@ -30,7 +30,9 @@ class Evidence(NamedTuple):
     partner_vectors: np.ndarray
 
     def take(self, rows: np.ndarray) -> "Evidence":
-        """The selected ratings, over the same partners."""
+        """The ratings selected by a mask or by indexes, over the same partners."""
+        if rows.dtype == bool:
+            rows = slice(None) if rows.all() else np.flatnonzero(rows)
         return Evidence(*(column[rows] for column in self[:4]), self.partner_vectors)
 
     def merge(self, other: "Evidence") -> "Evidence":
@@ -64,7 +66,7 @@ def condense(evidence: Evidence) -> Evidence:
     not depend on how many ratings they sum up.
     """
     width = evidence.partner_vectors.shape[1] + 1
-    is_busy = (np.bincount(evidence.owner) > 4 * width)[evidence.owner]
+    is_busy = (np.bincount(evidence.owner) > 2 * width)[evidence.owner]
     if not is_busy.any():
         return evidence
     summaries = []
@@ -81,7 +83,8 @@ def condense(evidence: Evidence) -> Evidence:
 
 def _batches(evidence: Evidence) -> Iterator[tuple[np.ndarray, ...]]:
     """Yield owners with their zero-padded design matrices, targets and total weights."""
-    evidence = evidence.take(order_by(evidence.owner))
+    if (evidence.owner[1:] < evidence.owner[:-1]).any():
+        evidence = evidence.take(order_by(evidence.owner))
     starts, counts = runs(evidence.owner)
     root_weight = np.sqrt(evidence.weight)
     size_class = np.ceil(np.log(counts) / np.log(_PADDING))

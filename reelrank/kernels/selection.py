@@ -1,5 +1,7 @@
 """Picking the best or a random few from each row of a matrix."""
 
+import math
+
 import numpy as np
 
 from reelrank.kernels.arrays import offsets_in_runs, uniform
@@ -9,24 +11,63 @@ def best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np
     """The ``k`` highest cells of each row as ``(row, position, column)``, best first.
 
     Ties go to the lower column, also at the cut. Cells of minus infinity are never picked.
-    Positions count from 1.
+    """
+    row, column = contenders(scores, k)
+    chosen, position = first_per_row(row, scores[row, column], k)
+    return row[chosen], position, column[chosen]
+
+
+def contenders(scores: np.ndarray, k: int, margin: float = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of a few cells, among them all within ``margin`` of a row's k-th highest.
+
+    Columns are dealt into groups. The k-th highest of the groups' maxima is a floor that only a
+    few cells more than ``k`` reach, and only the groups that reach it are looked at again.
     """
     n_rows, n_columns = scores.shape
     k = min(k, n_columns)
-    # The k-th highest of any groups' maxima is a floor that only a few cells more than k reach.
-    n_groups = n_columns if n_columns < 16 * k else max(8 * k, min(n_columns // 2, 256))
-    grouped = scores[:, : n_columns - n_columns % n_groups].reshape(n_rows, -1, n_groups)
-    floor = np.partition(grouped.max(axis=1), -k, axis=1)[:, [-k]]
-    cells = np.flatnonzero(scores >= np.maximum(floor, np.finfo(scores.dtype).min))
-
-    row = cells // n_columns
-    counts = np.bincount(row, minlength=n_rows)
-    contenders = np.full((n_rows, counts.max()), np.inf)
-    contenders[row, offsets_in_runs(counts)] = -scores.ravel()[cells]
-    order = np.argsort(contenders, axis=1, kind="stable")[:, :k]
-    row, place = np.nonzero(np.arange(order.shape[1]) < counts[:, None])
-    chosen = cells[(np.cumsum(counts) - counts)[row] + order[row, place]]
-    return row, place + 1, chosen - row * n_columns
+    group_size = max(1, math.isqrt(n_columns // k) - 2)
+    n_groups = n_columns // group_size
+    maxima = scores[:, : n_groups * group_size].reshape(n_rows, group_size, n_groups).max(axis=1)
+    rest = scores[:, n_groups * group_size :]
+    np.maximum(maxima[:, : rest.shape[1]], rest, out=maxima[:, : rest.shape[1]])
+    floor = np.maximum(np.partition(maxima, -k)[:, -k] - margin, np.finfo(scores.dtype).min)
+
+    groups = np.flatnonzero(maxima >= floor[:, None])
+    row = groups // n_groups
+    column = groups - row * n_groups
+    if group_size == 1:
+        return row, column
+    columns = column[:, None] + np.arange(0, n_columns, n_groups)
+    cells = columns + (row * n_columns)[:, None]
+    reach_floor = (scores.take(cells, mode="clip") >= floor[row, None]) & (columns < n_columns)
+    return np.divmod(np.sort(cells[reach_floor]), n_columns)
+
+
+def first_per_row(row: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes of the ``k`` highest scores of each ``row``, best first, and their positions from 1.
+
+    ``row`` must be sorted. Ties keep their order.
+    """
+    counts = np.bincount(row)
+    starts, width = np.cumsum(counts) - counts, int(counts.max(initial=0))
+    if width > 2 * k + 16:
+        # A row full of ties would widen the padding of all others, so it is thinned out first.
+        is_kept = np.ones(len(row), bool)
+        for start, count in np.column_stack((starts, counts))[counts > 2 * k + 16].tolist():
+            is_kept[start + np.argsort(-score[start : start + count], kind="stable")[k:]] = False
+        kept = np.flatnonzero(is_kept)
+        chosen, position = first_per_row(row[kept], score[kept], k)
+        return kept[chosen], position
+
+    padded = np.full((len(counts), width), np.inf)
+    padded[np.arange(width) < counts[:, None]] = -score
+    # A stable sort is several times slower than an unstable one and a repair of its ties.
+    order = padded.argsort(axis=1)
+    padded.sort(axis=1)
+    order[:, 1:] += (padded[:, 1:] != padded[:, :-1]).cumsum(axis=1) << 32
+    order.sort(axis=1)
+    indexes, lengths = (order[:, :k] & 0xFFFFFFFF) + starts[:, None], np.minimum(counts, k)
+    return indexes[np.arange(min(width, k)) < lengths[:, None]], offsets_in_runs(lengths) + 1
 
 
 def draw_without_replacement(seeds: np.ndarray, sizes: np.ndarray, n: int) -> np.ndarray:

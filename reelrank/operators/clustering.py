@@ -16,10 +16,10 @@ from reelrank.operators.model import vector_length
 from reelrank.runtime import cached, task_count
 
 # Segments are final once no more than this share of users is nearer to another centre.
-_MAX_MISPLACED_SHARE = 0.005
+_MAX_MISPLACED_SHARE = 0.015
 # Directions closer than this differ only by the rounding of single-precision vectors.
 _SAME_DIRECTION = 1e-6
-_SCHEMA = "user_id bigint, features array<double>, segment int, distance double, misplaced boolean"
+_SCHEMA = "user_id bigint, features array<double>, segment int, distance double, nearest int"
 
 
 def taste_clusters(
@@ -31,61 +31,73 @@ def taste_clusters(
     passes continue from its centres and reseed empty segments with the users who fit worst. There
     are fewer than ``n_segments`` only if there are fewer directions.
     """
-    length = F.sqrt(dot("features", "features"))
     users = (
         user_factors.where(is_nonzero())
         .repartition(task_count(user_factors.sparkSession), "user_id")
-        .withColumn("length", length)
+        .withColumn("length", F.sqrt(dot("features", "features")))
         .select("user_id", F.transform("features", lambda x: x / F.col("length")).alias("features"))
     )
     with cached(users):
-        rank = vector_length(users)
-        centres = means = _first_centres(users, rank, n_segments, seed)
-        while rank:
-            means = _segment_means(_assign(users, centres, centres), rank)
-            if len(means) < n_segments and len(worst := _worst_fits(users, means, n_segments)):
-                means = np.vstack((means, worst))
-            elif len(means) == len(centres):
-                misplaced = F.avg(F.col("misplaced").cast("int"))
-                if _assign(users, centres, means).agg(misplaced).first()[0] <= _MAX_MISPLACED_SHARE:
-                    break
-            centres = means
+        centres = means = np.zeros((1, vector_length(users)))
+        if centres.size:
+            centres, means = _settle(users, _first_centres(users, centres, n_segments, seed), n_segments)
     return _assign(users, centres, means).select("user_id", "segment", "distance")
 
 
-def _first_centres(users: DataFrame, rank: int, n_segments: int, seed: int) -> np.ndarray:
-    if not rank or n_segments == 1:
-        return np.zeros((1, rank))
+def _first_centres(users: DataFrame, origin: np.ndarray, n_segments: int, seed: int) -> np.ndarray:
+    if n_segments == 1:
+        return origin
     points = users.select(array_to_vector(F.col("features")).alias("features"))
-    return np.array(KMeans(k=n_segments, seed=seed, maxIter=20).fit(points).clusterCenters())
+    return np.array(KMeans(k=n_segments, seed=seed, maxIter=15).fit(points).clusterCenters())
+
+
+def _settle(users: DataFrame, centres: np.ndarray, n_segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centres that define the final segments, and the means of those segments."""
+    means, _ = _regroup(users, centres, centres)
+    while True:
+        if len(means) < n_segments:
+            seeds = _worst_fits(users, means, n_segments - len(means))
+            if seeds or len(means) < len(centres):
+                centres = np.vstack((means, *seeds))
+                means, _ = _regroup(users, centres, centres)
+                continue
+        next_means, misplaced_share = _regroup(users, centres, means)
+        if misplaced_share <= _MAX_MISPLACED_SHARE:
+            return centres, means
+        centres, means = means, next_means
+
+
+def _regroup(users: DataFrame, centres: np.ndarray, means: np.ndarray) -> tuple[np.ndarray, float]:
+    """Move every user to the nearest of ``means``: the non-empty groups' means, and who moved."""
+    mean = F.array(*(F.expr(f"avg(features[{i}])") for i in range(means.shape[1])))
+    moved = F.count_if(F.col("nearest") != F.col("segment"))
+    groups = _assign(users, centres, means).groupBy("nearest").agg(mean, moved, F.count("*"))
+    _, new_means, n_moved, sizes = zip(*sorted(groups.collect()))
+    return np.array(new_means), sum(n_moved) / sum(sizes)
+
+
+def _worst_fits(users: DataFrame, means: np.ndarray, count: int) -> list[list[float]]:
+    """Up to ``count`` distinct vectors that lie furthest from every mean."""
+    outliers = _assign(users, means, means).where(F.col("distance") > _SAME_DIRECTION)
+    distinct = outliers.select("distance", "features").distinct()
+    return [row.features for row in distinct.orderBy(F.desc("distance"), "features").take(count)]
 
 
 def _assign(users: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
-    """Give each user the segment of the nearest centre, and measure them against ``means``."""
+    """Add the ``segment`` by ``centres``, the ``distance`` to its mean and the ``nearest`` mean."""
 
     def nearest(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        return (np.vecdot(targets, targets) - 2 * points @ targets.T).argmin(axis=1)
+        gaps = np.vecdot(targets, targets) - 2 * points @ targets.T
+        return gaps.argmin(axis=1).astype(np.int32)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = to_matrix(batch["features"])
             segment = nearest(points, centres)
-            yield (
-                batch.append_column("segment", pa.array(segment, pa.int32()))
-                .append_column("distance", pa.array(np.linalg.norm(points - means[segment], axis=1)))
-                .append_column("misplaced", pa.array(nearest(points, means) != segment))
+            distance = np.linalg.norm(points - means[segment], axis=1)
+            yield pa.record_batch(
+                [*batch.columns, segment, distance, nearest(points, means)],
+                names=[*batch.column_names, "segment", "distance", "nearest"],
             )
 
     return users.mapInArrow(assign, _SCHEMA)
-
-
-def _segment_means(assigned: DataFrame, rank: int) -> np.ndarray:
-    means = assigned.groupBy("segment").agg(*(F.avg(F.col("features")[i]) for i in range(rank)))
-    return np.array([mean for _, *mean in sorted(means.collect())])
-
-
-def _worst_fits(users: DataFrame, means: np.ndarray, n_segments: int) -> np.ndarray:
-    """The distinct vectors furthest from any mean, one for each missing segment."""
-    outliers = _assign(users, means, means).where(F.col("distance") > _SAME_DIRECTION)
-    worst = outliers.select("distance", "features").distinct().orderBy(F.desc("distance"), "features")
-    return np.array([row.features for row in worst.take(n_segments - len(means))])

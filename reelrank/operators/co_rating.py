@@ -2,13 +2,14 @@
 
 The counts of shared raters are the matrix product ``X'X`` of the 0/1 rating matrix. A self-join
 would make a row of every two movies of every user. Instead, movies are hashed into *blocks* and
-users into *shards*, and a task counts one tile (two blocks) for one shard in a dense array. The
-tiles of all shards are added up in *strips* of rows. Every group is thus of bounded size, however
-active a user or popular a movie is.
+users into *shards*, and a task counts one *tile* (two blocks) for one shard in a dense array. The
+tiles of all shards are added up in *strips* of rows, which get thinner as the shards get more.
+Every group is thus of bounded size, however active a user or popular a movie is.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,138 +17,158 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import has_both_ids, total
-from reelrank.kernels.arrays import list_lengths, list_values, offsets_in_runs, to_lists
+from reelrank.kernels.arrays import PackedColumns, list_lengths, list_values
 from reelrank.kernels.selection import best_per_row
 from reelrank.operators.relational import lookup, top_per_group
-from reelrank.runtime import cached, checkpoint, materialise, task_count
-
-BLOCK_MOVIES = 1250
-SHARD_LINKS = 20_000_000
+from reelrank.runtime import checkpoint, materialise, task_count
 
+BLOCK_MOVIES = 1024
+SHARD_ROWS = 50_000_000
 STRIP_CELLS = 1 << 23
-_PAIRS_AT_ONCE = 1 << 20
+
+_INCREMENTS_AT_ONCE = 1 << 16
+_COUNTS = PackedColumns(counts=np.int32)
+_STRIP_KEY = ["row_block", "column_block", "strip"]
+_STRIP_SCHEMA = f"row_block bigint, column_block bigint, strip bigint, width bigint, {_COUNTS.schema}"
+_OVERLAP_SCHEMA = "movie_id bigint, neighbour_id bigint, n_shared bigint, jaccard double"
+
+
+class _Tiling(NamedTuple):
+    n_blocks: int
+    n_shards: int
+    strip_rows: int
 
 
 def co_rated_movies(ratings: DataFrame, n: int = 10) -> DataFrame:
     """For each movie, the ``n`` others with the highest Jaccard overlap of distinct raters."""
-    tasks = task_count(ratings.sparkSession)
-    with cached(ratings.where(has_both_ids()).select("user_id", "movie_id").distinct()) as links:
-        audiences = materialise(links.groupBy("movie_id").agg(F.count("*").alias("n_raters")))
-        n_movies, n_links = audiences.agg(F.count("*"), total("n_raters")).first()
-        n_blocks = max(1, math.ceil(n_movies / BLOCK_MOVIES))
-        n_shards = max(1, math.ceil(n_links / SHARD_LINKS))
-        strip_rows = max(1, STRIP_CELLS // (n_shards * BLOCK_MOVIES))
-        movies = audiences.withColumn("block", F.pmod(F.xxhash64("movie_id"), n_blocks)).withColumn(
-            "index", F.row_number().over(Window.partitionBy("block").orderBy("movie_id")) - 1
-        )
-        strips = _count_tiles(lookup(links, movies, "movie_id"), n_shards, strip_rows, tasks)
-        best = _best_in_strips(strips, movies, n_blocks, strip_rows, n, tasks)
-        ranked = top_per_group(best, ["movie_id"], [F.desc("jaccard"), "neighbour_id"], n)
-        return checkpoint(
-            ranked.select("movie_id", "position", "neighbour_id", "n_shared", "jaccard")
-        )
-
+    links = ratings.where(has_both_ids()).select("user_id", "movie_id")
+    rated = materialise(links.groupBy("movie_id").count())
+    n_movies, n_rows = rated.agg(F.count("*"), total("count")).first()
+    n_shards = max(1, math.ceil(n_rows / SHARD_ROWS))
+    tiling = _Tiling(
+        n_blocks=max(1, math.ceil(n_movies / BLOCK_MOVIES)),
+        n_shards=n_shards,
+        strip_rows=max(1, STRIP_CELLS // (n_shards * BLOCK_MOVIES)),
+    )
+    block = F.pmod(F.xxhash64("movie_id"), tiling.n_blocks).alias("block")
+    index = F.row_number().over(Window.partitionBy("block").orderBy("movie_id")) - 1
+    movies = rated.select("movie_id", block).withColumn("index", index)
 
-def _count_tiles(links: DataFrame, n_shards: int, strip_rows: int, tasks: int) -> DataFrame:
-    """Each shard's counts as strips: ``width`` columns of the tile, for some of its rows."""
-    baskets = (
-        links.repartition(tasks, "user_id")
+    baskets = checkpoint(
+        lookup(links, movies, "movie_id")
         .groupBy("user_id", "block")
-        .agg(F.collect_list("index").alias("movies"))
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct("block", "movies")).alias("basket"))
-    )
-    tiles = baskets.select(
-        F.pmod(F.xxhash64("user_id"), n_shards).alias("shard"),
-        F.inline("basket").alias("row_block", "rows"),
-        F.inline("basket").alias("column_block", "columns"),
+        .agg(F.collect_set("index").alias("indexes"))
     )
+    raters = baskets.select("block", F.explode("indexes").alias("index")).groupBy("block", "index")
+    movies = movies.join(raters.agg(F.count("*").alias("n_raters")), ["block", "index"])
+    best = _best_in_strips(_count_tiles(baskets, tiling), movies, tiling, n)
+    ranked = top_per_group(best, ["movie_id"], [F.desc("jaccard"), "neighbour_id"], n)
+    return ranked.select("movie_id", "position", "neighbour_id", "n_shared", "jaccard")
+
+
+def _count_tiles(baskets: DataFrame, tiling: _Tiling) -> DataFrame:
+    """Each shard's counts as strips. Only half of the tiles are counted; the rest mirror them."""
 
-    def count_tile(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
+    def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((0, 0), np.int32)
-        for batch in batches:
-            counts = _add_baskets(counts, batch)
-        heights = np.diff(np.arange(0, len(counts), strip_rows), append=len(counts))
-        yield pa.record_batch(
-            {
-                "row_block": pa.repeat(key[0], len(heights)),
-                "column_block": pa.repeat(key[1], len(heights)),
-                "strip": np.arange(len(heights)),
-                "width": np.full(len(heights), counts.shape[1]),
-                "counts": to_lists(counts, heights * counts.shape[1]),
-            }
+        for users in batches:
+            counts = _add_users(counts, users)
+            row_block, column_block = users["row_block"][0], users["column_block"][0]
+        yield _strips(row_block, column_block, counts, tiling.strip_rows)
+        if row_block != column_block:
+            yield _strips(column_block, row_block, counts.T, tiling.strip_rows)
+
+    tasks = task_count(baskets.sparkSession)
+    tile = F.expr("column_block * (column_block + 1) div 2 + row_block")
+    shard = F.pmod(F.xxhash64("user_id"), tiling.n_shards)
+    return (
+        baskets.groupBy("user_id")
+        .agg(F.collect_list(F.struct("block", "indexes")).alias("blocks"))
+        .select(
+            "user_id",
+            F.inline("blocks").alias("row_block", "rows"),
+            F.inline("blocks").alias("column_block", "columns"),
         )
-
-    tile = ["row_block", "column_block", "shard"]
-    schema = "row_block bigint, column_block bigint, strip bigint, width bigint, counts array<int>"
-    return tiles.repartition(tasks, *tile).groupBy(tile).applyInArrow(count_tile, schema)
+        .where("row_block <= column_block")
+        .withColumn("unit", tile * tiling.n_shards + shard)
+        .withColumn("task", (F.col("unit") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "unit")
+        .applyInArrow(count_tile, _STRIP_SCHEMA)
+    )
 
 
-def _add_baskets(counts: np.ndarray, users: pa.RecordBatch) -> np.ndarray:
+def _add_users(counts: np.ndarray, users: pa.RecordBatch) -> np.ndarray:
     """Add one to the cell of every row movie and column movie that the same user rated."""
-    rows, columns = list_values(users["rows"]), list_values(users["columns"])
+    rows, columns = list_values(users["rows"]).astype(np.int64), list_values(users["columns"])
     shape = np.maximum(counts.shape, (rows.max() + 1, columns.max() + 1))
     counts = np.pad(counts, [(0, more) for more in shape - counts.shape])
     n_rows, n_columns = list_lengths(users["rows"]), list_lengths(users["columns"])
-    widths, firsts = n_columns.repeat(n_rows), (np.cumsum(n_columns) - n_columns).repeat(n_rows)
-    cuts = np.searchsorted(np.cumsum(widths), np.arange(0, widths.sum(), _PAIRS_AT_ONCE)[1:])
-    for row, first, width in zip(*(np.split(a, cuts) for a in (rows, firsts, widths))):
-        cells = (row * shape[1]).repeat(width) + columns[first.repeat(width) + offsets_in_runs(width)]
-        np.add.at(counts.ravel(), cells, np.int32(1))
+    widths, ends = n_columns.repeat(n_rows), np.cumsum(n_columns).repeat(n_rows)
+    cuts = np.searchsorted(np.cumsum(widths), np.arange(0, widths.sum(), _INCREMENTS_AT_ONCE)[1:])
+    for row, end, width in zip(*(np.split(array, cuts) for array in (rows, ends, widths))):
+        partners = columns.take((end - np.cumsum(width)).repeat(width) + np.arange(width.sum()))
+        np.add.at(counts.ravel(), (row * shape[1]).repeat(width) + partners, np.int32(1))
     return counts
 
 
-def _best_in_strips(
-    strips: DataFrame, movies: DataFrame, n_blocks: int, strip_rows: int, n: int, tasks: int
-) -> DataFrame:
+def _strips(
+    row_block: pa.Scalar, column_block: pa.Scalar, counts: np.ndarray, strip_rows: int
+) -> pa.RecordBatch:
+    heights = np.diff(np.arange(0, len(counts), strip_rows), append=len(counts))
+    return pa.record_batch(
+        {
+            "row_block": pa.repeat(row_block, len(heights)),
+            "column_block": pa.repeat(column_block, len(heights)),
+            "strip": np.arange(len(heights)),
+            "width": np.full(len(heights), counts.shape[1]),
+            **_COUNTS.pack(counts=(counts, heights * counts.shape[1])),
+        }
+    )
+
+
+def _best_in_strips(strips: DataFrame, movies: DataFrame, tiling: _Tiling, n: int) -> DataFrame:
     """Add up the shards of each strip and keep its best ``n`` columns per row."""
     blocks = movies.groupBy("block").agg(
         F.sort_array(F.collect_list(F.struct("movie_id", "n_raters"))).alias("movies")
     )
-
-    def side(name: str) -> DataFrame:
-        return blocks.select(
-            F.col("block").alias(f"{name}_block"),
-            F.col("movies.movie_id").alias(f"{name}_ids"),
-            F.col("movies.n_raters").alias(f"{name}_raters"),
+    rows, columns = (
+        blocks.select("block", "movies.movie_id", "movies.n_raters").toDF(
+            f"{side}_block", f"{side}_ids", f"{side}_raters"
         )
-
-    last_strip = F.floor((F.size("row_ids") - 1) / strip_rows)
-    labels = (
-        side("row")
-        .withColumn("strip", F.explode(F.sequence(F.lit(0), last_strip)))
-        .withColumn("column_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1).cast("long"))))
-        .join(side("column"), "column_block")
+        for side in ("row", "column")
     )
+    labels = rows.selectExpr(
+        "*",
+        f"explode(sequence(0L, (size(row_ids) - 1) div {tiling.strip_rows})) AS strip",
+        f"explode(sequence(0L, {tiling.n_blocks - 1}L)) AS column_block",
+    ).join(columns, "column_block")
 
     def rank_strip(parts: pa.Table, label: pa.Table) -> pa.Table:
-        if not len(parts):
-            return pa.table({})
-        first = label["strip"][0].as_py() * strip_rows
-        row_ids, row_raters = (
-            list_values(label[name])[first : first + strip_rows]
-            for name in ("row_ids", "row_raters")
-        )
-        column_ids = list_values(label["column_ids"])
-        shared = np.zeros((len(row_ids), len(column_ids)), np.int64)
-        for width, counts in zip(parts["width"].to_pylist(), parts["counts"]):
-            part = counts.values.to_numpy().reshape(-1, width)
-            shared[: len(part), :width] += part
-        jaccard = shared / (row_raters[:, None] + list_values(label["column_raters"]) - shared)
-        jaccard[(shared == 0) | (row_ids[:, None] == column_ids)] = -np.inf
-        row, _, column = best_per_row(jaccard, n)
-        return pa.table(
-            {
-                "movie_id": row_ids[row],
-                "neighbour_id": column_ids[column],
-                "n_shared": shared[row, column],
-                "jaccard": jaccard[row, column],
-            }
-        )
-
-    strip = ["row_block", "column_block", "strip"]
-    counted, named = (rows.repartition(tasks, *strip).groupBy(strip) for rows in (strips, labels))
-    schema = "movie_id bigint, neighbour_id bigint, n_shared bigint, jaccard double"
-    return counted.cogroup(named).applyInArrow(rank_strip, schema)
+        return _rank_strip(parts, label, tiling.strip_rows, n) if len(parts) else pa.table({})
+
+    tasks = task_count(strips.sparkSession)
+    counted, named = (t.repartition(tasks, *_STRIP_KEY).groupBy(_STRIP_KEY) for t in (strips, labels))
+    return counted.cogroup(named).applyInArrow(rank_strip, _OVERLAP_SCHEMA)
+
+
+def _rank_strip(parts: pa.Table, label: pa.Table, strip_rows: int, n: int) -> pa.Table:
+    first = label["strip"][0].as_py() * strip_rows
+    row_ids = list_values(label["row_ids"])[first : first + strip_rows]
+    row_raters = list_values(label["row_raters"])[first : first + strip_rows]
+    column_ids = list_values(label["column_ids"])
+    shared = np.zeros((len(row_ids), len(column_ids)), np.int64)
+    for number, width in enumerate(parts["width"].to_pylist()):
+        part = _COUNTS.values(parts.slice(number, 1), "counts").reshape(-1, width)
+        shared[: len(part), :width] += part
+    jaccard = shared / (row_raters[:, None] + list_values(label["column_raters"]) - shared)
+    jaccard[(shared == 0) | (row_ids[:, None] == column_ids)] = -np.inf
+    row, _, column = best_per_row(jaccard, n)
+    return pa.table(
+        {
+            "movie_id": row_ids[row],
+            "neighbour_id": column_ids[column],
+            "n_shared": shared[row, column],
+            "jaccard": jaccard[row, column],
+        }
+    )

@@ -56,13 +56,17 @@ def moment_terms(evidence: DataFrame, key: str, rank: int) -> DataFrame:
     """What each row of a table or a stream adds to the moments of its ``key``."""
     width, per_band, n_bands = _layout(rank)
     band = F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))) if n_bands > 1 else F.lit(0)
-    products = ", ".join(
-        f"double(z[{i}]) * z[(band * {per_band} + {d + i}) % {width}]"
-        for d in range(per_band)
-        for i in range(width)
+    # Plain non-null columns keep the generated code small enough for the JVM to compile.
+    left = (f"coalesce(double(z[{i}]), 0D) AS a{i}" for i in range(width))
+    right = (
+        f"coalesce(double(z[(band * {per_band} + {i}) % {width}]), 0D) AS b{i}" for i in range(width)
+    )
+    products = (f"a{i} * b{(i + d) % width}" for d in range(per_band) for i in range(width))
+    return (
+        evidence.withColumns({"z": F.concat("features", F.array("rating")), "band": band})
+        .selectExpr(key, "band", *left, *right)
+        .selectExpr(key, "band", "1L AS n_ratings", f"array({', '.join(products)}) AS sums")
     )
-    banded = evidence.withColumns({"z": F.concat("features", F.array("rating")), "band": band})
-    return banded.selectExpr(key, "band", "1L AS n_ratings", f"array({products}) AS sums")
 
 
 def add_moments(terms: DataFrame, key: str, rank: int, *extra: Column) -> DataFrame:

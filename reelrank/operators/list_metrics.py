@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import defaults
-from reelrank.functions.ratings import has_both_ids, is_like, total
+from reelrank.functions.ratings import has_both_ids, is_like
 from reelrank.operators.catalogue import listed_movies, movie_genres
 from reelrank.operators.model import FactorModel
 from reelrank.operators.profile import raters_per_movie
 from reelrank.operators.recommend import listed_factors, top_movies
 from reelrank.operators.relational import lookup
-from reelrank.runtime import materialise
+from reelrank.runtime import materialise, task_count
 
 _PAIR = ["user_id", "movie_id"]
 
@@ -81,17 +81,29 @@ def top_list_quality(
         .select("movie_id", "listed", "genres", F.zeroifnull("n_raters").alias("n_raters"))
     )
     seen = ratings.where(has_both_ids()).select(_PAIR).distinct().withColumn("seen", F.lit(1))
-    measures = (
-        lookup(top_movies(model.user_factors, model.movie_factors, n), facts, "movie_id")
+    entries = (
+        top_movies(model.user_factors, model.movie_factors, n)
         .join(seen, _PAIR, "left")
+        .repartition(task_count(ratings.sparkSession), "user_id")
+    )
+    # An entry gets a row per genre, of which only the first counts towards the other measures.
+    counts = F.zeroifnull("genre_no") == 0
+    measures = (
+        lookup(entries, facts, "movie_id")
+        .select("*", F.posexplode_outer("genres").alias("genre_no", "genre"))
+        .groupBy("user_id", "genre")
+        .agg(
+            F.count_if(counts).alias("n_entries"),
+            F.count_if(counts & F.isnotnull("seen")).alias("n_seen"),
+            F.count_if(counts & F.isnull("listed")).alias("n_unlisted"),
+            F.sum(F.when(counts, F.col("n_raters"))).alias("n_raters"),
+        )
         .groupBy("user_id")
         .agg(
-            total("seen").alias("n_seen"),
-            F.count_if(F.isnull("listed")).alias("n_unlisted"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("genres"))))
-            .cast("long")
-            .alias("n_genres"),
-            F.avg("n_raters").alias("mean_raters"),
+            F.sum("n_seen").alias("n_seen"),
+            F.sum("n_unlisted").alias("n_unlisted"),
+            F.count("genre").alias("n_genres"),
+            (F.sum("n_raters") / F.sum("n_entries")).alias("mean_raters"),
         )
     )
     everyone = model.user_factors.select("user_id").join(measures, "user_id", "left")

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.functions.ratings import is_like
 from reelrank.functions.vectors import is_nonzero
-from reelrank.kernels.arrays import to_matrix
+from reelrank.kernels.arrays import to_matrix, unit_rows
 from reelrank.operators.catalogue import listed_movies
 from reelrank.operators.directory import user_history
 from reelrank.operators.relational import lookup, top_per_group
 from reelrank.operators.search import CandidateIndex, Search, merge_matches, search_cells
-from reelrank.runtime import materialise, task_count
+from reelrank.runtime import materialise, run_together, task_count
 
 # Bounds the sample of users that is broadcast as cell centres.
 _MAX_CELLS = 32_768
@@ -69,21 +69,33 @@ def approx_similar_users(user_factors: DataFrame, n: int = 10, reach: float = 0.
 def neighbour_recommendations(
     neighbours: DataFrame, ratings: DataFrame, movies: DataFrame, n: int = defaults.LIST_LENGTH
 ) -> DataFrame:
-    """The unseen listed movies that most of each user's ``neighbours`` liked."""
+    """The unseen listed movies that most of each user's ``neighbours`` liked.
+
+    A neighbour's likes and a user's history travel as sets of listed movies, which the catalogue
+    bounds. They are spelled out only after the last shuffle, in the user's own partition.
+    """
     links = materialise(neighbours.select("user_id", "neighbour_id"))
-    voters = links.select(F.col("neighbour_id").alias("user_id")).distinct()
-    likes = (
-        user_history(ratings.where(is_like()), voters)
-        .select(F.col("user_id").alias("neighbour_id"), "movie_id")
-        .distinct()
+    listed = lookup(ratings, movies.select("movie_id").distinct(), "movie_id", "left_semi")
+
+    def movie_sets(rows: DataFrame, key: str) -> DataFrame:
+        users = materialise(links.select(F.col(key).alias("user_id")).distinct())
+        by_user = user_history(rows.select("user_id", "movie_id"), users).groupBy("user_id")
+        return by_user.agg(F.collect_set("movie_id")).toDF(key, "movies")
+
+    likes, seen = run_together(
+        ratings.sparkSession,
+        lambda: materialise(movie_sets(listed.where(is_like()), "neighbour_id")),
+        lambda: movie_sets(listed, "user_id").withColumn("is_seen", F.lit(True)),
     )
-    listed_likes = lookup(likes, movies.select("movie_id").distinct(), "movie_id", "left_semi")
-    seen = user_history(ratings, links.select("user_id").distinct())
     votes = (
-        lookup(links, listed_likes, "neighbour_id")
+        lookup(links, likes, "neighbour_id")
+        .select("user_id", "movies", F.lit(False).alias("is_seen"))
+        .unionByName(seen)
+        .repartition(task_count(ratings.sparkSession), "user_id")
+        .withColumn("movie_id", F.explode("movies"))
         .groupBy("user_id", "movie_id")
-        .agg(F.count("*").alias("n_votes"))
-        .join(seen.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_anti")
+        .agg(F.count("*").alias("n_votes"), F.max("is_seen").alias("is_seen"))
+        .where("NOT is_seen")
     )
     best = top_per_group(votes, ["user_id"], [F.desc("n_votes"), "movie_id"], n)
     return best.select("user_id", "position", "movie_id", "n_votes")
@@ -96,16 +108,16 @@ def _without_self(vectors: DataFrame, key: str, *extra: str) -> DataFrame:
 def _search_nearby_cells(
     users: DataFrame, askers: DataFrame | None, search: Search, reach: float
 ) -> DataFrame:
-    """Search an index whose cells hold the users nearest to one of about sqrt(n) sampled centres.
+    """Search an index whose cells hold the users nearest to one of sqrt(n) / 4 sampled centres.
 
     An asker first searches their own cell, which gives the distance that a better neighbour must
     beat. They then visit only the cells whose border lies within ``reach`` times that distance.
     Without ``askers``, all users ask.
     """
-    n_cells = min(_MAX_CELLS, math.isqrt(users.count()))
+    n_cells = min(_MAX_CELLS, math.ceil(math.sqrt(users.count()) / 4))
     sample = users.orderBy(F.xxhash64("user_id")).limit(n_cells).toArrow()["features"]
     centres = users.sparkSession.sparkContext.broadcast(
-        np.unique(_unit(to_matrix(sample)), axis=0) if n_cells else None
+        np.unique(unit_rows(to_matrix(sample)), axis=0) if n_cells else None
     )
     homes = materialise(_with_home_cell(users, centres))
     # Ties go to the lower id, so only the first few of any number of equal vectors can be picked.
@@ -164,11 +176,7 @@ def _closeness(
         step = _CENTRE_SCORES // len(centres)
         for first in range(0, len(batch), step):
             rows = batch.slice(first, step)
-            yield rows, _unit(to_matrix(rows["features"])) @ centres.T
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+            yield rows, unit_rows(to_matrix(rows["features"])) @ centres.T
 
 
 def _distance(cosine: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelrank.runtime import checkpoint, task_count
+from reelrank.runtime import checkpoint, estimated_bytes, task_count
 
 # A key with at least this share of the rows is spread over many tasks.
 _HOT_KEY_SHARE = 0.001
@@ -107,4 +107,4 @@ def _is_hot(facts: DataFrame, keys: list[str]) -> Column:
 def _is_small(frame: DataFrame) -> bool:
     """Whether the optimiser's size for ``frame`` is within the broadcast threshold."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(frame) <= threshold

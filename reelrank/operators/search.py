@@ -8,18 +8,15 @@ shard is searched, and the per-shard winners are merged.
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from reelrank.kernels.arrays import list_lengths, list_values, runs, to_matrix
-from reelrank.kernels.selection import best_per_row
+from reelrank.kernels.ranking import Search, fill_shelves, passes_through, rank_queries
 from reelrank.operators.relational import lookup, top_per_group
 from reelrank.runtime import materialise, task_count
 
@@ -29,33 +26,6 @@ MAX_CANDIDATE_BYTES = 64 << 20
 MAX_TILE_QUERIES = 50_000
 
 _ROW_OVERHEAD_BYTES = 64
-_SCORE_CELLS = 1 << 19
-_RESULT_ROWS = 1 << 19
-
-
-@dataclass(frozen=True)
-class Search:
-    """What to look for: the ``k`` best candidates of each query, ties to the lower candidate id.
-
-    Both sides have a ``features`` column. Queries may also have ``excluded``, an array of
-    candidate ids to leave out, and ``floor``, the lowest score of interest. With ``shelf``, a
-    column of the candidates, each of its values gets a ranking of its own. All other columns of
-    both sides pass through to the result, next to ``position`` and ``score``.
-    """
-
-    query_key: str
-    candidate_key: str
-    k: int
-    cosine: bool = False
-    shelf: str | None = None
-
-    def __post_init__(self) -> None:
-        if self.k < 1:
-            raise ValueError(f"A list needs at least one entry, not {self.k}")
-
-    @property
-    def shelf_columns(self) -> list[str]:
-        return [self.shelf] if self.shelf else []
 
 
 class Finish(NamedTuple):
@@ -107,9 +77,9 @@ class CandidateIndex:
         shared = self._shared
 
         def rank_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shelves = _shelves(shared.value, search)
+            shelves = fill_shelves(shared.value, search)
             for batch in batches:
-                for lists in _rank(pa.table(batch), shelves, search):
+                for lists in rank_queries(pa.table(batch), shelves, search):
                     yield from (finish.function(lists) if finish else lists).to_batches()
 
         queries = queries.repartition(task_count(spark), search.query_key)
@@ -177,7 +147,7 @@ def _search_tiles(
     nothing = to_arrow_schema(schema).empty_table()
 
     def rank_tile(tile_queries: pa.Table, tile_candidates: pa.Table) -> pa.Table:
-        lists = list(_rank(tile_queries, _shelves(tile_candidates, search), search))
+        lists = list(rank_queries(tile_queries, fill_shelves(tile_candidates, search), search))
         return pa.concat_tables(lists) if lists else nothing
 
     tasks = task_count(queries.sparkSession)
@@ -207,82 +177,7 @@ def _each(count: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count) - 1))
 
 
-def _passes_through(column: str) -> bool:
-    return column not in ("features", "excluded", "floor") and not column.startswith("_")
-
-
 def _result_schema(queries: DataFrame, candidates: DataFrame) -> StructType:
     fields = [*queries.schema, StructField("position", LongType()), *candidates.schema]
-    kept = [StructField(f.name, f.dataType) for f in fields if _passes_through(f.name)]
+    kept = [StructField(f.name, f.dataType) for f in fields if passes_through(f.name)]
     return StructType([*kept, StructField("score", DoubleType())])
-
-
-class _Shelf(NamedTuple):
-    """Candidates that compete with each other, ordered by id."""
-
-    ids: np.ndarray
-    vectors: np.ndarray
-    squared_lengths: np.ndarray
-    rows: pa.Table
-
-
-def _shelves(candidates: pa.Table, search: Search) -> list[_Shelf]:
-    if not len(candidates):
-        return []
-    order = [(name, "ascending") for name in (*search.shelf_columns, search.candidate_key)]
-    candidates = candidates.sort_by(order).combine_chunks()
-    labels = candidates[search.shelf].to_numpy() if search.shelf else np.zeros(len(candidates))
-    shelves = []
-    for start, length in zip(*runs(labels)):
-        rows = candidates.slice(start, length)
-        vectors = np.ascontiguousarray(to_matrix(rows["features"]).T)
-        ids = rows[search.candidate_key].to_numpy()
-        shelves.append(_Shelf(ids, vectors, (vectors * vectors).sum(axis=0), _visible(rows)))
-    return shelves
-
-
-def _rank(queries: pa.Table, shelves: list[_Shelf], search: Search) -> Iterator[pa.Table]:
-    """Yield tables of whole ranked lists, each list in consecutive rows, best first."""
-    step = max(1, _RESULT_ROWS // search.k)
-    for first in range(0, len(queries), step):
-        batch = queries.slice(first, step).combine_chunks()
-        for shelf in shelves:
-            row, position, column, score = map(np.concatenate, zip(*_best(batch, shelf, search)))
-            asked, found = _visible(batch).take(row), shelf.rows.take(column)
-            yield pa.table(
-                [*asked.columns, position, *found.columns, score],
-                names=[*asked.column_names, "position", *found.column_names, "score"],
-            )
-
-
-def _best(queries: pa.Table, shelf: _Shelf, search: Search) -> Iterator[tuple[np.ndarray, ...]]:
-    """Score a few queries at a time, so that the score matrix stays in the processor's cache."""
-    vectors = to_matrix(queries["features"])
-    banned_rows, banned_columns = _banned_cells(queries, shelf.ids)
-    floors = queries["floor"].to_numpy() if "floor" in queries.column_names else None
-    step = max(8, _SCORE_CELLS // len(shelf.ids))
-    for first in range(0, len(vectors), step):
-        part = vectors[first : first + step]
-        scores = part @ shelf.vectors
-        if search.cosine:
-            lengths = np.outer((part * part).sum(axis=1), shelf.squared_lengths)
-            scores /= np.sqrt(lengths, out=lengths)
-        banned = slice(*np.searchsorted(banned_rows, [first, first + step]))
-        scores[banned_rows[banned] - first, banned_columns[banned]] = -np.inf
-        row, position, column = best_per_row(scores, search.k)
-        found = row + first, position, column, scores[row, column]
-        yield found if floors is None else tuple(a[found[3] >= floors[found[0]]] for a in found)
-
-
-def _banned_cells(queries: pa.Table, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if "excluded" not in queries.column_names:
-        return np.empty(0, int), np.empty(0, int)
-    banned = list_values(queries["excluded"])
-    rows = np.arange(len(queries)).repeat(list_lengths(queries["excluded"]))
-    columns = np.searchsorted(ids, banned).clip(max=len(ids) - 1)
-    is_candidate = ids[columns] == banned
-    return rows[is_candidate], columns[is_candidate]
-
-
-def _visible(table: pa.Table) -> pa.Table:
-    return table.select([name for name in table.column_names if _passes_through(name)])

@@ -26,12 +26,14 @@ from reelrank.functions.text import (
     unquote,
 )
 from reelrank.operators.relational import lookup
-from reelrank.runtime import materialise, task_count
+from reelrank.runtime import estimated_bytes, materialise, task_count
 from reelrank.sources.filesystem import FileSystem
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 MAX_WHOLE_FILE_BYTES = 16 << 20
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_TASK_BYTES = 128 << 20
+
 
 class Field(NamedTuple):
     """A column of a CSV file. A line is set aside when a required field is unreadable."""
@@ -74,8 +76,13 @@ def read_records(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     across tasks.
     """
     is_small = F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES
-    small = spark.read.text(path, wholetext=True).where(is_small)
-    records = _split_files(small.select("_metadata.file_name", F.col("value").alias("content")))
+    files = spark.read.text(path, wholetext=True)
+    small = files.where(is_small).select("_metadata.file_name", F.col("value").alias("content"))
+    # Spark gives a task only a few dozen files however tiny, and each task writes files of its own.
+    n_bytes = estimated_bytes(files)
+    records = _split_files(small.coalesce(max(task_count(spark), n_bytes // _TASK_BYTES)))
+    if n_bytes <= MAX_WHOLE_FILE_BYTES:
+        return records
     large = text_lines(spark.read.text(path, lineSep="\n").where(~is_small))
     return records if large.isEmpty() else records.unionByName(with_headers(large, layout))
 

@@ -8,7 +8,7 @@ from reelrank.operators.directory import new_users
 from reelrank.operators.feed import PAIR, precedence
 from reelrank.operators.sampling import unusable_ratings, usable_ratings
 from reelrank.plans.ingest import sort_lines
-from reelrank.runtime import cached, materialise, run_together
+from reelrank.runtime import cached, materialise, run_together, task_count
 from reelrank.sources.csv_files import RATINGS_CSV, parse_records, text_lines, with_headers
 from reelrank.sources.dataset import SCHEMAS, watch
 from reelrank.sources.versions import KeyedTable, StoredTable
@@ -37,7 +37,8 @@ def ingest_ratings(
                 lambda: quarantine.append(rejected, batch_id),
             )
 
-    arriving = text_lines(watch(spark, files_per_batch).text(csv_folder, lineSep="\n"))
+    files = watch(spark, files_per_batch).text(csv_folder, lineSep="\n")
+    arriving = text_lines(files).coalesce(task_count(spark))
     return RunningJob(start(arriving, load, output_path, interval), table.read)
 
 

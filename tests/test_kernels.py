@@ -85,5 +85,5 @@ def test_condensing_bounds_the_rows_and_keeps_the_solution(seed, rank):
     evidence = random_evidence(np.random.default_rng(seed), [3, 5000, 20, 300], rank)
     evidence.partner_vectors[:, 0] = 0
     condensed = condense(evidence)
-    assert np.bincount(condensed.owner).max() <= 4 * (rank + 1)
+    assert np.bincount(condensed.owner).max() <= 2 * (rank + 1)
     np.testing.assert_allclose(solve(condensed, 4, 0.01), solve(evidence, 4, 0.01), atol=1e-7)
