@@ -7,12 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank import defaults
+from reelrank.operators.directory import requested_users, user_history
+from reelrank.operators.model import FactorModel
+from reelrank.operators.recommend import unseen_recommendations
 from reelrank.operators.relational import small_table
 from reelrank.operators.serving import SHUFFLED_MODE, TOP_MODE, answer_requests
 from reelrank.operators.tuning import Grid
 from reelrank.plans import application, ingest, profiling, serving, training, upkeep
 from reelrank.sources.csv_files import MOVIES_CSV, RATINGS_CSV, USERS_CSV
-from reelrank.sources.dataset import Dataset
+from reelrank.sources.dataset import SCHEMAS, Dataset
 from reelrank.sources.model_store import ModelStore
 
 _LAYOUTS = {"ratings": RATINGS_CSV, "movies": MOVIES_CSV, "user_directory": USERS_CSV}
@@ -39,7 +42,8 @@ def _run(data: Dataset, args: argparse.Namespace) -> DataFrame:
 
 def _train(data: Dataset, args: argparse.Namespace) -> DataFrame:
     """Tune a model by cross-validation, test it and save it."""
-    return training.train_and_save(data.ratings, args.model, args.output, _grid(args)).sort("cv_rmse")
+    report = training.train_and_save(data.ratings, args.model, args.output, _grid(args))
+    return report.sort("cv_rmse")
 
 
 def _profile(data: Dataset, args: argparse.Namespace) -> DataFrame:
@@ -53,12 +57,22 @@ def _serve(data: Dataset, args: argparse.Namespace) -> DataFrame:
 
 
 def _recommend(data: Dataset, args: argparse.Namespace) -> DataFrame:
-    """Show recommendations for the given user names."""
-    mode = SHUFFLED_MODE if args.shuffled else TOP_MODE
-    rows = [(number, name, mode) for number, name in enumerate(args.names, start=1)]
-    requests = small_table(data.spark, rows, "request_id bigint, user_name string, list_mode string")
-    tables = data.directory, data.ratings, data.movies
-    model = ModelStore(data.spark, args.model).load()
+    """Show recommendations for some users, given by name or by id."""
+    spark, model = data.spark, ModelStore(data.spark, args.model).load()
+    mode = SHUFFLED_MODE if args.mode == "shuffled" else TOP_MODE
+    rows = [(number, user, mode, None) for number, user in enumerate(args.users, start=1)]
+    requests = small_table(spark, rows, SCHEMAS["rec_requests"])
+    if args.by_id:
+        directory = small_table(spark, [(int(u), u) for u in args.users], SCHEMAS["user_directory"])
+    else:
+        directory = data.directory
+    if args.mode == "unseen":
+        askers = requested_users(requests, directory)
+        own = FactorModel(model.user_factors.join(askers, "user_id"), model.movie_factors)
+        seen = user_history(data.ratings, askers)
+        lists = unseen_recommendations(own, seen, data.movies, args.length)
+        return lists.sort("user_id", "position")
+    tables = directory, data.ratings, data.movies
     answers = answer_requests(requests, *tables, model, args.length, args.pool_size, args.seed)
     return answers.sort("request_id", "position")
 
@@ -113,8 +127,9 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (serve, recommend):
         sub.add_argument("--pool-size", type=int, default=defaults.POOL_SIZE)
     refresh.add_argument("--run-id", required=True, help="a restart must use the same id")
-    recommend.add_argument("names", nargs="+")
-    recommend.add_argument("--shuffled", action="store_true", help="draw at random from the pool")
+    recommend.add_argument("users", nargs="+")
+    recommend.add_argument("--by-id", action="store_true", help="the users are ids, not names")
+    recommend.add_argument("--mode", choices=("top", "shuffled", "unseen"), default="top")
     recommend.add_argument("--seed", type=int, default=defaults.SEED)
 
     load = command(_ingest)

@@ -40,18 +40,17 @@ def taste_clusters(
     with cached(users):
         centres = means = np.zeros((1, vector_length(users)))
         if centres.size:
-            centres, means = _settle(users, _first_centres(users, centres, n_segments, seed), n_segments)
+            first = _first_centres(users, n_segments, seed) if n_segments > 1 else centres
+            centres, means = _settle(users, first, n_segments)
     return _assign(users, centres, means).select("user_id", "segment", "distance")
 
 
-def _first_centres(users: DataFrame, origin: np.ndarray, n_segments: int, seed: int) -> np.ndarray:
-    if n_segments == 1:
-        return origin
+def _first_centres(users: DataFrame, n_segments: int, seed: int) -> np.ndarray:
     points = users.select(array_to_vector(F.col("features")).alias("features"))
     return np.array(KMeans(k=n_segments, seed=seed, maxIter=15).fit(points).clusterCenters())
 
 
-def _settle(users: DataFrame, centres: np.ndarray, n_segments: int) -> tuple[np.ndarray, np.ndarray]:
+def _settle(users: DataFrame, centres: np.ndarray, n_segments: int) -> tuple[np.ndarray, ...]:
     """Centres that define the final segments, and the means of those segments."""
     means, _ = _regroup(users, centres, centres)
     while True:

@@ -29,7 +29,9 @@ STRIP_CELLS = 1 << 23
 _INCREMENTS_AT_ONCE = 1 << 16
 _COUNTS = PackedColumns(counts=np.int32)
 _STRIP_KEY = ["row_block", "column_block", "strip"]
-_STRIP_SCHEMA = f"row_block bigint, column_block bigint, strip bigint, width bigint, {_COUNTS.schema}"
+_STRIP_SCHEMA = (
+    f"row_block bigint, column_block bigint, strip bigint, width bigint, {_COUNTS.schema}"
+)
 _OVERLAP_SCHEMA = "movie_id bigint, neighbour_id bigint, n_shared bigint, jaccard double"
 
 
@@ -148,7 +150,9 @@ def _best_in_strips(strips: DataFrame, movies: DataFrame, tiling: _Tiling, n: in
         return _rank_strip(parts, label, tiling.strip_rows, n) if len(parts) else pa.table({})
 
     tasks = task_count(strips.sparkSession)
-    counted, named = (t.repartition(tasks, *_STRIP_KEY).groupBy(_STRIP_KEY) for t in (strips, labels))
+    counted, named = (
+        rows.repartition(tasks, *_STRIP_KEY).groupBy(_STRIP_KEY) for rows in (strips, labels)
+    )
     return counted.cogroup(named).applyInArrow(rank_strip, _OVERLAP_SCHEMA)
 
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import defaults
-from reelrank.operators.relational import lookup, number_rows, top_per_group, union_all
-from reelrank.runtime import materialise
+from reelrank.operators.relational import lookup, measured, number_rows, top_per_group, union_all
 
 
 def name_index(directory: DataFrame) -> DataFrame:
@@ -26,10 +25,15 @@ def resolve_names(named: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
+def requested_names(requests: DataFrame, directory: DataFrame) -> DataFrame:
+    """The part of the :func:`name_index` that some requests ask for."""
+    names = measured(requests.select("user_name").distinct())
+    return measured(name_index(directory).join(names, "user_name", "left_semi"))
+
+
 def requested_users(requests: DataFrame, directory: DataFrame) -> DataFrame:
     """The distinct ``user_id`` values behind the names in some requests."""
-    names = requests.select("user_name").distinct()
-    return name_index(directory).join(names, "user_name", "left_semi").select("user_id").distinct()
+    return requested_names(requests, directory).select("user_id").distinct()
 
 
 def user_history(ratings: DataFrame, users: DataFrame | int) -> DataFrame:
@@ -53,9 +57,7 @@ def new_users(signups: DataFrame, directory: DataFrame, ratings: DataFrame) -> D
     They get consecutive ids in name order, above every id in the directory or in ``ratings``.
     """
     names = signups.where(F.trim("user_name") != "").select("user_name").distinct()
-    # Narrowing the directory first spares it a shuffle when the signups are few.
-    taken = lookup(_complete_rows(directory).select("user_name"), names, "user_name", "left_semi")
-    fresh = names.join(taken.distinct(), "user_name", "left_anti")
+    fresh = lookup(names, name_index(directory), "user_name", "left_anti")
     ids = union_all(table.select("user_id") for table in (directory, ratings))
     highest = ids.agg(F.zeroifnull(F.max("user_id"))).scalar()
     numbered = number_rows(fresh, "user_name", "place")
@@ -70,17 +72,18 @@ def directory_conflicts(directory: DataFrame, ratings: DataFrame) -> DataFrame:
     )
     reachable = names.select(F.col("resolves_to").alias("user_id"), F.lit(True).alias("reachable"))
     per_user = (
-        reachable.distinct()
-        .join(ratings.groupBy("user_id").count(), "user_id", "full")
-        .where(F.isnotnull("user_id"))
+        ratings.select("user_id")
+        .unionByName(reachable, allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(F.max("reachable").alias("reachable"), F.count_if(F.isnull("reachable")).alias("n"))
     )
-    conflicts = lookup(rows, names.where(F.col("n_ids") > 1), "user_name")
-    return lookup(materialise(conflicts), per_user, "user_id", "left").select(
+    conflicts = measured(lookup(rows, measured(names.where(F.col("n_ids") > 1)), "user_name"))
+    return lookup(conflicts, per_user, "user_id", "left").select(
         "user_name",
         "user_id",
         "resolves_to",
         F.isnotnull("reachable").alias("reachable"),
-        F.zeroifnull("count").alias("n_ratings"),
+        F.zeroifnull("n").alias("n_ratings"),
     )
 
 

@@ -54,7 +54,7 @@ def _explain_bucket(entries: pa.Table, likes: pa.Table) -> pa.Table:
         offered, liked = to_matrix(entries["features"]), to_matrix(likes["features"])
         offered_norms, liked_norms = np.vecdot(offered, offered), np.vecdot(liked, liked)
         offered_norms[offered_norms == 0] = np.nan
-        for own, theirs in _rows_by_user(entries["user_id"].to_numpy(), likes["user_id"].to_numpy()):
+        for own, theirs in _rows_by_user(entries, likes):
             lengths = np.sqrt(offered_norms[own, None] * liked_norms[theirs])
             cosines = offered[own] @ liked[theirs].T / lengths
             because[own] = liked_ids[theirs][cosines.argmax(axis=1)]
@@ -67,8 +67,9 @@ def _explain_bucket(entries: pa.Table, likes: pa.Table) -> pa.Table:
     )
 
 
-def _rows_by_user(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, slice]]:
-    """For each user in both sorted arrays, where their rows lie in each."""
+def _rows_by_user(entries: pa.Table, likes: pa.Table) -> Iterator[tuple[slice, slice]]:
+    """For each user in both sorted tables, where their rows lie in each."""
+    left, right = entries["user_id"].to_numpy(), likes["user_id"].to_numpy()
     starts, lengths = runs(left)
     firsts, ends = (np.searchsorted(right, left[starts], side) for side in ("left", "right"))
     for start, length, first, end in np.column_stack((starts, lengths, firsts, ends)).tolist():

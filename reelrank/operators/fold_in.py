@@ -48,7 +48,7 @@ def fold_in(
 
 
 def sum_moments(evidence: DataFrame, key: str, rank: int) -> DataFrame:
-    """``n_ratings`` and ``sums`` by ``key`` and ``band``, from rows of ``rating`` and ``features``."""
+    """``n_ratings`` and ``sums`` by ``key`` and ``band``, from ``rating`` and ``features``."""
     return add_moments(moment_terms(evidence, key, rank), key, rank)
 
 
@@ -59,7 +59,8 @@ def moment_terms(evidence: DataFrame, key: str, rank: int) -> DataFrame:
     # Plain non-null columns keep the generated code small enough for the JVM to compile.
     left = (f"coalesce(double(z[{i}]), 0D) AS a{i}" for i in range(width))
     right = (
-        f"coalesce(double(z[(band * {per_band} + {i}) % {width}]), 0D) AS b{i}" for i in range(width)
+        f"coalesce(double(z[(band * {per_band} + {i}) % {width}]), 0D) AS b{i}"
+        for i in range(width)
     )
     products = (f"a{i} * b{(i + d) % width}" for d in range(per_band) for i in range(width))
     return (

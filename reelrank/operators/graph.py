@@ -103,7 +103,8 @@ def _merge_targets(edges: DataFrame, n_buckets: int, seed: int) -> DataFrame:
         priority = uniform(nodes, seed)[:, -1]
         order = np.argsort(priority)
         roots = order[_lowest_connected(*np.argsort(order)[index].reshape(2, -1), len(nodes))]
-        return pa.table({"source": nodes[order], "target": nodes[roots], "priority": priority[roots]})
+        columns = nodes[order], nodes[roots], priority[roots]
+        return pa.table(columns, names=["source", "target", "priority"])
 
     return (
         edges.withColumn("bucket", F.pmod(F.xxhash64("a", "b"), n_buckets))

@@ -29,11 +29,8 @@ class FactorModel:
         A row whose user or movie has no vector is dropped, or gets null with ``keep_cold``.
         """
         how = "left" if keep_cold else "inner"
-        users = self.user_factors.withColumnRenamed("features", "_user")
-        movies = self.movie_factors.withColumnRenamed("features", "_movie")
-        # Users first: that join is the one that shuffles, and the rows are still narrow.
-        joined = lookup(lookup(pairs, users, "user_id", how), movies, "movie_id", how)
-        return joined.select(*pairs.columns, dot("_user", "_movie", self.rank).alias("prediction"))
+        scored = join_vectors(pairs, self.user_factors, self.movie_factors, self.rank, how)
+        return scored.select(*pairs.columns, "prediction")
 
     def cold_pairs(self, ratings: DataFrame) -> DataFrame:
         """The pairs that :meth:`predict` drops: which side is ``missing`` and their ``n_rows``."""
@@ -66,6 +63,17 @@ class FactorModel:
         return self.vectors().select("side", "entity_id", entries)
 
 
+def join_vectors(
+    pairs: DataFrame, users: DataFrame, movies: DataFrame, rank: int, how: str = "inner"
+) -> DataFrame:
+    """Add ``user_vector``, ``movie_vector``, their ``prediction`` and both sides' other columns."""
+    # Users first: that join is the one that shuffles, and the rows are still narrow.
+    for side, factors in (("user", users), ("movie", movies)):
+        vectors = factors.withColumnRenamed("features", f"{side}_vector")
+        pairs = lookup(pairs, vectors, f"{side}_id", how)
+    return pairs.withColumn("prediction", dot("user_vector", "movie_vector", rank))
+
+
 def vector_length(factors: DataFrame) -> int:
     """The common length of the ``features`` in a table; 0 if it is empty."""
     first = factors.select(F.size("features")).first()

@@ -10,7 +10,9 @@ from reelrank.operators.relational import by_side, lookup, union_all
 STAR_SCALE = [half_stars / 2 for half_stars in range(1, 11)]
 
 
-def ratings_quality_report(ratings: DataFrame, movies: DataFrame, directory: DataFrame) -> DataFrame:
+def ratings_quality_report(
+    ratings: DataFrame, movies: DataFrame, directory: DataFrame
+) -> DataFrame:
     """One row per kind of ``fault``, with the number and the share of rows that have it."""
 
     def rows_with(condition: Column) -> Column:
@@ -48,7 +50,7 @@ def ratings_quality_report(ratings: DataFrame, movies: DataFrame, directory: Dat
 
 
 def validate_rating_files(files: DataFrame, lines: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per file, how many of its parsed ``lines`` are malformed, unreadable or about unlisted movies.
+    """Per file, how many parsed ``lines`` are malformed, unreadable or about unlisted movies.
 
     ``files`` has one column, which ``lines`` shares. Files without any line report zeros.
     """

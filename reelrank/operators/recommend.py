@@ -16,6 +16,7 @@ from reelrank.operators.directory import user_history
 from reelrank.operators.fold_in import fold_in
 from reelrank.operators.model import FactorModel
 from reelrank.operators.profile import raters_per_movie
+from reelrank.operators.relational import measured
 from reelrank.operators.search import CandidateIndex, Finish, Search
 from reelrank.runtime import materialise
 
@@ -97,7 +98,7 @@ def newcomer_recommendations(
     reg_param: float = defaults.REG_PARAM,
 ) -> DataFrame:
     """For users whom the model lacks, the best unseen listed movies by a folded-in vector."""
-    newcomers = materialise(fold_in(model, ratings, "user", reg_param).select("user_id", "features"))
+    newcomers = materialise(fold_in(model, ratings, "user", reg_param).drop("n_ratings", "loss"))
     seen = user_history(ratings, newcomers)
     return top_movies(newcomers, listed_factors(model.movie_factors, movies), n, seen)
 
@@ -125,8 +126,8 @@ def popular_fallback(
         .withColumnRenamed("n_raters", "n_fans")
         .withColumn("features", F.array(F.col("n_fans").cast("double")))
     )
-    users = user_ids.select("user_id", F.array(F.lit(1.0)).alias("features"))
-    seen = user_history(ratings, user_ids)
+    users = measured(user_ids.select("user_id", F.array(F.lit(1.0)).alias("features")))
+    seen = user_history(ratings, users)
     return top_movies(users, materialise(popular), n, seen).drop("predicted_rating")
 
 

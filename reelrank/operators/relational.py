@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelrank.runtime import checkpoint, estimated_bytes, task_count
+from reelrank.runtime import checkpoint, estimated_bytes, materialise, task_count
 
 # A key with at least this share of the rows is spread over many tasks.
 _HOT_KEY_SHARE = 0.001
@@ -20,14 +20,18 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to ``dimension`` without sending all rows of a hot key to one task.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. While either side is within
-    the session's broadcast threshold this is a plain join. Beyond it, a one-pass sketch finds the
-    hot keys, their facts are salted and their few dimension rows are repeated for every salt.
-    Unlike adaptive skew handling, that also works next to aggregations and in streaming batches.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A dimension within the session's
+    broadcast threshold is broadcast. If only the facts are that small, their keys narrow the
+    dimension before anything is shuffled. Otherwise a one-pass sketch finds the hot keys, their
+    facts are salted and their few dimension rows are repeated for every salt. Unlike adaptive skew
+    handling, that also works next to aggregations and in streaming batches.
     """
     keys = [on] if isinstance(on, str) else on
-    if _is_small(dimension) or _is_small(facts):
-        return facts.join(dimension, keys, how)
+    if _is_small(dimension):
+        return facts.join(F.broadcast(dimension), keys, how)
+    if _is_small(facts):
+        needed = dimension if how == "inner" else dimension.join(facts, keys, "left_semi")
+        return facts.join(needed, keys, how)
     is_hot, n_salts = _is_hot(facts, keys), task_count(facts.sparkSession)
     # Salting by input partition also separates rows that are exact copies of each other.
     salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
@@ -39,6 +43,15 @@ def lookup(
     )
 
 
+def measured(frame: DataFrame) -> DataFrame:
+    """``frame`` with a size that :func:`lookup` can trust.
+
+    The optimiser assumes that filters and aggregates shrink nothing, so a short list derived from
+    a huge table looks huge and would make a join shuffle its other side for nothing.
+    """
+    return frame if _is_small(frame) else materialise(frame)
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int
 ) -> DataFrame:

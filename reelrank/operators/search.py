@@ -8,9 +8,11 @@ shard is searched, and the per-shard winners are merged.
 
 import math
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -41,7 +43,6 @@ class CandidateIndex:
     def __init__(self, candidates: DataFrame):
         self.candidates = candidates
         self._n_shards = max(1, math.ceil(_measure(candidates) / MAX_CANDIDATE_BYTES))
-        self._shared = None
 
     @property
     def fits_in_a_task(self) -> bool:
@@ -68,12 +69,13 @@ class CandidateIndex:
             lambda one_list: finish.function(one_list.sort_by("position")), finish.schema
         )
 
+    @cached_property
+    def _shared(self) -> Broadcast:
+        return self.candidates.sparkSession.sparkContext.broadcast(self.candidates.toArrow())
+
     def _search_broadcast(
         self, queries: DataFrame, search: Search, pairs: DataFrame | None, finish: Finish | None
     ) -> DataFrame:
-        spark = queries.sparkSession
-        if self._shared is None:
-            self._shared = spark.sparkContext.broadcast(self.candidates.toArrow())
         shared = self._shared
 
         def rank_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +84,7 @@ class CandidateIndex:
                 for lists in rank_queries(pa.table(batch), shelves, search):
                     yield from (finish.function(lists) if finish else lists).to_batches()
 
-        queries = queries.repartition(task_count(spark), search.query_key)
+        queries = queries.repartition(task_count(queries.sparkSession), search.query_key)
         if pairs is not None:
             queries = self._with_exclusions(queries, search, pairs, [search.query_key])
         schema = finish.schema if finish else _result_schema(queries, self.candidates)
@@ -107,7 +109,12 @@ class CandidateIndex:
     ) -> DataFrame:
         """Add ``excluded``. It holds distinct candidates of one shard, which bounds its size."""
         key = search.candidate_key
-        pairs = lookup(pairs.select(*keys, key), self.candidates.select(key), key, "left_semi")
+        pairs = pairs.select(*keys, key)
+        if self.fits_in_a_task:
+            ids = pairs.sparkSession.createDataFrame(self._shared.value.select([key]))
+            pairs = pairs.join(F.broadcast(ids), key, "left_semi")
+        else:
+            pairs = lookup(pairs, self.candidates.select(key), key, "left_semi")
         excluded = pairs.groupBy(keys).agg(F.collect_set(key).alias("excluded"))
         return queries.join(excluded, keys, "left")
 

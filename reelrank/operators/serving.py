@@ -16,7 +16,7 @@ from reelrank import defaults
 from reelrank.kernels.arrays import runs
 from reelrank.kernels.selection import draw_without_replacement
 from reelrank.operators.catalogue import numbered_entries
-from reelrank.operators.directory import name_index
+from reelrank.operators.directory import requested_names
 from reelrank.operators.model import FactorModel
 from reelrank.operators.relational import lookup
 from reelrank.operators.search import CandidateIndex, Finish, Search
@@ -105,8 +105,13 @@ def answer_requests(
     """Answer one table of requests, given by ``request_id``, ``user_name`` and ``list_mode``."""
 
     def triage() -> DataFrame:
-        asked = lookup(directory, requests.select("user_name").distinct(), "user_name", "left_semi")
-        return materialise(triage_requests(requests, accounts(asked, ratings, model.user_factors)))
+        names = requested_names(requests, directory)
+        askers = names.select("user_id").distinct()
+        raters, factors = (
+            table.join(askers, "user_id", "left_semi")
+            for table in (ratings.select("user_id").distinct(), model.user_factors)
+        )
+        return materialise(triage_requests(requests, accounts(names, raters, factors)))
 
     triaged, server = run_together(
         requests.sparkSession,
@@ -116,11 +121,10 @@ def answer_requests(
     return server.answer(triaged)
 
 
-def accounts(directory: DataFrame, ratings: DataFrame, user_factors: DataFrame) -> DataFrame:
-    """What serving knows about each ``user_name``: its id, ``has_history`` and ``features``."""
+def accounts(names: DataFrame, ratings: DataFrame, user_factors: DataFrame) -> DataFrame:
+    """A name index with what serving needs to know: ``has_history`` and ``features``."""
     raters = ratings.select("user_id").distinct().withColumn("has_history", F.lit(True))
-    known = raters.join(user_factors, "user_id", "left")
-    return lookup(name_index(directory), known, "user_id", "left")
+    return lookup(names, raters.join(user_factors, "user_id", "left"), "user_id", "left")
 
 
 def triage_requests(requests: DataFrame, known_accounts: DataFrame) -> DataFrame:

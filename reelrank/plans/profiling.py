@@ -1,7 +1,5 @@
 """The profiling job."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from reelrank import defaults
@@ -19,13 +17,18 @@ def profile_dataset(
 
     Returns the profile.
     """
-    first_ratings = preview(data.ratings, preview_rows)
-    outputs = {
-        "profile": dataset_profile(data.ratings, data.movies),
-        "ratings_preview": first_ratings,
-        "movies_preview": preview(data.movies, preview_rows),
-        "joined_preview": preview(enrich_ratings(first_ratings, data.movies), preview_rows),
-    }
-    writes = (partial(publish_table, rows, f"{output_path}/{name}") for name, rows in outputs.items())
-    profile, *_ = run_together(data.spark, *writes)
+
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        return publish_table(rows, f"{output_path}/{name}")
+
+    def preview_ratings() -> None:
+        shown = publish("ratings_preview", preview(data.ratings, preview_rows))
+        publish("joined_preview", preview(enrich_ratings(shown, data.movies), preview_rows))
+
+    profile, *_ = run_together(
+        data.spark,
+        lambda: publish("profile", dataset_profile(data.ratings, data.movies)),
+        lambda: publish("movies_preview", preview(data.movies, preview_rows)),
+        preview_ratings,
+    )
     return profile

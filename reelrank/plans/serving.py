@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank import defaults
 from reelrank.operators.directory import name_index, recent_history, requested_users
-from reelrank.operators.recommend import unseen_recommendations
+from reelrank.operators.recommend import (
+    explode_lists,
+    flatten_lists,
+    nested_top_movies,
+    unseen_recommendations,
+)
 from reelrank.operators.relational import lookup
 from reelrank.operators.serving import ListServer, answer_requests
 from reelrank.plans.ingest import ingest_csv
@@ -45,6 +50,14 @@ def serve_requests(
     return answers
 
 
+def publish_candidate_pools(
+    users: DataFrame, movie_factors: DataFrame, path: str, pool_size: int = defaults.POOL_SIZE
+) -> DataFrame:
+    """Store each user's best movies as one row with an ordered array, and return them flat."""
+    stored = publish_table(nested_top_movies(users, movie_factors, pool_size), path)
+    return flatten_lists(explode_lists(stored))
+
+
 def refresh_recommendations(
     data: Dataset, model_path: str, output_path: str, run_id: str, n: int = defaults.LIST_LENGTH
 ) -> DataFrame:

@@ -89,7 +89,8 @@ def train_and_save(
     n_test, n_scored, error = holdout_error(model, test).first()
     counts = training.count(), n_test, n_scored
     rows = [(*best[:3], True, *counts, error), *((*s[:3], False, *counts, None) for s in others)]
-    report = publish_table(small_table(spark, rows, _REPORT_SCHEMA), f"{output_path}/training_report")
+    settings = small_table(spark, rows, _REPORT_SCHEMA)
+    report = publish_table(settings, f"{output_path}/training_report")
     store.save(model, reg_param=best.reg_param, holdout_rmse=error, grid=asdict(grid))
     return report
 

@@ -94,14 +94,16 @@ def merge_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scan(spark: SparkSession, data_dir: str, archive: str, layout: Layout) -> DataFrame:
-    landing = unpack_archive(Dataset(spark, data_dir).table(archive), new_work_folder(spark, "scan"))
+    files = Dataset(spark, data_dir).table(archive)
+    landing = unpack_archive(files, new_work_folder(spark, "landing"))
     fields = bind_fields(read_records(spark, landing, layout), layout)
     return fields.select(archive_file_id(), *(field.header for field in layout))
 
 
 def _cast(spark: SparkSession, data_dir: str, archive: str, layout: Layout) -> DataFrame:
     fields = bind_fields(archive_records(Dataset(spark, data_dir).table(archive)), layout)
-    return cast_fields(fields, layout).select(archive_file_id(), *(field.column for field in layout))
+    columns = [field.column for field in layout]
+    return cast_fields(fields, layout).select(archive_file_id(), *columns)
 
 
 def _ingest(spark: SparkSession, data_dir: str, archive: str, layout: Layout) -> DataFrame:

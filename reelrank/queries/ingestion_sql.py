@@ -24,7 +24,8 @@ def _fields(archive: str, *headers: str) -> str:
 
 
 def _integer(name: str) -> str:
-    return f"""if(regexp_full_match("{name}", ' *[+-]?[0-9]+ *'), try_cast("{name}" AS BIGINT), NULL)"""
+    text = f'"{name}"'
+    return f"if(regexp_full_match({text}, ' *[+-]?[0-9]+ *'), try_cast({text} AS BIGINT), NULL)"
 
 
 _RATING_FIELDS = _fields("rating_files", "userId", "movieId", "rating", "timestamp")

@@ -19,12 +19,9 @@ from reelrank.sources.dataset import Dataset
 
 
 def candidate_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pool of each user who asked: their 1,000 best movies, one row each.
-
-    :func:`nested_candidate_lists` delivers the same pools as one row per user.
-    """
-    data = Dataset(spark, data_dir)
-    return recommend.top_movies(_askers(data), data.model.movie_factors, defaults.POOL_SIZE)
+    """Store the 1,000 best movies of each user who asked, nested; return them one row each."""
+    data, path = Dataset(spark, data_dir), new_work_folder(spark, "pools")
+    return serving.publish_candidate_pools(_askers(data), data.model.movie_factors, path)
 
 
 def nested_candidate_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +42,9 @@ def flattened_candidate_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def titled_candidate_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pools joined to the catalogue, which leaves gaps where a movie is unlisted."""
-    return attach_titles(candidate_lists(spark, data_dir), Dataset(spark, data_dir).movies)
+    data = Dataset(spark, data_dir)
+    pools = recommend.top_movies(_askers(data), data.model.movie_factors, defaults.POOL_SIZE)
+    return attach_titles(pools, data.movies)
 
 
 def display_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,8 @@ def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_register_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users that the arriving signups add to a stored copy of the directory."""
     data, work = Dataset(spark, data_dir), new_work_folder(spark, "stream")
-    before = publish_table(data.directory, f"{work}/user_directory").select("user_id").distinct()
-    job = tables.register_users(data.stream("signups"), data.ratings, f"{work}/user_directory", work)
+    before = publish_table(data.directory, f"{work}/directory").select("user_id").distinct()
+    job = tables.register_users(data.stream("signups"), data.ratings, f"{work}/directory", work)
     added = lookup(job.final_output().dropna(), before, "user_id", "left_anti")
     return added.select("user_name", "user_id")
 

@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="reelrank-")
     if context.getCheckpointDir() is None:
@@ -70,7 +70,10 @@ def task_count(spark: SparkSession) -> int:
 
     Adaptive execution sizes partitions by bytes and would merge such a stage into too few tasks.
     """
-    return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    setting = "spark.sql.shuffle.partitions"
+    if _is_local(spark) and spark.conf.get(setting, None) is None:
+        return core_count(spark)
+    return max(core_count(spark), int(spark.conf.get(setting)))
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -83,3 +86,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

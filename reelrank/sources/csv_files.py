@@ -105,7 +105,7 @@ def with_headers(lines: DataFrame, layout: Layout) -> DataFrame:
     record like any other, so the first pass counts those and they are added back.
     """
     line = F.col("line")
-    names_columns = reduce(and_, (line.contains(field.header) for field in layout if field.required))
+    names_columns = reduce(and_, (line.contains(f.header) for f in layout if f.required))
     headers = materialise(
         lines.withColumn("line_no", F.monotonically_increasing_id())
         .where(names_columns | (F.col("file_block_start") == 0))
@@ -213,7 +213,7 @@ def read_csv(spark: SparkSession, path: str, layout: Layout, strict: bool = Fals
 
 
 def _computed_once(*columns: Column | str) -> Column:
-    """The columns behind a generator, so that later filters do not each get a copy of the parsing."""
+    """The columns behind a generator, so that later filters do not each repeat the parsing."""
     return F.inline(F.array(F.struct(*columns)))
 
 

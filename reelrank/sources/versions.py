@@ -6,9 +6,10 @@ mid-job either. One writer at a time is assumed.
 """
 
 import json
+import math
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -17,8 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.operators.relational import overlay, small_table
+from reelrank.runtime import estimated_bytes
 from reelrank.sources.filesystem import FileSystem
 
+# The most versions that a reader of a table has to combine.
+MAX_PARTS = 30
+
 _MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"v(\d{10})-[0-9a-f]{8}")
 
@@ -36,10 +41,10 @@ class VersionedFolder:
         self.path = path.rstrip("/")
         self._files = FileSystem(spark, self.path)
 
-    def history(self) -> Iterator[Version]:
-        """The finished versions, newest first."""
+    def history(self, is_wanted: Callable[[int], bool] = lambda _: True) -> Iterator[Version]:
+        """The finished versions, newest first. Those with an unwanted number are not opened."""
         for number, path in reversed(self._started()):
-            if self._files.exists(f"{path}/{_MARKER}"):
+            if is_wanted(number) and self._files.exists(f"{path}/{_MARKER}"):
                 yield Version(number, path, json.loads(self._files.read_text(f"{path}/{_MARKER}")))
 
     def latest(self) -> Version | None:
@@ -76,78 +81,80 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
-        if self._schema and not self.exists():
-            return small_table(self._spark, [], self._schema)
-        return self._combine(self._live_versions())
+        if parts := self._parts():
+            return self._combine(parts)
+        if self._schema is None:
+            raise FileNotFoundError(f"No table has been stored in {self._folder.path}")
+        return small_table(self._spark, [], self._schema)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._write(rows, batch_id, is_whole=True)
+        if not self._is_replay(batch_id):
+            self._write(rows, batch_id, replaces_from=0)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._write(rows, batch_id, is_whole=False)
+        if not self._is_replay(batch_id):
+            self._write(rows, batch_id, replaces_from=None)
+            self._compact(batch_id)
 
     def superseded(self) -> list[str]:
         """Version folders that new readers no longer need, for a retention policy to expire."""
-        oldest_live = self._live_versions()[0].number
-        return [version.path for version in self._folder.history() if version.number < oldest_live]
+        parts = self._parts()
+        return [version.path for version in self._folder.history() if version not in parts]
 
-    def _write(self, rows: DataFrame, batch_id: int | None, is_whole: bool) -> None:
-        latest = self._folder.latest() if batch_id is not None else None
-        if latest and latest.notes["batch_id"] == batch_id:
-            return
-        notes = {"is_whole": is_whole, "batch_id": batch_id, "schema": rows.schema.jsonValue()}
-        with self._folder.publish(**notes) as path:
+    def _is_replay(self, batch_id: int | None) -> bool:
+        latest = None if batch_id is None else self._folder.latest()
+        return latest is not None and latest.notes["batch_id"] == batch_id
+
+    def _write(self, rows: DataFrame, batch_id: int | None, replaces_from: int | None) -> None:
+        notes = {"batch_id": batch_id, "replaces_from": replaces_from}
+        with self._folder.publish(schema=rows.schema.jsonValue(), **notes) as path:
             rows.write.parquet(path)
 
-    def _live_versions(self) -> list[Version]:
-        """The last whole version and everything added since, oldest first."""
-        versions = []
-        for version in self._folder.history():
-            versions.insert(0, version)
-            if version.notes["is_whole"]:
-                break
-        if not versions:
-            raise FileNotFoundError(f"No table has been stored in {self._folder.path}")
-        return versions
+    def _compact(self, batch_id: int | None) -> None:
+        """Merge the newest parts once there are too many. A much larger old part is left alone."""
+        older = self._parts()
+        if len(older) <= MAX_PARTS:
+            return
+        older, merged = older[: MAX_PARTS // 2], older[MAX_PARTS // 2 :]
+        while older and self._size(older[-1:]) <= self._size(merged):
+            merged.insert(0, older.pop())
+        self._write(self._combine(merged), batch_id, replaces_from=merged[0].number)
 
-    def _combine(self, versions: Sequence[Version]) -> DataFrame:
-        return self._scan(versions)
+    def _parts(self) -> list[Version]:
+        """The versions that no later one replaces, oldest first."""
+        parts, replaced_from = [], math.inf
+        for version in self._folder.history(lambda number: number < replaced_from):
+            parts.insert(0, version)
+            if version.notes["replaces_from"] is not None:
+                replaced_from = version.notes["replaces_from"]
+        return parts
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        schema = StructType.fromJson(versions[-1].notes["schema"])
-        return self._spark.read.schema(schema).parquet(*(version.path for version in versions))
+    def _combine(self, parts: Sequence[Version]) -> DataFrame:
+        return self._scan(parts)
 
+    def _scan(self, parts: Sequence[Version]) -> DataFrame:
+        schema = StructType.fromJson(parts[-1].notes["schema"])
+        return self._spark.read.schema(schema).parquet(*(part.path for part in parts))
 
-class KeyedTable(StoredTable):
-    """A stored table with one row per key.
+    def _size(self, parts: Sequence[Version]) -> int:
+        return estimated_bytes(self._scan(parts))
 
-    An upsert writes only the changed rows, and reading prefers the newest row of each key. After
-    ``max_upserts`` of them the table is rewritten whole, which keeps reading cheap.
-    """
+
+class KeyedTable(StoredTable):
+    """A stored table with one row per key: reading prefers the row that was written last."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        schema: str | None = None,
-        max_upserts: int = 32,
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None
     ):
         super().__init__(spark, path, schema)
         self._keys = list(keys)
-        self._max_upserts = max_upserts
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert ``rows``, which must be unique by key, in place of stored rows with their key."""
-        if not self.exists():
-            self.replace(rows, batch_id)
-        elif len(self._live_versions()) > self._max_upserts:
-            self.replace(overlay(self.read(), rows, self._keys), batch_id)
-        else:
-            self.append(rows, batch_id)
-
-    def _combine(self, versions: Sequence[Version]) -> DataFrame:
-        base, *upserts = versions
+        """Write only ``rows``, which must be unique by key, in place of those with their key."""
+        self.append(rows, batch_id)
+
+    def _combine(self, parts: Sequence[Version]) -> DataFrame:
+        base, *upserts = parts
         if not upserts:
             return self._scan([base])
         # Version numbers are zero-padded, so file paths sort in the order of writing.

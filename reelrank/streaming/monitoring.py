@@ -7,7 +7,7 @@ from reelrank import defaults
 from reelrank.functions.dates import utc_date
 from reelrank.functions.ratings import is_like, is_usable, sparsity_pct, total
 from reelrank.operators.model import FactorModel
-from reelrank.operators.profile import ratings_per_id
+from reelrank.operators.profile import per_side
 from reelrank.operators.relational import top_per_group
 from reelrank.sources.versions import StoredTable
 from reelrank.streaming.runner import RunningJob, each_event_once, initial_state, start
@@ -27,12 +27,15 @@ def track_sparsity(
     """
     table = StoredTable(feed.sparkSession, f"{output_path}/sparsity", _SPARSITY_SCHEMA)
     side = F.col("side")
-    stored_rows = ratings.agg(F.lit("history").alias("side"), F.count("*").alias("n_ratings"))
-    history = ratings_per_id(ratings).drop("n_ratings").unionByName(stored_rows, True)
+
+    def history() -> DataFrame:
+        size = ratings.agg(F.lit("history").alias("side"), F.count("*").alias("n_ratings"))
+        return per_side(ratings).distinct().unionByName(size, allowMissingColumns=True)
+
     keys = F.expr("stack(3, 'event', event_id, 1L, 'user', user_id, 0L, 'movie', movie_id, 0L)")
     first_appearances = (
         feed.select(keys.alias("side", "entity_id", "n_ratings"))
-        .unionByName(initial_state(history, output_path))
+        .unionByName(initial_state(feed.sparkSession, history, output_path))
         .dropDuplicates(["side", "entity_id"])
     )
 
@@ -52,7 +55,7 @@ def track_sparsity(
 def track_prediction_error(
     feed: DataFrame, model: FactorModel, output_path: str, interval: str | None = None
 ) -> RunningJob:
-    """Keep ``daily_error``: the model's RMSE and coverage by the UTC day on which events were rated.
+    """Keep ``daily_error``: the model's RMSE and coverage by the UTC day of ``rated_at``.
 
     The table holds additive sums, so a late event simply adds to its own day.
     """

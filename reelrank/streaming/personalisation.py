@@ -21,7 +21,6 @@ from reelrank.operators.recommend import (
 from reelrank.operators.relational import lookup
 from reelrank.operators.sampling import usable_ratings
 from reelrank.operators.search import CandidateIndex
-from reelrank.runtime import cached
 from reelrank.sources.versions import KeyedTable
 from reelrank.streaming.runner import RunningJob, each_event_once, initial_state, start
 
@@ -37,36 +36,44 @@ def refresh_unseen(
     interval: str | None = None,
     n: int = defaults.LIST_LENGTH,
 ) -> RunningJob:
-    """Replace a modelled user's row in ``lists`` whenever they rate, leaving out all they have seen.
+    """Replace a modelled user's row in ``lists`` whenever they rate, without anything seen.
 
-    A user's state is the set of candidates they have seen, which the catalogue bounds.
+    A user's state is their vector and the candidates they have seen, which the catalogue bounds.
     """
-    table = KeyedTable(feed.sparkSession, f"{output_path}/lists", ["user_id"], NESTED_SCHEMA)
+    spark = feed.sparkSession
+    table = KeyedTable(spark, f"{output_path}/lists", ["user_id"], NESTED_SCHEMA)
     index = CandidateIndex(listed_factors(model.movie_factors, movies))
     candidates = index.candidates.select("movie_id", F.col("movie_id").alias("seen"))
-    history = (
-        lookup(ratings.where(has_both_ids()).select("user_id", "movie_id"), candidates, "movie_id")
-        .groupBy("user_id")
-        .agg(F.collect_set("seen").alias("seen"))
-    )
-    earlier = initial_state(history, output_path).withColumn("seen", F.explode("seen"))
-    events = feed.where(has_both_ids()).join(candidates, "movie_id", "left")
-    seen = (
-        events.select("user_id", "seen", F.lit(True).alias("has_rated"))
-        .unionByName(earlier, allowMissingColumns=True)
+
+    def history() -> DataFrame:
+        rated = lookup(ratings.select("user_id", "movie_id"), candidates, "movie_id")
+        seen = rated.groupBy("user_id").agg(F.collect_set("seen").alias("seen"))
+        return model.user_factors.join(seen, "user_id", "left").select(
+            "user_id", F.struct("features", "seen").alias("before")
+        )
+
+    earlier = F.coalesce("before.seen", F.array().cast("array<bigint>"))
+    raters = (
+        feed.where(has_both_ids())
+        .join(candidates, "movie_id", "left")
+        .select("user_id", "seen", F.lit(True).alias("has_rated"))
+        .unionByName(initial_state(spark, history, output_path), allowMissingColumns=True)
         .groupBy("user_id")
-        .agg(F.collect_set("seen").alias("excluded"), F.max("has_rated").alias("has_rated"))
-        .where("has_rated")
-        .drop("has_rated")
+        .agg(
+            F.max("before").alias("before"),
+            F.collect_set("seen").alias("since"),
+            F.max("has_rated").alias("has_rated"),
+        )
+        .where(F.col("has_rated") & F.isnotnull("before"))
+        .select("user_id", "before.features", F.concat(earlier, "since").alias("excluded"))
     )
 
-    def refresh(raters: DataFrame, batch_id: int) -> None:
-        with cached(raters.join(model.user_factors, "user_id")) as users:
-            lists = nested_top_movies(users, index, n)
-            # A user who has now seen everything still needs a row, to displace their old list.
-            table.upsert(users.select("user_id").join(lists, "user_id", "left"), batch_id)
+    def refresh(users: DataFrame, batch_id: int) -> None:
+        lists = nested_top_movies(users, index, n)
+        # A user who has now seen everything still needs a row, to displace their old list.
+        table.upsert(users.select("user_id").join(lists, "user_id", "left"), batch_id)
 
-    query = start(seen, refresh, output_path, interval)
+    query = start(raters, refresh, output_path, interval)
     return RunningJob(query, lambda: flatten_lists(explode_lists(table.read())))
 
 
@@ -80,16 +87,20 @@ def update_user_vectors(
 ) -> RunningJob:
     """Refit a user's row in ``user_vectors`` whenever they rate, with the movie vectors fixed.
 
-    A user's state is the second moments of all their ratings, whose size depends on the rank alone.
+    A user's state is the second moments of all their ratings, whose size only the rank decides.
     """
-    table = KeyedTable(feed.sparkSession, f"{output_path}/user_vectors", ["user_id"], _VECTORS_SCHEMA)
-    rank = max(1, vector_length(movie_factors))
-    history = sum_moments(lookup(usable_ratings(ratings), movie_factors, "movie_id"), "user_id", rank)
+    spark, rank = feed.sparkSession, max(1, vector_length(movie_factors))
+    table = KeyedTable(spark, f"{output_path}/user_vectors", ["user_id"], _VECTORS_SCHEMA)
+
+    def history() -> DataFrame:
+        evidence = lookup(usable_ratings(ratings), movie_factors, "movie_id")
+        return sum_moments(evidence, "user_id", rank)
+
     events = each_event_once(usable_ratings(feed)).join(movie_factors, "movie_id")
     terms = (
         moment_terms(events, "user_id", rank)
         .withColumn("has_rated", F.lit(True))
-        .unionByName(initial_state(history, output_path), allowMissingColumns=True)
+        .unionByName(initial_state(spark, history, output_path), allowMissingColumns=True)
     )
     moments = add_moments(terms, "user_id", rank, F.max("has_rated").alias("has_rated"))
 

@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from reelrank.runtime import cached
+from reelrank.runtime import cached, task_count
 from reelrank.sources.versions import VersionedFolder
 
 _STATE_DEFAULTS = {
@@ -59,18 +60,21 @@ def start(
         return writer.start(checkpointLocation=f"{output_path}/checkpoint")
 
 
-def initial_state(rows: DataFrame, output_path: str) -> DataFrame:
-    """``rows`` as a stream that delivers them once, in a job's very first batch.
+def initial_state(
+    spark: SparkSession, history: Callable[[], DataFrame], output_path: str
+) -> DataFrame:
+    """A stream that delivers the rows of ``history()`` once, in a job's very first batch.
 
     Feeding history through the same aggregation as the events puts it into the state store. From
-    then on a batch costs what it holds, rather than another scan of the history.
+    then on a batch costs what it holds, and not even a restart scans the history again.
     """
-    spark = rows.sparkSession
     folder = VersionedFolder(spark, f"{output_path}/initial_state")
     if folder.latest() is None:
-        with folder.publish() as path:
+        rows = history()
+        with folder.publish(schema=rows.schema.jsonValue()) as path:
             rows.write.parquet(path)
-    return spark.readStream.schema(rows.schema).parquet(folder.latest().path)
+    stored = folder.latest()
+    return spark.readStream.schema(StructType.fromJson(stored.notes["schema"])).parquet(stored.path)
 
 
 def each_event_once(feed: DataFrame) -> DataFrame:
@@ -81,10 +85,11 @@ def each_event_once(feed: DataFrame) -> DataFrame:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults that the session leaves unset, while a starting query copies them."""
+    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(task_count(spark))}
     with _starting:
-        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
+            spark.conf.set(key, defaults[key])
         try:
             yield
         finally:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank import defaults
+from reelrank.operators.directory import name_index
 from reelrank.operators.serving import ListServer, accounts, triage_requests
 from reelrank.plans.training import fit_and_save
 from reelrank.runtime import cached, materialise, run_together
@@ -43,7 +44,7 @@ class LiveRecommender:
         self._in_service = self._prepare()
 
     def answer(self, requests: DataFrame, interval: str | None = None) -> RunningJob:
-        """Append the answer to each request to ``answers``, once, with the ``model_version`` used."""
+        """Append each request's answer to ``answers``, once, with the ``model_version`` used."""
 
         def answer_batch(arrived: DataFrame, batch_id: int) -> None:
             self._use_pool("answering")
@@ -83,10 +84,10 @@ class LiveRecommender:
 
     def _prepare(self) -> tuple[Column, DataFrame, ListServer]:
         data, saved = self._data, self._store.latest()
-        model = self._store.load(saved)
+        model, names = self._store.load(saved), name_index(data.directory)
         known_accounts, server = run_together(
             data.spark,
-            lambda: materialise(accounts(data.directory, self._ratings(), model.user_factors)),
+            lambda: materialise(accounts(names, self._ratings(), model.user_factors)),
             lambda: ListServer(model.movie_factors, data.movies, self._n, self._pool_size),
         )
         return F.lit(saved.number if saved else 0).cast("long"), known_accounts, server

@@ -14,7 +14,9 @@ from reelrank.sources.dataset import SCHEMAS, watch
 from reelrank.sources.versions import KeyedTable, StoredTable
 from reelrank.streaming.runner import RunningJob, start
 
-_LATEST_SCHEMA = "user_id bigint, movie_id bigint, event_id bigint, rating float, rated_at timestamp"
+_LATEST_SCHEMA = (
+    "user_id bigint, movie_id bigint, event_id bigint, rating float, rated_at timestamp"
+)
 
 
 def ingest_ratings(
@@ -42,7 +44,9 @@ def ingest_ratings(
     return RunningJob(start(arriving, load, output_path, interval), table.read)
 
 
-def keep_latest_ratings(feed: DataFrame, output_path: str, interval: str | None = None) -> RunningJob:
+def keep_latest_ratings(
+    feed: DataFrame, output_path: str, interval: str | None = None
+) -> RunningJob:
     """Upsert each pair's current rating into ``latest_ratings``; ``quarantine`` unusable events.
 
     The state holds each pair's winning event, so a late one never replaces a newer rating.

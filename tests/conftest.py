@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         # Tiny inputs never repay the optimising compiler or the recording of call sites.
         .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that a result which depends on the session's zone fails.
@@ -74,7 +76,7 @@ def as_if_huge(session_settings, monkeypatch):
         "operators.als.BLOCK_ROWS": 150,
         "operators.als.CORE_ROWS": 1_000,
         "operators.co_rating.BLOCK_MOVIES": 16,
-        "operators.co_rating.SHARD_LINKS": 300,
+        "operators.co_rating.SHARD_ROWS": 700,
         "operators.co_rating.STRIP_CELLS": 300,
         "operators.explain.BUCKET_ROWS": 100,
         "operators.graph.BUCKET_EDGES": 20,

@@ -69,7 +69,8 @@ def write_awkward_tables(folder: Path) -> str:
     rng = random.Random(7)
     users = [*range(-2, 70), 2**32 + 1, 2**40]
     movies = [*range(-1, 60), 2**33]
-    stars = [n / 2 for n in range(1, 11)] * 3 + [None, math.nan, math.inf, -math.inf, -1, 0, 3.75, 10]
+    off_scale = [None, math.nan, math.inf, -math.inf, -1, 0, 3.75, 10]
+    stars = [n / 2 for n in range(1, 11)] * 3 + off_scale
 
     def sometimes_null(value):
         return None if rng.random() < 0.04 else value
@@ -95,7 +96,8 @@ def write_awkward_tables(folder: Path) -> str:
     events = []
     for event_id in range(400):
         row = rating(-240, 240, [80, 81, 82])
-        delay = timedelta(hours=rng.choice([-1, 0, 24, 24, 500]), microseconds=rng.choice([0, 0, 1]))
+        hours, microseconds = rng.choice([-1, 0, 24, 24, 500]), rng.choice([0, 0, 1])
+        delay = timedelta(hours=hours, microseconds=microseconds)
         events.append((event_id, *row, (row[3] or NEW_YEAR) + delay))
     genres = ["Drama", "Drama|Comedy", " Drama |drama||Space", "Space|Space", "", "(none)", None]
     titles = ["Zed", "Émile", "apple", "～", "🎞", "", None]

@@ -59,7 +59,8 @@ class Rules:
             status = self.status(user, mode)
             assert {(row["user_id"], row["status"]) for row in rows} == {(user, status)}
             if status != "ok":
-                assert [(row["position"], *entry_of(row)) for row in rows] == [(0, None, None, None)]
+                (row,) = rows
+                assert (row["position"], *entry_of(row)) == (0, None, None, None)
             elif mode == "0":
                 assert list(map(entry_of, rows)) == self.entries(user)[: self.n]
             else:

@@ -27,7 +27,9 @@ def directions(vectors: dict) -> dict[int, np.ndarray]:
     return {key: v / np.linalg.norm(v) for key, v in vectors.items() if v.any()}
 
 
-def recall(result, id_column: str, score_column: str, queries: dict, candidates: dict, n: int) -> float:
+def recall(
+    result, id_column: str, score_column: str, queries: dict, candidates: dict, n: int
+) -> float:
     """The share of rows that belong in the exact top ``n``, after checking every list's shape."""
     lists = lists_by("user_id", result)
     assert lists.keys() == queries.keys()
@@ -67,8 +69,8 @@ def check_segments(result, vectors: dict, n_segments: int = 20) -> float:
 def test_estimated_sparsity(spark, data_dir):
     sql = f"""
         SELECT period, {common_sql.MATRIX_SIZE} FROM (
-            SELECT *, unnest([coalesce(strftime(rated_at AT TIME ZONE 'UTC', '%Y-%m'), 'undated'), 'all'])
-                AS period FROM ratings)
+            SELECT *, strftime(rated_at AT TIME ZONE 'UTC', '%Y-%m') AS month,
+                unnest([coalesce(month, 'undated'), 'all']) AS period FROM ratings)
         GROUP BY period"""
     exact = {row["period"]: row for row in run_sql(sql, data_dir).to_pylist()}
     estimates = profiling.approx_sparsity(spark, data_dir).collect()
@@ -100,7 +102,8 @@ def test_approximate_neighbours(spark, data_dir):
 @pytest.mark.parametrize("rank", [2, 10, 30])
 def test_neighbour_recall_holds_for_unclustered_vectors(spark, rank):
     vectors = random_vectors(1500, rank)
-    users, result = directions(vectors), neighbours.approx_similar_users(factor_table(spark, "user", vectors))
+    users = directions(vectors)
+    result = neighbours.approx_similar_users(factor_table(spark, "user", vectors))
     assert recall(result, "neighbour_id", "similarity", users, users, 10) >= 0.9
 
 

@@ -1,5 +1,6 @@
 """Fitted models satisfy the conditions that define them, and predict held-out ratings."""
 
+from collections import Counter
 from itertools import chain
 
 import numpy as np
@@ -47,9 +48,9 @@ def test_users_are_optimal_given_the_movies(spark, data_dir):
     triples = usable_triples(rows_of(data_dir, "ratings"))
     users, movies = by_side(training.fit_factor_model(spark, data_dir))
     by_user = evidence_by_owner(triples, features(movies))
-    for rows, evidence in ((users, by_user), (movies, evidence_by_owner(by_movie(triples), features(users)))):
-        assert {key: row.n_ratings for key, row in rows.items()} == {key: len(e[1]) for key, e in evidence.items()}
-        assert sum(row.n_ratings for row in rows.values()) == len(triples)
+    for side, rows in enumerate((users, movies)):
+        counts = Counter(triple[side] for triple in triples)
+        assert {key: row.n_ratings for key, row in rows.items()} == counts
         assert all(len(row.features) == 10 and min(row.features) >= 0 for row in rows.values())
     for user, vector in features(users).items():
         partners, ratings = by_user[user]
@@ -110,7 +111,8 @@ def test_a_backtest_never_sees_its_quarter_or_the_future(spark, awkward_dir):
     assert [str(row.quarter_start) for row in rows] == ["2023-07-01", "2023-10-01", "2024-01-01"]
     for start, *result in rows:
         quarter = utc_quarter("rated_at")
-        expected = separate_score(ratings.where(quarter < start), ratings.where(quarter == start), 2)
+        past, present = ratings.where(quarter < start), ratings.where(quarter == start)
+        expected = separate_score(past, present, 2)
         np.testing.assert_allclose(np.array(result, float), np.array(expected, float), rtol=1e-4)
 
 
@@ -130,7 +132,8 @@ def test_a_warm_start_follows_sequential_alternation(spark, data_dir):
         penalty = 0.1 * sum(users[u] @ users[u] + movies[m] @ movies[m] for u, m, _ in triples)
         assert objective == pytest.approx(sum(squares) + penalty, rel=1e-6)
         assert error == (pytest.approx(np.sqrt(np.mean(squares)), rel=1e-6) if triples else None)
-        movies = {m: best_vector(*e) for m, e in evidence_by_owner(by_movie(triples), users).items()}
+        of_movies = evidence_by_owner(by_movie(triples), users)
+        movies = {movie: best_vector(*evidence) for movie, evidence in of_movies.items()}
         users = {u: best_vector(*e) for u, e in evidence_by_owner(triples, movies).items()}
 
 

@@ -108,7 +108,8 @@ def test_the_application_trains_until_a_model_is_whole(spark, data, store, outpu
     first, second = run(), run()
     assert first == second
     assert (first.action, store.latest().number) == ("loaded", 1)
-    assert len(lists_by("request_id", StoredTable(spark, f"{output}/answers").read())) == first.n_requests
+    answers = StoredTable(spark, f"{output}/answers").read()
+    assert len(lists_by("request_id", answers)) == first.n_requests
     assert StoredTable(spark, f"{output}/profile").read().count() == 1
 
 
@@ -165,7 +166,8 @@ def test_from_csv_files_to_lists_for_every_named_rater(spark, data, store, outpu
     archives = ("rating_files", "movie_files", "user_files")
     folders = [unpack_archive(data.table(name), str(tmp_path / name)) for name in archives]
     (tmp_path / "rating_files" / "more.csv").write_text("userId,movieId,rating\n1,7,5\n2,6,1\n")
-    lists = lists_by("user_name", serving.csv_to_recommendations(spark, *folders, store.path, output))
+    result = serving.csv_to_recommendations(spark, *folders, store.path, output)
+    lists = lists_by("user_name", result)
     users, movies = saved_vectors(store)
     names = {"guest": 1, "also guest": 1, "Lee, Ana": 2, "ben": 3, " ben": 9, "big": 2**32 + 1}
     assert {name: rows[0]["user_id"] for name, rows in lists.items()} == names
@@ -173,7 +175,8 @@ def test_from_csv_files_to_lists_for_every_named_rater(spark, data, store, outpu
         scores = {movie: movies[movie] @ users[names[name]] for movie in (1, 6, 7)}
         expected = sorted([1, 6, 7, 7], key=lambda movie: (-scores[movie], movie))
         assert [row["movie_id"] for row in rows] == expected
-        assert [row["predicted_rating"] for row in rows] == pytest.approx([scores[m] for m in expected])
+        for row in rows:
+            assert row["predicted_rating"] == pytest.approx(scores[row["movie_id"]])
     assert StoredTable(spark, f"{output}/quarantine/user_directory").read().count() == 3
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators.relational import lookup, number_rows, top_per_group
+from reelrank.operators.relational import lookup, number_rows, small_table, top_per_group
 from tests.helpers import assert_same_rows
 
 
@@ -16,7 +16,8 @@ def skewed_facts(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, as_if_huge, skewed_facts, how):
-    dimension = spark.createDataFrame([(7, "a"), (7, "b"), (10, "c"), (None, "d")], "key long, v string")
+    rows = [(7, "a"), (7, "b"), (10, "c"), (None, "d")]
+    dimension = small_table(spark, rows, "key bigint, value string")
     expected = skewed_facts.join(dimension, "key", how).toArrow()
     assert_same_rows(lookup(skewed_facts, dimension, "key", how), expected)
 

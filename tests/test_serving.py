@@ -23,7 +23,11 @@ from tests.serving_rules import Rules, entry_of
 
 @pytest.mark.parametrize(
     "query",
-    [recommending.batch_recommendations, recommending.serve_requests, streams.stream_serve_requests],
+    [
+        recommending.batch_recommendations,
+        recommending.serve_requests,
+        streams.stream_serve_requests,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_every_request_is_answered_by_the_rules(spark, data_dir, query):
@@ -54,14 +58,16 @@ def test_each_tenth_of_the_pool_supplies_a_tenth_of_the_draws(spark, small_dir):
     for user, rows in lists.items():
         entries = rules.entries(user)
         tenths.update(entries.index(entry_of(row)) * 10 // len(entries) for row in rows)
-    assert [tenths[tenth] / tenths.total() for tenth in range(10)] == pytest.approx([0.1] * 10, abs=0.02)
+    shares = [tenths[tenth] / tenths.total() for tenth in range(10)]
+    assert shares == pytest.approx([0.1] * 10, abs=0.02)
 
 
 def test_a_draw_depends_on_the_seed_and_not_on_the_layout(spark, awkward_dir, request):
     data = Dataset(spark, awkward_dir)
 
     def draw(seed: int, partitions: int):
-        factors, movies = (table.repartition(partitions) for table in (data.model.movie_factors, data.movies))
+        factors = data.model.movie_factors.repartition(partitions)
+        movies = data.movies.repartition(partitions)
         return ListServer(factors, movies, seed=seed).shuffled(data.model.user_factors)
 
     first = draw(1, 1).toArrow()
@@ -80,7 +86,8 @@ def test_nested_and_exploded_pools_hold_the_flat_pools(spark, data_dir):
 
 
 def test_newcomers_get_their_best_unseen_movies(spark, data_dir):
-    movies, history = vectors_of(data_dir, "movie"), rows_of(data_dir, "ratings") + events_of(data_dir)
+    movies = vectors_of(data_dir, "movie")
+    history = rows_of(data_dir, "ratings") + events_of(data_dir)
     evidence = evidence_by_owner(usable_triples(history), movies)
     listed = movies.keys() & {row["movie_id"] for row in rows_of(data_dir, "movies")}
     lists = lists_by("user_id", recommending.recommend_for_new_users(spark, data_dir))

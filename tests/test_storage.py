@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml.recommendation import ALS
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.model import FactorModel
 from reelrank.operators.relational import small_table
+from reelrank.sources import versions
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.model_store import ModelStore
 from reelrank.sources.versions import KeyedTable, StoredTable
@@ -58,14 +60,27 @@ def test_a_replayed_batch_is_stored_once(spark, tmp_path, rows):
     assert content(StoredTable(spark, str(tmp_path))) == [(0, "a"), (1, "a")]
 
 
-def test_upserts_keep_the_newest_row_across_compactions(spark, tmp_path, rows):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_upserts=2), {}
+def test_upserts_keep_the_newest_row_across_compactions(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_PARTS", 2)
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
     for step in range(6):
         changes = {step % 2: f"step {step}", step + 10: None}
         table.upsert(rows(*changes.items()))
         expected |= changes
         assert content(table) == sorted(expected.items())
-    assert len(table.superseded()) == 3
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
+
+
+def test_compaction_spares_a_large_base_and_recognises_replays(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_PARTS", 2)
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    base_files = set(table.read().inputFiles())
+    for batch_id in (0, 1, 1, 2, 2):
+        table.append(rows((-1, "a")), batch_id)
+    assert table.read().count() == 5003
+    assert base_files < set(table.read().inputFiles())
+    assert len(table.superseded()) == 4
 
 
 def test_saving_replaces_the_earlier_model_wholly(spark, tmp_path, small_dir, awkward_dir):
@@ -84,7 +99,7 @@ def test_a_half_written_model_is_never_loaded(spark, tmp_path, awkward_dir):
     broken = FactorModel(model.user_factors.limit(3), failing, rank=10)
     with pytest.raises(PySparkException):
         store.save(broken)
-    assert list(Path(tmp_path).glob("v*/user_factors/_SUCCESS"))
+    assert list(Path(tmp_path).glob("v*/user_factors.parquet/_SUCCESS"))
     assert not store.has_model()
     with pytest.raises(FileNotFoundError):
         store.load()
@@ -96,10 +111,11 @@ def test_a_half_written_model_is_never_loaded(spark, tmp_path, awkward_dir):
 
 
 def test_a_model_saved_by_mllib_predicts_the_same(spark, tmp_path):
-    ratings = spark.range(60).selectExpr("id % 7 AS user_id", "id % 11 AS movie_id", "id % 5 AS rating")
+    rows = [(n % 7, n % 11, n % 5) for n in range(60)]
+    ratings = small_table(spark, rows, "user_id bigint, movie_id bigint, rating float")
     als = ALS(userCol="user_id", itemCol="movie_id", nonnegative=True, rank=3, maxIter=1)
     fitted = als.setNumBlocks(1).fit(ratings)
     fitted.save(str(tmp_path / "model"))
     loaded = ModelStore(spark, str(tmp_path / "model")).load()
-    ours, theirs = (sorted(scored.collect()) for scored in (loaded.predict(ratings), fitted.transform(ratings)))
-    assert [row.prediction for row in ours] == pytest.approx([row.prediction for row in theirs], abs=1e-5)
+    ours, theirs = loaded.predict(ratings).collect(), fitted.transform(ratings).collect()
+    np.testing.assert_allclose(sorted(ours), sorted(theirs), rtol=0, atol=1e-5)

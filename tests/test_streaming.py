@@ -129,7 +129,8 @@ def test_latest_ratings(spark, data, inbox, output, run_with_crash):
 
     *_, final = run_with_crash("rating_feed", start)
     assert_same_rows(final, run_sql(streams_sql.LATEST_RATINGS, data.folder))
-    events, quarantine = events_of(data.folder), KeyedTable(spark, f"{output}/quarantine", ["event_id"])
+    events = events_of(data.folder)
+    quarantine = KeyedTable(spark, f"{output}/quarantine", ["event_id"])
     assert quarantine.read().count() == len(events) - len(usable_triples(events))
 
 
@@ -199,7 +200,8 @@ def test_an_id_never_changes_once_given(data, inbox, output, run_with_crash):
     before = publish_table(data.directory, f"{output}/users")
 
     def start():
-        return tables.register_users(inbox.stream("signups"), data.ratings, f"{output}/users", output)
+        signups = inbox.stream("signups")
+        return tables.register_users(signups, data.ratings, f"{output}/users", output)
 
     first, _, final = run_with_crash("signups", start)
     assert first.exceptAll(final).isEmpty()
@@ -221,7 +223,7 @@ def test_a_written_answer_never_changes(spark, data, inbox, output, run_with_cra
     Rules(data.folder).check_answers(final)
 
 
-def test_answers_go_on_during_training_and_switch_afterwards(spark, data, inbox, output, monkeypatch):
+def test_answers_go_on_during_training_then_switch(spark, data, inbox, output, monkeypatch):
     store = ModelStore(spark, f"{output}/model")
     store.save(data.model)
     is_training, may_finish = threading.Event(), threading.Event()

@@ -69,7 +69,8 @@ def test_a_quoted_title_does_not_spill_into_the_genres(data):
 
 
 def test_strict_reading_fails_on_unreadable_but_not_on_empty_fields(spark, data, tmp_path):
-    assert len(read_csv(spark, f"{data.folder}/ratings.csv", RATINGS_CSV, strict=True).collect()) == 6
+    ratings = read_csv(spark, f"{data.folder}/ratings.csv", RATINGS_CSV, strict=True)
+    assert len(ratings.collect()) == 6
     (tmp_path / "bad.csv").write_text("userId,movieId,rating\n3.7,1,4\n")
     with pytest.raises(PySparkException, match="Unreadable userId: 3.7"):
         read_csv(spark, str(tmp_path / "bad.csv"), RATINGS_CSV, strict=True).collect()
@@ -93,12 +94,15 @@ def test_profile(data):
 
 def test_history_of_one_user(data):
     assert directory.user_history(data.ratings, 1).count() == 3
-    assert [row["rating"] for row in lists_by("user_id", directory.recent_history(data.ratings, 1, 2))[1]] == [4.5, 3.5]
+    latest = lists_by("user_id", directory.recent_history(data.ratings, 1, n=2))[1]
+    assert [row["rating"] for row in latest] == [4.5, 3.5]
 
 
 def test_predictions_drop_cold_pairs_and_are_not_clipped(data, model):
-    assert sorted(row.prediction for row in model.predict(data.ratings).collect()) == [2, 3, 4, 4, 5.5]
-    assert evaluation.holdout_error(model, data.ratings).first().rmse == pytest.approx(math.sqrt(0.15))
+    scored = model.predict(data.ratings).collect()
+    assert sorted(row.prediction for row in scored) == [2, 3, 4, 4, 5.5]
+    error = evaluation.holdout_error(model, data.ratings).first()
+    assert error.rmse == pytest.approx(math.sqrt(0.75 / 5))
 
 
 def test_unlisted_movies_vanish_before_the_cut_but_after_the_pool(data, model):
@@ -135,7 +139,7 @@ def test_a_failed_request_never_stops_the_others(spark, data, model):
 
 
 def test_registering_again_adds_nothing(spark, data):
-    signups = small_table(spark, [("eli",), ("ana",), ("dee",), (" ",), (None,)], "user_name string")
+    signups = small_table(spark, zip(["eli", "ana", "dee", " ", None]), "user_name string")
     path = data.make_writable("user_directory")
     first, second = (upkeep.register_users(signups, data.ratings, path).collect() for _ in range(2))
     assert sorted(row[:2] for row in first if row.is_new) == [(5, "dee"), (6, "eli")]
@@ -152,6 +156,7 @@ def test_the_command_line_trains_once_and_then_serves(data, capsys):
     grid = ["--ranks", "2", "--reg-params", "0.1", "--folds", "2", "--iterations", "1"]
     assert "|trained" in run("run", *job, *grid)
     assert "|loaded" in run("run", *job, *grid)
-    assert "Harbor Lights" in run("recommend", *model, "--shuffled", "ana", "ben")
+    assert "Harbor Lights" in run("recommend", *model, "--mode", "shuffled", "ana", "ben")
+    assert "Harbor Lights" not in run("recommend", *model, "--mode", "unseen", "--by-id", "1", "2")
     assert "|5      |dee" in run("register", "dee")
     assert "|false   |1" in run("ingest", "ratings", f"{data.folder}/ratings.csv")
