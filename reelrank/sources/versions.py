@@ -106,6 +106,7 @@ class StoredTable:
         return latest is not None and latest.notes["batch_id"] == batch_id
 
     def _write(self, rows: DataFrame, batch_id: int | None, replaces_from: int | None) -> None:
+        """Publish a version that stands in for all earlier ones from ``replaces_from`` on."""
         notes = {"batch_id": batch_id, "replaces_from": replaces_from}
         with self._folder.publish(schema=rows.schema.jsonValue(), **notes) as path:
             rows.write.parquet(path)
@@ -118,7 +119,7 @@ class StoredTable:
         older, merged = older[: MAX_PARTS // 2], older[MAX_PARTS // 2 :]
         while older and self._size(older[-1:]) <= self._size(merged):
             merged.insert(0, older.pop())
-        self._write(self._combine(merged), batch_id, replaces_from=merged[0].number)
+        self._write(self._combine(merged), batch_id, older[-1].number + 1 if older else 0)
 
     def _parts(self) -> list[Version]:
         """The versions that no later one replaces, oldest first."""
