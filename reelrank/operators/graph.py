@@ -97,7 +97,7 @@ def _label_nodes(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, n_buckets: int, seed: int) -> DataFrame:
-    def contract(bucket: pa.Table) -> pa.Table:
+    def merge_within(bucket: pa.Table) -> pa.Table:
         ends = np.concatenate((bucket["a"].to_numpy(), bucket["b"].to_numpy()))
         nodes, index = np.unique(ends, return_inverse=True)
         priority = uniform(nodes, seed)[:, -1]
@@ -109,7 +109,7 @@ def _merge_targets(edges: DataFrame, n_buckets: int, seed: int) -> DataFrame:
     return (
         edges.withColumn("bucket", F.pmod(F.xxhash64("a", "b"), n_buckets))
         .groupBy("bucket")
-        .applyInArrow(contract, "source bigint, target bigint, priority double")
+        .applyInArrow(merge_within, "source bigint, target bigint, priority double")
         .groupBy("source")
         .agg(F.min_by("target", "priority").alias("target"))
     )

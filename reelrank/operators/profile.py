@@ -118,8 +118,8 @@ def sparsity_by_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def user_activity(ratings: DataFrame) -> DataFrame:
     """Per user, how much, how generously and over what time they rated.
 
-    The exact median is read off a histogram of the user's rating values, which stays small
-    however many rows the user has.
+    The exact median is read off a histogram of the user's rating values. On a star scale that
+    stays small however many rows the user has.
     """
     usable = ratings.where(is_usable())
     user = Window.partitionBy("user_id")

@@ -29,7 +29,7 @@ from reelrank.operators.relational import lookup
 from reelrank.runtime import estimated_bytes, materialise, task_count
 from reelrank.sources.filesystem import FileSystem
 
-MAX_WHOLE_FILE_BYTES = 16 << 20
+MAX_WHOLE_FILE_BYTES = 4 << 20
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _TASK_BYTES = 128 << 20
@@ -80,7 +80,8 @@ def read_records(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     small = files.where(is_small).select("_metadata.file_name", F.col("value").alias("content"))
     # Spark gives a task only a few dozen files however tiny, and each task writes files of its own.
     n_bytes = estimated_bytes(files)
-    records = _split_files(small.coalesce(max(task_count(spark), n_bytes // _TASK_BYTES)))
+    n_tasks = max(task_count(spark), n_bytes // _TASK_BYTES)
+    records = _records(_split_files(small.coalesce(n_tasks)))
     if n_bytes <= MAX_WHOLE_FILE_BYTES:
         return records
     large = text_lines(spark.read.text(path, lineSep="\n").where(~is_small))
@@ -129,7 +130,9 @@ def with_headers(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def archive_records(archive: DataFrame) -> DataFrame:
     """The records of files kept in a table with the columns ``file_id`` and ``content``."""
-    return _split_files(_archived_files(archive))
+    lines = _split_files(_archived_files(archive))
+    # Lines rather than files are spread, because one file may hold much of the archive.
+    return _records(lines.repartition(task_count(archive.sparkSession), "file_name", "pos"))
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> str:
@@ -149,8 +152,8 @@ def unpack_archive(archive: DataFrame, folder: str) -> str:
                 files.move(draft, f"{root}/{name}")
             yield batch.select(["file_name"])
 
-    written = _archived_files(archive).mapInArrow(write_files, "file_name string")
-    written.write.format("noop").mode("append").save()
+    spread = _archived_files(archive).repartition(task_count(archive.sparkSession), "file_name")
+    spread.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
     return folder
 
 
@@ -196,14 +199,15 @@ def cast_fields(strings: DataFrame, layout: Layout, strict: bool = False) -> Dat
 
 
 def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
-    """Every record with its typed columns and the struct ``field_text`` that they were read from.
+    """Every record with its typed columns, and ``accepted`` if all required ones are readable.
 
-    ``accepted`` says whether all required fields are readable.
+    Only the others keep their ``line`` and, as the struct ``field_text``, the text of its fields.
     """
     field_text = F.struct(*(field.header for field in layout))
     typed = cast_fields(bind_fields(records, layout).withColumn("field_text", field_text), layout)
-    required = " AND ".join(f"{field.column} IS NOT NULL" for field in layout if field.required)
-    return typed.withColumn("accepted", F.expr(required))
+    accepted = reduce(and_, (F.isnotnull(field.column) for field in layout if field.required))
+    originals = {name: F.when(~accepted, F.col(name)) for name in ("line", "field_text")}
+    return typed.withColumns({**originals, "accepted": accepted})
 
 
 def read_csv(spark: SparkSession, path: str, layout: Layout, strict: bool = False) -> DataFrame:
@@ -218,13 +222,12 @@ def _computed_once(*columns: Column | str) -> Column:
 
 
 def _archived_files(archive: DataFrame) -> DataFrame:
-    spread = archive.repartition(task_count(archive.sparkSession), "file_id")
-    return spread.select(F.concat("file_id", F.lit(".csv")).alias("file_name"), "content")
+    return archive.select(F.concat("file_id", F.lit(".csv")).alias("file_name"), "content")
 
 
 def _split_files(files: DataFrame) -> DataFrame:
     first_line = _without_carriage_return(F.substring_index("content", "\n", 1))
-    return _records(
+    return (
         files.withColumn("header", _column_names(first_line))
         .select("file_name", "header", F.posexplode(F.split("content", "\n")))
         .where(F.col("pos") > 0)

@@ -8,7 +8,7 @@ from reelrank.operators.directory import new_users
 from reelrank.operators.feed import PAIR, precedence
 from reelrank.operators.sampling import unusable_ratings, usable_ratings
 from reelrank.plans.ingest import sort_lines
-from reelrank.runtime import cached, materialise, run_together, task_count
+from reelrank.runtime import materialise, run_together, task_count
 from reelrank.sources.csv_files import RATINGS_CSV, parse_records, text_lines, with_headers
 from reelrank.sources.dataset import SCHEMAS, watch
 from reelrank.sources.versions import KeyedTable, StoredTable
@@ -31,13 +31,13 @@ def ingest_ratings(
     quarantine = StoredTable(spark, f"{output_path}/quarantine")
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        with cached(parse_records(with_headers(lines, RATINGS_CSV), RATINGS_CSV)) as parsed:
-            accepted, rejected = sort_lines(parsed, RATINGS_CSV)
-            run_together(
-                spark,
-                lambda: table.append(accepted, batch_id),
-                lambda: quarantine.append(rejected, batch_id),
-            )
+        records = with_headers(lines, RATINGS_CSV)
+        accepted, rejected = sort_lines(parse_records(records, RATINGS_CSV), RATINGS_CSV)
+        run_together(
+            spark,
+            lambda: table.append(accepted, batch_id),
+            lambda: quarantine.append(rejected, batch_id),
+        )
 
     files = watch(spark, files_per_batch).text(csv_folder, lineSep="\n")
     arriving = text_lines(files).coalesce(task_count(spark))
