@@ -15,6 +15,8 @@ from reelrank.kernels.arrays import order_by, runs
 _BATCH_CELLS = 1 << 18
 # Owners are batched with those that have at most this many times as many ratings.
 _PADDING = 1.2
+# The dual form is the cheaper one up to this many ratings per vector component.
+_DUAL_SHARE = 0.75
 _TOLERANCE = 1e-9
 # Keeps a matrix positive definite where rounding would swallow the regularisation.
 _JITTER = 1e-12
@@ -46,7 +48,7 @@ def solve(evidence: Evidence, n_owners: int, reg_param: float) -> np.ndarray:
     rank = evidence.partner_vectors.shape[1]
     vectors = np.full((n_owners, rank), np.nan)
     for owners, design, target, weight in _batches(evidence):
-        if design.shape[1] < rank:
+        if design.shape[1] < _DUAL_SHARE * rank:
             vectors[owners] = _pivot(_step_by_rating, design, target, reg_param * weight)
         else:
             gram, moment = design.mT @ design, (target[:, None] @ design)[:, 0]
@@ -87,20 +89,25 @@ def _batches(evidence: Evidence) -> Iterator[tuple[np.ndarray, ...]]:
         evidence = evidence.take(order_by(evidence.owner))
     starts, counts = runs(evidence.owner)
     root_weight = np.sqrt(evidence.weight)
-    size_class = np.ceil(np.log(counts) / np.log(_PADDING))
-    for size in np.unique(size_class):
-        members = np.flatnonzero(size_class == size)
-        steps = np.arange(counts[members].max())
-        per_batch = max(1, _BATCH_CELLS // (len(steps) * evidence.partner_vectors.shape[1]))
-        for first in range(0, len(members), per_batch):
-            batch = members[first : first + per_batch]
-            is_real = steps < counts[batch, None]
-            rows = starts[batch, None] + steps * is_real
-            scale = root_weight[rows] * is_real
-            design = evidence.partner_vectors.take(evidence.partner[rows], axis=0)
-            design *= scale[..., None]
-            target = evidence.rating[rows] * scale
-            yield evidence.owner[starts[batch]], design, target, (scale * scale).sum(axis=1)
+    for batch in _similar_sizes(counts, evidence.partner_vectors.shape[1]):
+        steps = np.arange(counts[batch].max())
+        is_real = steps < counts[batch, None]
+        rows = starts[batch, None] + steps * is_real
+        scale = root_weight[rows] * is_real
+        design = evidence.partner_vectors.take(evidence.partner[rows], axis=0)
+        design *= scale[..., None]
+        target = evidence.rating[rows] * scale
+        yield evidence.owner[starts[batch]], design, target, np.vecdot(scale, scale)
+
+
+def _similar_sizes(counts: np.ndarray, rank: int) -> Iterator[np.ndarray]:
+    """Cut owners into batches whose members have nearly the same number of ratings."""
+    by_size = order_by(counts)
+    size_class = np.ceil(np.log(counts[by_size]) / np.log(_PADDING))
+    for start, length in zip(*runs(size_class)):
+        members = by_size[start : start + length]
+        n_batches = min(length, 1 + counts[members].sum() * rank // _BATCH_CELLS)
+        yield from np.array_split(members, n_batches)
 
 
 def _pivot(step: Callable[..., np.ndarray], *problem: np.ndarray) -> np.ndarray:
@@ -109,7 +116,8 @@ def _pivot(step: Callable[..., np.ndarray], *problem: np.ndarray) -> np.ndarray:
     ``step`` solves with the other components held at zero. It returns the solution where a
     component is free and the scaled descent direction where it is held, so a guess is right
     when the signs agree with it. All wrong guesses are flipped while that keeps helping, then
-    one at a time, which always terminates.
+    one at a time, which terminates unless rounding decides the signs. That takes ratings many
+    orders of magnitude off the scale, and the last guess then stands.
     """
     count, rank = len(problem[0]), problem[0].shape[2]
     solution = np.empty((count, rank))
@@ -119,7 +127,7 @@ def _pivot(step: Callable[..., np.ndarray], *problem: np.ndarray) -> np.ndarray:
     patience = np.zeros(count, int)
     for _ in range(100 + 50 * rank):
         values = step(free, *problem)
-        solution[pending] = values
+        solution[pending] = values * free
         slack = _TOLERANCE * np.abs(values.max(axis=1, keepdims=True))
         wrong = (free & (values < -slack)) | (~free & (values > slack))
         n_wrong = np.count_nonzero(wrong, axis=1)
@@ -129,11 +137,11 @@ def _pivot(step: Callable[..., np.ndarray], *problem: np.ndarray) -> np.ndarray:
             wrong[stalled] &= wrong[stalled].cumsum(axis=1) == 1
         free ^= wrong
         if not n_wrong.any():
-            return np.maximum(solution, 0)
+            break
         if not n_wrong.all():
             state = (pending, free, fewest_wrong, patience, *problem)
             pending, free, fewest_wrong, patience, *problem = (a[n_wrong > 0] for a in state)
-    raise ArithmeticError("Non-negative least squares did not converge; raise reg_param.")
+    return np.maximum(solution, 0)
 
 
 def _step_by_component(

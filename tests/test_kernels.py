@@ -79,6 +79,15 @@ def test_solutions_are_optimal_at_the_corners_of_the_grid(rank, reg_param):
         assert np.abs(np.minimum(vector, gradient)).max() < 1e-7
 
 
+@pytest.mark.parametrize("scale", [0, 1e10, 1e20])
+def test_absurd_magnitudes_still_give_usable_vectors(scale):
+    evidence = random_evidence(np.random.default_rng(3), [1, 5, 9, 12, 30] * 20, 10)
+    evidence.rating[::7] *= scale
+    evidence.partner_vectors[::5] *= scale
+    vectors = solve(condense(evidence), 100, 0.001)
+    assert np.isfinite(vectors).all() and (vectors >= 0).all()
+
+
 @repeatable
 @given(seeds, st.integers(1, 8))
 def test_condensing_bounds_the_rows_and_keeps_the_solution(seed, rank):
