@@ -1,14 +1,19 @@
 """What jobs need from their cluster: shared storage, caching and a sense of its size."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Otherwise a cached result keeps one partition per shuffle partition, however small it is.
+_COALESCE_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_changing_settings = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -31,13 +36,28 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Briefly apply the ``settings`` that the session leaves unset, for a call that copies them."""
+    with _changing_settings:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the length of a ``with`` block, unless it is cached already."""
     if frame.storageLevel != StorageLevel.NONE:
         yield frame
         return
-    frame.persist()
+    with session_defaults(frame.sparkSession, _COALESCE_CACHES):
+        frame.persist()
     try:
         yield frame
     finally:

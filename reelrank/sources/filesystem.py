@@ -24,8 +24,11 @@ class FileSystem:
         """The names in a folder, sorted; none if the folder is missing."""
         if not self.exists(folder):
             return []
+        # Joined inside the JVM, because fetching thousands of entries one by one is slow.
         entries = self._files.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rsplit("/", 1)[-1] for path in listing.splitlines())
 
     def read_text(self, path: str) -> str:
         """The content of a small text file."""

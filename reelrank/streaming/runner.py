@@ -1,8 +1,6 @@
 """Starting a stream that hands each micro-batch to a function."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from reelrank.runtime import cached, task_count
+from reelrank.runtime import cached, session_defaults, task_count
 from reelrank.sources.versions import VersionedFolder
 
 _STATE_DEFAULTS = {
@@ -19,7 +17,6 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_starting = threading.Lock()
 
 
 class RunningJob(NamedTuple):
@@ -56,7 +53,8 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)
-    with _state_defaults(stream.sparkSession):
+    partitions = {"spark.sql.shuffle.partitions": str(task_count(stream.sparkSession))}
+    with session_defaults(stream.sparkSession, _STATE_DEFAULTS | partitions):
         return writer.start(checkpointLocation=f"{output_path}/checkpoint")
 
 
@@ -80,18 +78,3 @@ def initial_state(
 def each_event_once(feed: DataFrame) -> DataFrame:
     """The feed without redeliveries, however late they come."""
     return feed.dropDuplicates(["event_id"])
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults that the session leaves unset, while a starting query copies them."""
-    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(task_count(spark))}
-    with _starting:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)

@@ -22,7 +22,7 @@ GUEST = 1
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 RATING_FILES = [
-    "﻿userId,movieId,rating,timestamp\r\n1,10,4.0,1000\r\n\r\n   \r\n2,11,.5,0\r\n3,12,5.,-1",
+    "\ufeffuserId,movieId,rating,timestamp\r\n1,10,4.0,1000\r\n\r\n   \r\n2,11,.5,0\r\n3,12,5.,-1",
     'movieId,rating,"userId",timestamp\n10,3.5,007,253402300799\n11,4e0,+7,253402300800\n'
     '12,"3,5",8,5\n13, 2.5 , 9 , 6 \n"14","1","10",""\n,,,\n15\n16,2,11,7,surplus\n',
     "userId,movieId,rating,timestamp\nx,3.7,NaN,2023-05-17\n9223372036854775807,1,1e39,1\n"
@@ -36,7 +36,7 @@ RATING_FILES = [
 MOVIE_FILES = [
     'movieId,title,genres\n1,"Say ""Hi"", Bob (2001)",Comedy\n2,"Side A\\",Drama\n3, Padded ,\n'
     '4,,Drama\n4,"",\nx,Nameless,Drama\n5,"""",#1\n900,タズシ 🎞,Space,surplus\n',
-    '﻿title,movieId,genres\r\n"Lamp, The (1999)",6,Drama|Period\r\nFilm 7,7\r\nFilm 7,7\r\n'
+    '\ufefftitle,movieId,genres\r\n"Lamp, The (1999)",6,Drama|Period\r\nFilm 7,7\r\nFilm 7,7\r\n'
     f'"{"long, " * 3000}",8,Drama',
 ]
 USER_FILES = [
@@ -101,7 +101,7 @@ def write_awkward_tables(folder: Path) -> str:
         events.append((event_id, *row, (row[3] or NEW_YEAR) + delay))
     genres = ["Drama", "Drama|Comedy", " Drama |drama||Space", "Space|Space", "", "(none)", None]
     titles = ["Zed", "Émile", "apple", "～", "🎞", "", None]
-    names = [f"user {n}" for n in range(60)] + ["User 1", "user 1 ", "é", "é", "", None]
+    names = [f"user {n}" for n in range(60)] + ["User 1", "user 1 ", "é", "e\u0301", "", None]
     newcomers = ["zoe", "Zoe", " zoe", "🎞", "～", "\t", "   ", "no id", "zoe"]
     modes = ["0", "1"] * 4 + ["2", " 0", "", None]
     return write_tables(

@@ -7,7 +7,7 @@ import pytest
 from reelrank.sources import csv_files
 from reelrank.sources.csv_files import RATINGS_CSV, read_csv
 
-HEADERS = {"a.csv": "userId,movieId,rating", "b.csv": "﻿rating,note,movieId,userId"}
+HEADERS = {"a.csv": "userId,movieId,rating", "b.csv": "\ufeffrating,note,movieId,userId"}
 
 
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
@@ -21,7 +21,7 @@ def test_every_split_is_bound_by_the_header_of_its_own_file(
         "b.csv": [f'4,"x, y",{n + 1},{n}' for n in range(400)],
     }
     for name, body in bodies.items():
-        repeated_header = HEADERS[name].lstrip("﻿")
+        repeated_header = HEADERS[name].lstrip("\ufeff")
         lines = [HEADERS[name], *body[:300], repeated_header, "", *body[300:]]
         (tmp_path / name).write_bytes(newline.join(lines).encode())
     (tmp_path / "small.csv.gz").write_bytes(gzip.compress(b"movieId,rating,userId\n7,1,8\n"))

@@ -1,6 +1,7 @@
 """Fitted models satisfy the conditions that define them, and predict held-out ratings."""
 
 from collections import Counter
+from dataclasses import replace
 from itertools import chain
 
 import numpy as np
@@ -105,6 +106,14 @@ def test_settings_rank_by_mean_error_then_by_simplicity():
     assert tuning.rank_settings(scores) == expected
 
 
+def test_the_best_setting_of_the_quick_grid_is_refitted(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(training, "QUICK_GRID", replace(training.QUICK_GRID, iterations=1))
+    settings = training.quick_grid_search(spark, awkward_dir).sort("cv_rmse").collect()
+    vectors = training.select_best_model(spark, awkward_dir).collect()
+    assert len(settings) == 4
+    assert {(len(row.features), row.reg_param) for row in vectors} == {settings[0][:2]}
+
+
 def test_a_backtest_never_sees_its_quarter_or_the_future(spark, awkward_dir):
     ratings = usable_ratings(Dataset(spark, awkward_dir).ratings)
     rows = sorted(tuning.temporal_backtest(ratings, iterations=2).collect())

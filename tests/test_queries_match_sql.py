@@ -1,5 +1,7 @@
 """Every query with an exact result, against the same result stated in SQL."""
 
+import re
+
 import pytest
 
 from reelrank.queries import (
@@ -22,6 +24,8 @@ from reelrank.queries import (
 )
 from tests.helpers import assert_same_rows, run_sql
 
+UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
+
 EXPECTED = {
     ingestion.scan_ratings_csv: ingestion_sql.RATING_TEXT,
     ingestion.scan_movies_csv: ingestion_sql.MOVIE_TEXT,
@@ -95,5 +99,8 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), run_sql(EXPECTED[query], data_dir))
+def test_query_matches_its_sql(spark, data_dir, query, capsys):
+    result = query(spark, data_dir)
+    assert_same_rows(result, run_sql(EXPECTED[query], data_dir))
+    result.explain()
+    assert not UNSCALABLE_STEPS.findall(capsys.readouterr().out)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators.relational import lookup, number_rows, small_table, top_per_group
+from reelrank.runtime import materialise
 from tests.helpers import assert_same_rows
 
 
@@ -37,6 +38,13 @@ def test_rows_are_numbered_consecutively_across_partitions(spark, session_settin
     assert numbered["number"].to_pylist() == list(range(1, 5001))
 
 
+def test_a_small_materialised_table_is_one_partition_and_gets_broadcast(skewed_facts, capsys):
+    counts = materialise(skewed_facts.groupBy("key").count())
+    lookup(skewed_facts, counts, "key").explain()
+    assert counts.rdd.getNumPartitions() == 1
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_top_per_group_limits_rows_before_the_shuffle(skewed_facts, capsys):
     top_per_group(skewed_facts.withColumn("v", F.hash("key")), ["key"], ["v"], 3).explain()
     assert "3, Partial" in capsys.readouterr().out
