@@ -1,6 +1,7 @@
 """Every query with an exact result, against the same result stated in SQL."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -98,9 +99,20 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query, capsys):
-    result = query(spark, data_dir)
-    assert_same_rows(result, run_sql(EXPECTED[query], data_dir))
-    result.explain()
-    assert not UNSCALABLE_STEPS.findall(capsys.readouterr().out)
+@pytest.mark.parametrize("module", sorted({query.__module__ for query in EXPECTED}))
+def test_queries_match_their_sql(spark, data_dir, module, subtests, capsys):
+    """A module's queries run side by side, which is faster and shows that they can."""
+
+    def check(query):
+        result = query(spark, data_dir)
+        assert_same_rows(result, run_sql(EXPECTED[query], data_dir))
+        return result
+
+    with ThreadPoolExecutor(4) as pool:
+        checks = {q.__name__: pool.submit(check, q) for q in EXPECTED if q.__module__ == module}
+    for name, outcome in checks.items():
+        with subtests.test(name):
+            outcome.result().explain()
+            plan = capsys.readouterr().out
+            assert "Physical Plan" in plan
+            assert not UNSCALABLE_STEPS.findall(plan)
