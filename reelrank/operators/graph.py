@@ -1,20 +1,13 @@
 """The ratings as a graph, in which each usable row links its user and its movie."""
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.kernels.arrays import uniform
+from reelrank.operators.components import label_nodes
 from reelrank.operators.relational import by_side, lookup
 from reelrank.operators.sampling import usable_ratings
 from reelrank.runtime import cached, checkpoint, materialise, task_count
 
-# The edges that one task contracts at a time.
-BUCKET_EDGES = 200_000
-
 
 def connected_components(ratings: DataFrame) -> DataFrame:
     """Every linked user and movie with its component: the lowest user id in it, and its size.
@@ -29,7 +22,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
         .select(F.col("anchor").alias("a"), F.col("movie_id").alias("b"))
         .distinct()
     )
-    movies = _label_nodes(edges)
+    movies = label_nodes(edges)
     users = lookup(anchors, movies.withColumnRenamed("node", "anchor"), "anchor").drop("anchor")
     members = by_side(users, movies.withColumnRenamed("node", "movie_id"))
     is_user = F.col("side") == "user"
@@ -72,60 +65,3 @@ def dense_core(ratings: DataFrame, min_partners: int = 10) -> DataFrame:
 
 def _links(ratings: DataFrame) -> DataFrame:
     return usable_ratings(ratings).select("user_id", "movie_id")
-
-
-def _label_nodes(edges: DataFrame) -> DataFrame:
-    """A common ``label`` for connected values of ``node``, from edges in which each is a ``b``.
-
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the
-    node of lowest random priority that it sees, so the passes grow with the logarithm of the
-    graph's size rather than with its diameter. A node sees all that its buckets connect it to.
-    """
-    labels = edges.select(F.col("b").alias("node")).distinct().withColumn("label", F.col("node"))
-    edges = edges.where(F.col("a") != F.col("b"))
-    seed = 0
-    while n_edges := edges.count():
-        seed += 1
-        merged = materialise(_merge_targets(edges, math.ceil(n_edges / BUCKET_EDGES), seed))
-        labels = materialise(_redirect(labels, "label", merged))
-        edges = materialise(
-            _redirect(_redirect(edges, "a", merged), "b", merged)
-            .where(F.col("a") != F.col("b"))
-            .distinct()
-        )
-    return labels
-
-
-def _merge_targets(edges: DataFrame, n_buckets: int, seed: int) -> DataFrame:
-    def merge_within(bucket: pa.Table) -> pa.Table:
-        ends = np.concatenate((bucket["a"].to_numpy(), bucket["b"].to_numpy()))
-        nodes, index = np.unique(ends, return_inverse=True)
-        priority = uniform(nodes, seed)[:, -1]
-        order = np.argsort(priority)
-        roots = order[_lowest_connected(*np.argsort(order)[index].reshape(2, -1), len(nodes))]
-        columns = nodes[order], nodes[roots], priority[roots]
-        return pa.table(columns, names=["source", "target", "priority"])
-
-    return (
-        edges.withColumn("bucket", F.pmod(F.xxhash64("a", "b"), n_buckets))
-        .groupBy("bucket")
-        .applyInArrow(merge_within, "source bigint, target bigint, priority double")
-        .groupBy("source")
-        .agg(F.min_by("target", "priority").alias("target"))
-    )
-
-
-def _lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
-    """For each node of one bucket, the lowest node that the bucket's edges connect it to."""
-    root = np.arange(n_nodes)
-    while (apart := root[a] != root[b]).any():
-        a, b = root[a[apart]], root[b[apart]]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root != root[root]).any():
-            root = root[root]
-    return root
-
-
-def _redirect(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    joined = lookup(rows, merged.withColumnRenamed("source", column), column, "left")
-    return joined.withColumn(column, F.coalesce("target", column)).select(rows.columns)

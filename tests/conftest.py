@@ -79,7 +79,7 @@ def as_if_huge(session_settings, monkeypatch):
         "operators.co_rating.SHARD_ROWS": 700,
         "operators.co_rating.STRIP_CELLS": 300,
         "operators.explain.BUCKET_ROWS": 100,
-        "operators.graph.BUCKET_EDGES": 20,
+        "operators.components.BUCKET_EDGES": 20,
         "sources.csv_files.MAX_WHOLE_FILE_BYTES": 100,
     }.items():
         monkeypatch.setattr(f"reelrank.{limit}", value)
