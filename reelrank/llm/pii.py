@@ -21,7 +21,7 @@ from reelrank.llm.array_sql import let, running
 from reelrank.llm.columns import lowest_hashes, spare_name
 from reelrank.llm.pii_candidates import KINDS, candidates_sql, proposals_sql
 from reelrank.llm.pii_examples import planted_examples
-from reelrank.runtime import cached, checkpoint
+from reelrank.runtime import checkpoint
 
 N_TREES = 20
 TREE_DEPTH = 5
@@ -84,16 +84,17 @@ def fit_pii_detector(
         texts = texts.unionByName(extra)
     examples = _labelled_candidates(texts.unionByName(sample, allowMissingColumns=True))
 
-    boosting = GBTClassifier(maxIter=N_TREES, maxDepth=TREE_DEPTH, stepSize=0.5, seed=seed)
-    trees = boosting.fit(
-        examples.where("NOT held_out").select(array_to_vector("c.features").alias("features"), "label")
+    training = examples.where("NOT held_out").withColumn("features", array_to_vector("c.features"))
+    boosting = GBTClassifier(
+        weightCol="count", maxIter=N_TREES, maxDepth=TREE_DEPTH, stepSize=0.5, seed=seed
     )
-    margin = _trees_sql(trees)
-    held_out = examples.where("held_out").selectExpr("c.kind", "label", f"{margin} AS margin")
-    with cached(held_out):
-        sigmoid = _platt_scaling(held_out)
-        scored = held_out.withColumn("probability", F.expr(sigmoid.format("margin")))
-        return PiiDetector(sigmoid.format(margin), _thresholds(scored, min_precision))
+    margin = _trees_sql(boosting.fit(training))
+    held_out = checkpoint(
+        examples.where("held_out").selectExpr("c.kind", "label", "count", f"{margin} AS margin")
+    )
+    sigmoid = _platt_scaling(held_out)
+    scored = held_out.withColumn("probability", F.expr(sigmoid.format("margin")))
+    return PiiDetector(sigmoid.format(margin), _thresholds(scored, min_precision))
 
 
 def _with_candidates(texts: DataFrame, name: str) -> DataFrame:
@@ -102,19 +103,26 @@ def _with_candidates(texts: DataFrame, name: str) -> DataFrame:
 
 
 def _labelled_candidates(texts: DataFrame) -> DataFrame:
-    """Each candidate ``c`` with its ``label``. Where ``spans`` is null, only certain ones have one.
+    """The distinct candidates ``c``, by kind and features, with their ``label`` and ``count``.
 
-    The examples are few, and in one sorted partition they give the same trees on any cluster.
+    Where ``spans`` is null, only certain candidates have a label. A mere part of a true span of its
+    kind has none either: it looks right, and the whole covers it. The examples are few, and in one
+    sorted partition they give the same trees on any cluster.
     """
+    is_part = "exists(spans, s -> s.kind = c.kind AND s.start <= c.start AND s.end >= c.end)"
     is_true = "exists(spans, s -> s.kind = c.kind AND s.start = c.start AND s.end = c.end)"
     return checkpoint(
         _with_candidates(checkpoint(texts), "candidates")
         .select(F.xxhash64("text").alias("draw"), "spans", F.explode_outer("candidates").alias("c"))
-        .where("c.certain OR (c IS NOT NULL AND spans IS NOT NULL)")
-        .selectExpr("draw", "c", f"double(c.certain OR {is_true}) AS label")
-        .withColumn("held_out", F.pmod("draw", CALIBRATION_FOLDS) == 0)
+        .where(f"c IS NOT NULL AND (c.certain OR {is_true} OR NOT {is_part})")
+        .groupBy(
+            F.struct("c.kind", "c.features").alias("c"),
+            F.expr(f"double(c.certain OR {is_true})").alias("label"),
+            (F.pmod("draw", CALIBRATION_FOLDS) == 0).alias("held_out"),
+        )
+        .count()
         .repartition(1)
-        .sortWithinPartitions("draw", "c")
+        .sortWithinPartitions("c", "label", "held_out")
     )
 
 
@@ -134,8 +142,8 @@ def _trees_sql(model: GBTClassificationModel) -> str:
 
 def _platt_scaling(held_out: DataFrame) -> str:
     """SQL that maps a margin, to be filled in, to a calibrated probability (Platt, 1999)."""
-    margins = held_out.select(array_to_vector(F.array("margin")).alias("features"), "label")
-    fitted = LogisticRegression(regParam=1e-4, tol=1e-4).fit(margins)
+    margins = held_out.withColumn("features", array_to_vector(F.array("margin")))
+    fitted = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(margins)
     return f"1 / (1 + exp(-({float(fitted.coefficients[0])!r}D * ({{}}) + {fitted.intercept!r}D)))"
 
 
@@ -144,9 +152,10 @@ def _thresholds(scored: DataFrame, min_precision: float) -> dict[str, float]:
     likeliest_first = Window.partitionBy("kind").orderBy(F.desc("probability"))
     next_lower = F.lead("probability", default=0.0).over(likeliest_first)
     threshold = F.greatest((F.col("probability") + next_lower) / 2, F.lit(MIN_PROBABILITY))
+    n_true, n_all = (F.sum(n).over(likeliest_first) for n in (F.expr("label * count"), "count"))
     return dict(
         scored.where(F.col("probability") >= MIN_PROBABILITY)
-        .withColumns({"precision": F.avg("label").over(likeliest_first), "threshold": threshold})
+        .withColumns({"precision": n_true / n_all, "threshold": threshold})
         .where(F.col("precision") >= min_precision)
         .groupBy("kind")
         .agg(F.min("threshold"))
@@ -184,9 +193,10 @@ def _redacted_sql(text: str, spans: str) -> str:
         return f"decode(concat(X'0000FEFF', {code_points}), 'UTF-32')"
 
     replaced = f"concat({piece('reach[n]', 's.start')}, '[', upper(s.kind), ']')"
+    pieces = f"transform(spans, (s, n) -> if(s.start < reach[n], '', {replaced}))"
+    rest = piece("element_at(reach, -1)", "int(length(wide) / 4)")
     redacted = let(
-        f"""concat(array_join(transform(spans, (s, n) -> if(s.start < reach[n], '', {replaced})), ''),
-                   {piece("element_at(reach, -1)", "int(length(wide) / 4)")})""",
+        f"concat(array_join({pieces}, ''), {rest})",
         wide=f"encode(make_valid_utf8({text}), 'UTF-32')",
         reach=_reach_sql("spans"),
     )

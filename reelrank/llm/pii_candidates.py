@@ -26,11 +26,11 @@ _IMPERSONAL_CUES = (
 CONTEXT_CHARS = 24
 
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
+# A digit's place in these strings is what it adds: itself, or the digit sum of its double.
+_LUHN_TERM = "instr(if(i % 2 = 1, '123456789', '516273849'), substr(digits, -i, 1))"
 _PASSES_LUHN = let(
-    """length(digits) BETWEEN 13 AND 19 AND aggregate(
-           sequence(1, length(digits)), 0,
-           (total, i) -> total + instr(if(i % 2 = 1, '123456789', '516273849'), substr(digits, -i, 1))
-       ) % 10 = 0""",
+    f"""length(digits) BETWEEN 13 AND 19
+        AND aggregate(sequence(1, length(digits)), 0, (sum, i) -> sum + {_LUHN_TERM}) % 10 = 0""",
     digits=_DIGITS,
 )
 _PARTS_FIT_A_BYTE = "value NOT RLIKE '[1-9][0-9]{3}|[3-9][0-9]{2}|2[6-9][0-9]|25[6-9]'"
@@ -103,7 +103,7 @@ def proposals_sql(text: str) -> str:
 
 
 def candidates_sql(proposals: str) -> str:
-    """SQL that describes proposals by ``kind``, ``start``, ``end``, ``certain`` and ``features``."""
+    """SQL for the proposals' ``kind``, ``start``, ``end``, ``certain`` and ``features``."""
     features = ", ".join(f"double({feature})" for feature in FEATURES.values())
     return f"""transform({proposals}, c -> named_struct(
         'kind', c.kind, 'start', c.start, 'end', c.end, 'certain', c.certain,

@@ -4,14 +4,13 @@ Random values in the formats of personal data, and look-alikes that are none, ar
 excerpts of the corpus. All values are made up.
 """
 
+import json
 import string
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.relational import small_table
-
 # What the signs in a format stand for: a digit, a small or capital letter, a hex digit, or any.
 _ALPHABETS = {
     "#": string.digits,
@@ -63,18 +62,19 @@ _EXCERPT_CHARS = 40
 
 
 def planted_examples(sample: DataFrame, n_examples: int, seed: int = 0) -> DataFrame:
-    """``n_examples`` rows of ``text`` and its true ``spans``, from a bounded sample of documents.
+    """``n_examples`` rows of ``text`` and its true ``spans``, from a sample of bounded size.
 
     Digits and the signs of addresses and assignments are blanked in the excerpts, so that the
     planted value is all that there is to find. Without documents, the values stand alone.
     """
     spark = sample.sparkSession
-    forms = [(kind, *form) for kind, *parts in TEMPLATES for form in product(*parts)]
-    templates = small_table(
-        spark,
-        [(index, *form) for index, form in enumerate(forms)],
-        "template bigint, kind string, lead string, format string",
-    )
+    forms = [
+        {"kind": kind, "lead": lead, "format": form}
+        for kind, leads, formats in TEMPLATES
+        for lead, form in product(leads, formats)
+    ]
+    form_type = "array<struct<kind: string, lead: string, format: string>>"
+    templates = F.from_json(F.lit(json.dumps(forms)), form_type)
     n_slots = max(1, sample.count() // 2)
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - 2 * _EXCERPT_CHARS, F.lit(1)))
     excerpt = F.substring("text", start.cast("int") + 1, 2 * _EXCERPT_CHARS)
@@ -89,8 +89,8 @@ def planted_examples(sample: DataFrame, n_examples: int, seed: int = 0) -> DataF
     span = F.struct("kind", F.length(head).alias("start"), end.alias("end"))
     return (
         spark.range(n_examples)
-        .withColumns({"template": F.col("id") % len(forms), "slot": F.col("id") % n_slots})
-        .join(F.broadcast(templates), "template")
+        .withColumn("template", F.get(templates, (F.col("id") % len(forms)).cast("int")))
+        .select("id", "template.*", (F.col("id") % n_slots).alias("slot"))
         .join(F.broadcast(excerpts), "slot", "left")
         .select(
             F.concat(head, _random_value(seed), tail).alias("text"),
