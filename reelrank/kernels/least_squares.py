@@ -4,6 +4,7 @@ Each vector ``x`` minimises ``sum(weight * ((rating - x . partner)^2 + reg_param
 its ratings, subject to ``x >= 0``.
 """
 
+import warnings
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -18,6 +19,8 @@ _PADDING = 1.2
 # The dual form is the cheaper one up to this many ratings per vector component.
 _DUAL_SHARE = 0.75
 _TOLERANCE = 1e-9
+# Block pivoting usually needs a handful of steps, but it can cycle.
+PIVOT_STEPS = 30
 # Keeps a matrix positive definite where rounding would swallow the regularisation.
 _JITTER = 1e-12
 
@@ -43,22 +46,28 @@ class Evidence(NamedTuple):
         return Evidence(*(np.concatenate(columns) for columns in zip(self, shifted)))
 
 
-def solve(evidence: Evidence, n_owners: int, reg_param: float) -> np.ndarray:
-    """The best vector for each owner from 0 to ``n_owners - 1``; NaN for one without ratings."""
+def solve(
+    evidence: Evidence, n_owners: int, reg_param: float, guess: np.ndarray | None = None
+) -> np.ndarray:
+    """The best vector for each owner from 0 to ``n_owners - 1``; NaN for one without ratings.
+
+    ``guess`` marks the components that are likely to be positive. It changes only the time taken.
+    """
     rank = evidence.partner_vectors.shape[1]
     vectors = np.full((n_owners, rank), np.nan)
     for owners, design, target, weight in _batches(evidence):
-        if design.shape[1] < _DUAL_SHARE * rank:
-            vectors[owners] = _pivot(_step_by_rating, design, target, reg_param * weight)
+        free = np.ones((len(owners), rank), bool) if guess is None else guess[owners]
+        if design.shape[1] < _DUAL_SHARE * (rank + free.sum() / len(free)) / 2:
+            vectors[owners] = _pivot(_step_by_rating, free, design, target, reg_param * weight)
         else:
             gram, moment = design.mT @ design, (target[:, None] @ design)[:, 0]
-            vectors[owners] = solve_normal_equations(gram, moment, reg_param * weight)
+            vectors[owners] = _pivot(_step_by_component, free, gram, moment, reg_param * weight)
     return vectors
 
 
 def solve_normal_equations(gram: np.ndarray, moment: np.ndarray, ridge: np.ndarray) -> np.ndarray:
     """Minimise ``x'(gram + ridge I)x - 2 moment'x`` over ``x >= 0`` for a stack of problems."""
-    return _pivot(_step_by_component, gram, moment, ridge)
+    return _pivot(_step_by_component, np.ones(moment.shape, bool), gram, moment, ridge)
 
 
 def condense(evidence: Evidence) -> Evidence:
@@ -110,48 +119,63 @@ def _similar_sizes(counts: np.ndarray, rank: int) -> Iterator[np.ndarray]:
         yield from np.array_split(members, n_batches)
 
 
-def _pivot(step: Callable[..., np.ndarray], *problem: np.ndarray) -> np.ndarray:
+def _pivot(step: Callable[..., np.ndarray], free: np.ndarray, *problem: np.ndarray) -> np.ndarray:
     """Find which components are positive by block principal pivoting (Kim and Park, 2011).
 
     ``step`` solves with the other components held at zero. It returns the solution where a
     component is free and the scaled descent direction where it is held, so a guess is right
-    when the signs agree with it. All wrong guesses are flipped while that keeps helping, then
-    one at a time, which terminates unless rounding decides the signs. That takes ratings many
-    orders of magnitude off the scale, and the last guess then stands.
+    when the signs agree with it. Problems that flipping all wrong guesses does not settle are
+    finished by a slower method, with a warning that says how many they were.
     """
-    count, rank = len(problem[0]), problem[0].shape[2]
-    solution = np.empty((count, rank))
-    pending = np.arange(count)
-    free = np.ones((count, rank), bool)
-    fewest_wrong = np.full(count, rank + 1)
-    patience = np.zeros(count, int)
-    for _ in range(100 + 50 * rank):
+    solution, pending = np.empty(free.shape), np.arange(len(free))
+    for _ in range(PIVOT_STEPS):
         values = step(free, *problem)
-        solution[pending] = values * free
+        solution[pending] = np.maximum(values * free, 0)
         slack = _TOLERANCE * np.abs(values.max(axis=1, keepdims=True))
         wrong = (free & (values < -slack)) | (~free & (values > slack))
-        n_wrong = np.count_nonzero(wrong, axis=1)
-        patience = np.where(n_wrong < fewest_wrong, 3, patience - 1)
-        fewest_wrong = np.minimum(fewest_wrong, n_wrong)
-        if (stalled := patience < 0).any():
-            wrong[stalled] &= wrong[stalled].cumsum(axis=1) == 1
-        free ^= wrong
-        if not n_wrong.any():
-            break
-        if not n_wrong.all():
-            state = (pending, free, fewest_wrong, patience, *problem)
-            pending, free, fewest_wrong, patience, *problem = (a[n_wrong > 0] for a in state)
-    return np.maximum(solution, 0)
+        free = free ^ wrong
+        if not (is_open := wrong.any(axis=1)).any():
+            return solution
+        if not is_open.all():
+            pending, free, *problem = (array[is_open] for array in (pending, free, *problem))
+    warnings.warn(f"{len(pending)} vectors needed the active-set method", RuntimeWarning)
+    for place, row in enumerate(pending):
+        solution[row] = _descend(step, solution[row], *(array[[place]] for array in problem))
+    return solution
+
+
+def _descend(step: Callable[..., np.ndarray], x: np.ndarray, *problem: np.ndarray) -> np.ndarray:
+    """Solve one problem from a feasible ``x`` by the active-set method of Lawson and Hanson.
+
+    Every pass lowers the loss, so a set of components recurs only at the optimum within rounding.
+    """
+    free, tried = x > 0, set()
+    while free.tobytes() not in tried:
+        tried.add(free.tobytes())
+        while (blocking := free & ((values := step(free[None], *problem)[0]) < 0)).any():
+            shares = x[blocking] / (x - values)[blocking]
+            x = np.maximum(x + shares.min() * (values * free - x), 0)
+            free[np.flatnonzero(blocking)[shares.argmin()]] = False
+        x, gains = values * free, values * ~free
+        free[gains.argmax()] |= gains.max() > 0
+    return x
 
 
 def _step_by_component(
     free: np.ndarray, gram: np.ndarray, moment: np.ndarray, ridge: np.ndarray
 ) -> np.ndarray:
-    """One equation per component of the vector."""
-    system = _add_ridge(gram * (free[:, :, None] & free[:, None, :]), ridge)
-    solution = np.linalg.solve(system, (moment * free)[..., None])
-    descent = (moment - (gram @ solution)[..., 0]) / ridge[:, None]
-    return np.where(free, solution[..., 0], descent)
+    """One equation per free component of the vector."""
+    if free.all():
+        return np.linalg.solve(_add_ridge(gram.copy(), ridge), moment[..., None])[..., 0]
+    row = np.arange(len(free))[:, None]
+    chosen = np.argsort(~free, axis=1, kind="stable")[:, : free.sum(axis=1).max()]
+    is_real = free[row, chosen]
+    rows = gram[row, chosen]
+    system = rows.mT[row, chosen] * (is_real[:, :, None] & is_real[:, None, :])
+    part = np.linalg.solve(_add_ridge(system, ridge), (moment[row, chosen] * is_real)[..., None])
+    values = (moment - (part.mT @ rows)[:, 0]) / ridge[:, None]
+    values[free] = part[..., 0][is_real]
+    return values
 
 
 def _step_by_rating(

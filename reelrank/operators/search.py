@@ -26,6 +26,8 @@ from reelrank.runtime import materialise, task_count
 MAX_CANDIDATE_BYTES = 64 << 20
 # The most queries that one task holds next to a shard.
 MAX_TILE_QUERIES = 50_000
+# The rows of merged lists that are finished in one call.
+FINISH_ROWS = 500_000
 
 _ROW_OVERHEAD_BYTES = 64
 
@@ -62,11 +64,16 @@ class CandidateIndex:
         """
         if self.fits_in_a_task:
             return self._search_broadcast(queries, search, excluded_pairs, finish)
-        ranked = self._search_shards(queries, search, excluded_pairs)
+        n_queries = max(1, queries.count())
+        ranked = self._search_shards(queries, n_queries, search, excluded_pairs)
         if finish is None:
             return ranked
-        return ranked.groupBy(search.query_key).applyInArrow(
-            lambda one_list: finish.function(one_list.sort_by("position")), finish.schema
+        n_groups = math.ceil(n_queries * search.k / FINISH_ROWS)
+        order = [(search.query_key, "ascending"), ("position", "ascending")]
+        return (
+            ranked.withColumn("_group", _bucket(search.query_key, n_groups))
+            .groupBy("_group")
+            .applyInArrow(lambda lists: finish.function(lists.sort_by(order)), finish.schema)
         )
 
     @cached_property
@@ -91,9 +98,9 @@ class CandidateIndex:
         return queries.mapInArrow(rank_batches, schema)
 
     def _search_shards(
-        self, queries: DataFrame, search: Search, pairs: DataFrame | None
+        self, queries: DataFrame, n_queries: int, search: Search, pairs: DataFrame | None
     ) -> DataFrame:
-        n_lanes = max(1, math.ceil(queries.count() / MAX_TILE_QUERIES))
+        n_lanes = math.ceil(n_queries / MAX_TILE_QUERIES)
         shard = _bucket(search.candidate_key, self._n_shards)
         candidates = self.candidates.withColumns({"_shard": shard, "_lane": _each(n_lanes)})
         queries = queries.withColumns(

@@ -33,14 +33,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -73,14 +84,16 @@ def as_if_huge(session_settings, monkeypatch):
     for limit, value in {
         "operators.search.MAX_CANDIDATE_BYTES": 3_000,
         "operators.search.MAX_TILE_QUERIES": 25,
-        "operators.als.BLOCK_ROWS": 150,
-        "operators.als.CORE_ROWS": 1_000,
+        "operators.search.FINISH_ROWS": 2_000,
+        "operators.als.BLOCK_CELLS": 3_000,
+        "operators.als.CORE_CELLS": 20_000,
         "operators.co_rating.BLOCK_MOVIES": 16,
         "operators.co_rating.SHARD_ROWS": 700,
         "operators.co_rating.STRIP_CELLS": 300,
         "operators.explain.BUCKET_ROWS": 100,
         "operators.components.BUCKET_EDGES": 20,
         "sources.csv_files.MAX_WHOLE_FILE_BYTES": 100,
+        "sources.key_index.BUCKET_ROWS": 10,
     }.items():
         monkeypatch.setattr(f"reelrank.{limit}", value)
     session_settings(

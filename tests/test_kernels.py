@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelrank.kernels import least_squares
 from reelrank.kernels.least_squares import Evidence, condense, solve
 from reelrank.kernels.selection import best_per_row, draw_without_replacement
 from tests.helpers import best_vector
@@ -79,6 +80,26 @@ def test_solutions_are_optimal_at_the_corners_of_the_grid(rank, reg_param):
         assert np.abs(np.minimum(vector, gradient)).max() < 1e-7
 
 
+@repeatable
+@given(seeds, st.integers(1, 40), st.floats(0, 1))
+def test_a_guess_of_the_signs_never_changes_the_solution(seed, rank, share):
+    rng = np.random.default_rng(seed)
+    evidence = random_evidence(rng, [1, 3, 3, 20, 20, 90], rank)
+    guessed = solve(evidence, 6, 0.01, rng.random((6, rank)) < share)
+    np.testing.assert_allclose(guessed, solve(evidence, 6, 0.01), atol=1e-7)
+
+
+@pytest.mark.parametrize("rank", [10, 100])
+def test_what_pivoting_leaves_open_is_finished_and_reported(monkeypatch, rank):
+    evidence = random_evidence(np.random.default_rng(rank), [5, 30, 30, 60, 400], rank)
+    optimal = solve(evidence, 5, 0.001)
+    monkeypatch.setattr(least_squares, "PIVOT_STEPS", 1)
+    with pytest.warns(RuntimeWarning, match=r"\d vectors needed the active-set method"):
+        finished = solve(evidence, 5, 0.001)
+    np.testing.assert_allclose(finished, optimal, atol=1e-7)
+
+
+@pytest.mark.filterwarnings("ignore:.*active-set method")
 @pytest.mark.parametrize("scale", [0, 1e10, 1e20])
 def test_absurd_magnitudes_still_give_usable_vectors(scale):
     evidence = random_evidence(np.random.default_rng(3), [1, 5, 9, 12, 30] * 20, 10)
