@@ -7,8 +7,9 @@ Mail and forum archives often lose their reply headers. A message is a row of ``
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.columns import per_row, text_bytes
+from reelrank.llm.columns import text_bytes
 from reelrank.llm.quotations import FULL_VOTE, PARSED_TYPE, parse_message
+from reelrank.llm.row_functions import per_row
 from reelrank.llm.running_totals import RunningTotals
 from reelrank.operators.relational import lookup
 from reelrank.runtime import checkpoint, core_count, materialise

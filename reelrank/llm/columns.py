@@ -1,18 +1,7 @@
-"""Column helpers that the corpus operators share."""
+"""DataFrame helpers that the corpus operators share."""
 
-import re
-from collections.abc import Callable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
-
-# A long text is worked through in pieces of about this size, which bounds the memory it takes.
-PIECE_SIZE = 1 << 20
-
-_SPACE = re.compile(rb"\s|\Z")
 
 
 def text_bytes() -> Column:
@@ -28,50 +17,6 @@ def spare_name(frame: DataFrame, name: str) -> str:
     return name
 
 
-def per_row(prepare: Callable[[], Callable], result_type: str, *columns: Column | str) -> Column:
-    """Apply a function to the values of each row, in Arrow batches.
-
-    ``prepare`` runs once in each task and returns that function.
-    """
-    data_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(data_type)
-
-    def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = prepare()
-        for batch in batches:
-            rows = zip(*batch.flatten())
-            yield pa.array([function(*(cell.as_py() for cell in row)) for row in rows], arrow_type)
-
-    # Without this mark, the optimiser copies the call into every filter on its result.
-    return F.arrow_udf(over_batches, data_type).asNondeterministic()(F.struct(*columns))
-
-
-def word_batches(text: bytes) -> Iterator[list[bytes]]:
-    """The words between ASCII white space, a piece of the text at a time."""
-    start = 0
-    while start < len(text):
-        end = _SPACE.search(text, start + PIECE_SIZE).end()
-        yield text[start:end].split()
-        start = end
-
-
-def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The maximal runs that half-open spans cover, in order."""
-    merged = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(end, merged[-1][1])
-        else:
-            merged.append((start, end))
-    return merged
-
-
-def outside_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    """What is left of ``text`` without some ordered, disjoint spans."""
-    edges = [0, *(edge for span in spans for edge in span), len(text)]
-    return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-
-
 def lowest_hashes(rows: DataFrame, n: int, *keys: Column | str) -> DataFrame:
     """A sample of at most ``n`` rows that depends on their ``keys`` alone."""
     n_rows = rows.count()

@@ -14,14 +14,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.columns import (
-    merge_spans,
-    outside_spans,
-    per_row,
-    spare_name,
-    text_bytes,
-    word_batches,
-)
+from reelrank.llm.columns import spare_name, text_bytes
+from reelrank.llm.row_functions import merge_spans, outside_spans, per_row, word_batches
 from reelrank.llm.suffix_automaton import SuffixAutomaton
 from reelrank.operators.relational import lookup
 from reelrank.runtime import materialise

@@ -8,12 +8,12 @@ by finish time keeps every prefix of the stream, not only the whole, in the targ
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.columns import spare_name
 from reelrank.llm.running_totals import RunningTotals, with_running_sums
-from reelrank.operators.relational import lookup, small_table
+from reelrank.operators.relational import lookup
 from reelrank.runtime import checkpoint, materialise
 
 Weights = DataFrame | Mapping[str | None, float]
@@ -95,6 +95,12 @@ def _origin() -> Column:
     return F.struct("source").alias("origin")
 
 
+def _weight_table(spark: SparkSession, weights: Mapping[str | None, float]) -> DataFrame:
+    sources = F.lit(list(weights)).cast("array<string>")
+    values = F.lit(list(weights.values())).cast("array<double>")
+    return spark.range(1).select(F.inline(F.arrays_zip(sources, values)).alias("source", "weight"))
+
+
 def _source_targets(
     sizes: DataFrame, weights: Weights, budget: float, max_epochs: int
 ) -> DataFrame:
@@ -105,7 +111,7 @@ def _source_targets(
     gives a lower bound on the level, and the true level is the highest such bound.
     """
     if not isinstance(weights, DataFrame):
-        weights = small_table(sizes.sparkSession, weights.items(), "source string, weight double")
+        weights = _weight_table(sizes.sparkSession, weights)
     weight, supply = F.col("weight"), F.col("source_size") * max_epochs
     usable = weights.where((weight > 0) & (weight < float("inf")))
     sources = materialise(

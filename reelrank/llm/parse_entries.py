@@ -12,7 +12,7 @@ import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 from reelrank.kernels.arrays import PackedColumns, order_by, runs
-from reelrank.llm import columns
+from reelrank.llm import row_functions
 from reelrank.llm.prefix_free import find_triggers, trigger_width
 
 # The entries that a task sorts among themselves before they are shuffled.
@@ -74,9 +74,9 @@ def join_adjacent(spans: Entries) -> Entries:
 def _parse_batch(batch: pa.RecordBatch, depth: int) -> Iterator[Entries]:
     data = _TEXTS.values(batch, "text")
     bounds = np.concatenate(([0], np.cumsum(_TEXTS.lengths(batch, "text"))))
-    for piece_start in range(0, len(data), columns.PIECE_SIZE):
+    for piece_start in range(0, len(data), row_functions.PIECE_SIZE):
         # With these margins a piece has the same entries as it has within the whole text.
-        base, piece_end = max(0, piece_start - depth), piece_start + columns.PIECE_SIZE
+        base, piece_end = max(0, piece_start - depth), piece_start + row_functions.PIECE_SIZE
         text = data[base : piece_end + depth].tobytes()
         trigger = find_triggers(text, depth) + base
         row = np.searchsorted(bounds, trigger, "right") - 1

@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm import parse_entries
-from reelrank.llm.columns import merge_spans, outside_spans, per_row, spare_name, text_bytes
+from reelrank.llm.columns import spare_name, text_bytes
 from reelrank.llm.prefix_free import repeated_suffixes
+from reelrank.llm.row_functions import merge_spans, outside_spans, per_row
 from reelrank.operators.relational import lookup, union_all
 from reelrank.runtime import checkpoint, materialise, task_count
 
@@ -105,7 +106,7 @@ class _Texts:
         return joined.toDF(*plain_names).mapInArrow(fetch, schema)
 
     def without(self, repeats: DataFrame, depth: int) -> DataFrame:
-        """The documents with what is left of them when the repeated suffixes lose ``depth`` bytes."""
+        """The documents, and what is left when each repeated suffix loses ``depth`` bytes."""
         cut = F.col(self._spans)
         touched_text = F.when(cut.isNotNull(), text_bytes())
         cut_text = partial(_cut, depth=depth)
@@ -161,8 +162,9 @@ def _sort_suffixes_singly(contexts: DataFrame, depth: int) -> DataFrame:
     Their suffixes are sorted in salted groups first, and only the earliest of each group meet.
     """
     offsets = F.explode(F.sequence(F.lit(0), F.length("context") - depth))
+    start = (F.col("start") + F.col("offset")).alias("start")
     suffixes = contexts.withColumn("offset", offsets).select(
-        F.struct("doc_id", "variant", (F.col("start") + F.col("offset")).alias("start")).alias("at"),
+        F.struct("doc_id", "variant", start).alias("at"),
         F.substring("context", F.col("offset") + 1, depth).alias("prefix"),
     )
     salt = F.pmod(F.xxhash64("at"), task_count(contexts.sparkSession))

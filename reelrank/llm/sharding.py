@@ -18,7 +18,8 @@ def assign_shards(docs: DataFrame, n_shards: int, order: Sequence[str] = ("doc_i
 
     The documents are laid end to end in the order of some numeric or string columns, and that line
     is cut into equal parts. A document belongs to the part that holds its middle, so each shard is
-    within one document of the mean size. Texts are shuffled once, and no task holds a whole shard.
+    within one document of the mean size. ``docs`` is read twice and shuffled once, and no task has
+    to hold a whole shard.
 
     A null text has no bytes and a null key comes first. Ties go by a hash of the text, and repeated
     rows each get a slot. A shard stays empty if there are too few documents or one spans it.
@@ -40,12 +41,13 @@ def assign_shards(docs: DataFrame, n_shards: int, order: Sequence[str] = ("doc_i
     def placed(rows: DataFrame) -> DataFrame:
         return prefix.add_to(rows).withColumn("shard", shard.cast("int"))
 
-    first_rows = placed(sizes).groupBy("shard").agg(F.min(row).alias(first))
-    first_row_of_shard = F.broadcast(checkpoint(first_rows.select(F.struct("*").alias(first))))
+    # One row for each shard, so it can be broadcast.
+    first_row = F.struct("shard", F.min(row).alias(row)).alias(first)
+    firsts = checkpoint(placed(sizes).groupBy("shard").agg(first_row).select(first))
     return (
         placed(docs)
-        .join(first_row_of_shard, F.col("shard") == F.col(first)["shard"])
-        .withColumn("slot", F.col(row) - F.col(first)[first])
+        .join(F.broadcast(firsts), F.col("shard") == F.col(first)["shard"])
+        .withColumn("slot", F.col(row) - F.col(first)[row])
         .drop(digest, end, row, first)
     )
 

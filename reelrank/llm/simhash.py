@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from reelrank.llm.columns import per_row, spare_name, text_bytes, word_batches
+from reelrank.llm.columns import spare_name, text_bytes
 from reelrank.llm.gray_index import hamming_links
 from reelrank.llm.groups import with_group_leader
+from reelrank.llm.row_functions import per_row, word_batches
 from reelrank.operators.relational import lookup
 from reelrank.runtime import materialise
 

@@ -14,7 +14,8 @@ import ahocorasick
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from reelrank.llm import columns
+from reelrank.llm import row_functions
+from reelrank.llm.columns import text_bytes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # The words whose counts a task remembers, and the longest of them.
@@ -41,7 +42,7 @@ def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     control token is ordinary text. Each row is counted on its own, without a shuffle.
     """
     model = Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
-    n_tokens = columns.per_row(lambda: UnigramCounter(model).count, "bigint", columns.text_bytes())
+    n_tokens = row_functions.per_row(lambda: UnigramCounter(model).count, "bigint", text_bytes())
     return docs.withColumn("n_tokens", n_tokens)
 
 
@@ -80,7 +81,7 @@ class UnigramCounter(dict):
             return self._viterbi(normalised)
         n_tokens = start = 0
         while start < len(normalised):
-            end = _WORD_END.search(normalised, start + columns.PIECE_SIZE).end()
+            end = _WORD_END.search(normalised, start + row_functions.PIECE_SIZE).end()
             n_tokens += sum(map(self.__getitem__, _WORD.findall(normalised, start, end)))
             start = end
         return n_tokens

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelrank.llm import columns
+from reelrank.llm import row_functions
+from reelrank.llm.columns import lowest_hashes, text_bytes
 from reelrank.runtime import cached, checkpoint, core_count
 
 MIN_NGRAM, MAX_NGRAM = 3, 7
@@ -49,7 +50,7 @@ class ToxicityModel(NamedTuple):
             return lambda text: float(features(text)[1].sum())
 
         column = F.col(text) if isinstance(text, str) else text
-        margin = columns.per_row(prepare, "double", column.cast("binary")) + self.intercept
+        margin = row_functions.per_row(prepare, "double", column.cast("binary")) + self.intercept
         return 1 / (1 + F.exp(-margin))
 
 
@@ -82,8 +83,8 @@ def fit_toxicity(
     """
     label = F.col("toxic").cast("double")
     known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
-    sample = F.broadcast(columns.lowest_hashes(known, max_examples, "doc_id"))
-    texts = docs.select("doc_id", columns.text_bytes().alias("text"))
+    sample = F.broadcast(lowest_hashes(known, max_examples, "doc_id"))
+    texts = docs.select("doc_id", text_bytes().alias("text"))
     examples = checkpoint(texts.join(sample, "doc_id").drop("doc_id"))
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 
@@ -109,9 +110,9 @@ def fit_toxicity(
 def count_ngrams(text: str, is_wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes of a text's n-grams, or of the wanted ones, and how often each occurs."""
     padded = f" {text.casefold()} "
-    ngrams = counts = None
-    for start in range(0, len(padded), columns.PIECE_SIZE):
-        hashes = _hash_ngrams(padded[start : start + columns.PIECE_SIZE + MAX_NGRAM - 1])
+    ngrams, counts, step = None, None, row_functions.PIECE_SIZE
+    for start in range(0, len(padded), step):
+        hashes = _hash_ngrams(padded[start : start + step + MAX_NGRAM - 1], step)
         hashes = hashes if is_wanted is None else hashes[is_wanted[hashes]]
         found, times = np.unique(hashes, return_counts=True)
         if start:
@@ -121,8 +122,8 @@ def count_ngrams(text: str, is_wanted: np.ndarray | None = None) -> tuple[np.nda
     return ngrams, counts
 
 
-def _hash_ngrams(piece: str) -> np.ndarray:
-    """Hash the n-grams that start in a piece. ASCII signs and spaces are one boundary symbol."""
+def _hash_ngrams(piece: str, n_starts: int) -> np.ndarray:
+    """Hash the n-grams at the first positions. ASCII signs and spaces are one boundary symbol."""
     codes = np.frombuffer(piece.encode("utf-32-le"), np.uint32)
     in_word = _IS_WORD_CODE.take(codes, mode="clip")
     codes = np.where(in_word, codes, np.uint32(ord(" ")))
@@ -133,7 +134,7 @@ def _hash_ngrams(piece: str) -> np.ndarray:
         hashes ^= hashes >> 15
         is_unbroken = is_unbroken[:-1] & (in_word[n - 2 : -1] if n > 2 else True)
         if n >= MIN_NGRAM:
-            found.append(hashes[: columns.PIECE_SIZE].compress(is_unbroken[: columns.PIECE_SIZE]))
+            found.append(hashes[:n_starts].compress(is_unbroken[:n_starts]))
     return np.concatenate(found) >> (32 - HASH_BITS)
 
 

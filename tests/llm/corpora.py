@@ -34,7 +34,8 @@ def assert_clashing_columns_kept(rows: list) -> None:
 
 def prose(seed: int, n_words: int) -> str:
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("abcdefghé", k=draw.randint(3, 7))) for _ in range(n_words))
+    words = (draw.choices("abcdefghé", k=draw.randint(3, 7)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def odd_rows() -> list[tuple]:

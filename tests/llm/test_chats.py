@@ -18,7 +18,8 @@ def ids_by_part(chats):
 
 
 def test_nested_levels_attributions_and_code():
-    text = "Ann wrote:\r\n> Bo schrieb am Montag:\n>> one\n> > two\n> three\nfour\n>five\n```\n>>> 6\n```"
+    text = "Ann wrote:\r\n> Bo schrieb am Montag:\n>> one\n> > two\n> three\n"
+    text += "four\n>five\n```\n>>> 6\n```"
     assert quote_levels(text) == {
         2: ["one", "two"],
         1: ["three", "", "five"],
@@ -48,7 +49,8 @@ def test_quotations_rebuild_a_branching_thread(spark):
 
 
 def test_equal_messages_are_told_apart_by_what_they_quote_and_then_by_time(spark):
-    texts = ["Tea?", "Coffee?", "> Tea?\nYes.", "> Coffee?\nYes.", ">> Tea?\n> Yes.\nMilk?", "> Yes.\nOh."]
+    texts = ["Tea?", "Coffee?", "> Tea?\nYes.", "> Coffee?\nYes."]
+    texts += [">> Tea?\n> Yes.\nMilk?", "> Yes.\nOh."]
     linked = link_messages(messages(spark, [(n, "user", text) for n, text in enumerate(texts)]))
     assert [row.parent_id for row in sorted(linked.collect())] == [None, None, 0, 1, 2, 3]
 

@@ -1,5 +1,3 @@
-import duckdb
-import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -8,7 +6,7 @@ from reelrank.llm import queries, queries_sql
 from reelrank.llm.decontamination import decontaminate, find_contamination
 from reelrank.llm.suffix_automaton import SuffixAutomaton
 from reelrank.operators.relational import small_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, run_sql
 from tests.llm import corpora
 
 # Test items, made up for these tests.
@@ -37,10 +35,7 @@ def test_the_automaton_matches_brute_force(items, text, window):
 
 
 def test_the_sample_corpus_matches_sql(spark, medium_dir):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.read_parquet(f"{medium_dir}/{name}.parquet").create_view(name)
-        expected = pa.table(connection.sql(queries_sql.BENCHMARK_OVERLAP))
+    expected = run_sql(queries_sql.BENCHMARK_OVERLAP, medium_dir)
     assert any(expected["contaminated"].to_pylist())
     assert_same_rows(queries.benchmark_overlap(spark, medium_dir), expected)
 
@@ -48,7 +43,7 @@ def test_the_sample_corpus_matches_sql(spark, medium_dir):
 @pytest.mark.parametrize("part_bytes", [40, 1 << 20])
 def test_odd_rows_against_one_automaton_and_several(spark, monkeypatch, part_bytes):
     monkeypatch.setattr("reelrank.llm.decontamination.MAX_PART_BYTES", part_bytes)
-    monkeypatch.setattr("reelrank.llm.columns.PIECE_SIZE", part_bytes)
+    monkeypatch.setattr("reelrank.llm.row_functions.PIECE_SIZE", part_bytes)
     leaky = (20, f"Zoë: {QUESTION.upper()} Één-twee and nameless één twee", "web")
     docs = corpora.with_clashing_columns(corpora.documents(spark, [*corpora.odd_rows(), leaky]))
     rows = find_contamination(docs, benchmark(spark, [*ITEMS, (None, "nameless")])).collect()
@@ -61,7 +56,8 @@ def test_odd_rows_against_one_automaton_and_several(spark, monkeypatch, part_byt
 
 def test_spans_are_cut_until_they_cover_too_much(spark):
     filler = corpora.prose(1, 20)
-    docs = corpora.documents(spark, [(1, f"{QUESTION} {filler}"), (2, f"{QUESTION} No."), (3, None)])
+    rows = [(1, f"{QUESTION} {filler}"), (2, f"{QUESTION} No."), (3, None)]
+    docs = corpora.documents(spark, rows)
     cut = decontaminate(docs, benchmark(spark, ITEMS))
     assert corpora.bag(cut) == corpora.bag([(1, f"? {filler}", "web"), (3, None, "web")])
     strict = decontaminate(docs, benchmark(spark, ITEMS), max_coverage=0)

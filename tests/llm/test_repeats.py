@@ -70,7 +70,7 @@ def test_dictionary_and_parse_combine_into_the_order_of_the_suffixes():
 @pytest.mark.parametrize("length, tiny_limits", [(100, False), (100, True), (11, True)])
 def test_repetitive_texts_match_brute_force(spark, monkeypatch, length, tiny_limits):
     if tiny_limits:
-        monkeypatch.setattr("reelrank.llm.columns.PIECE_SIZE", 257)
+        monkeypatch.setattr("reelrank.llm.row_functions.PIECE_SIZE", 257)
         monkeypatch.setattr("reelrank.llm.parse_entries.COMBINED_ENTRIES", 40)
         monkeypatch.setattr("reelrank.llm.repeats.BUCKET_BYTES", 1000)
         monkeypatch.setattr("reelrank.llm.repeats.SHARD_PHRASES", 20)

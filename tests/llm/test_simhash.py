@@ -28,7 +28,7 @@ def near_pairs(prints, max_distance):
 
 @pytest.mark.parametrize("piece_size", [1, 9, 1 << 20])
 def test_fingerprints_do_not_depend_on_the_pieces(monkeypatch, piece_size):
-    monkeypatch.setattr("reelrank.llm.columns.PIECE_SIZE", piece_size)
+    monkeypatch.setattr("reelrank.llm.row_functions.PIECE_SIZE", piece_size)
     for text in ["", " ", "One", "ÉA\x0bb", "a b c", "a b c d", "a\x1cb c", corpora.prose(1, 99)]:
         assert fingerprint(text.encode(), 3) % 2**64 == plain_fingerprint(text)
 

@@ -61,7 +61,7 @@ def test_the_sample_corpus_matches_a_full_encoder(spark, small_dir, library_coun
 
 
 def test_odd_rows(spark, monkeypatch, library_count):
-    monkeypatch.setattr("reelrank.llm.columns.PIECE_SIZE", 50)
+    monkeypatch.setattr("reelrank.llm.row_functions.PIECE_SIZE", 50)
     monkeypatch.setattr("reelrank.llm.token_counts.MAX_REMEMBERED_WORDS", 10)
     given_rows = [*corpora.odd_rows(), (8, "x" * 50_000), (9, "a" + " " * 99 + "▁b  \n\n🦩 ")]
     docs = corpora.with_clashing_columns(corpora.documents(spark, given_rows))

@@ -1,4 +1,3 @@
-import os
 import zlib
 
 import numpy as np
@@ -18,10 +17,9 @@ def labels(spark, rows):
     return small_table(spark, rows, "doc_id bigint, toxic int")
 
 
-def test_held_out_documents_are_classified_well(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    rows = queries.toxicity_scores(spark, data_dir).collect()
-    truth = {row["doc_id"]: row["toxic"] for row in rows_of(data_dir, "labels")}
+def test_held_out_documents_are_classified_well(spark, large_dir):
+    rows = queries.toxicity_scores(spark, large_dir).collect()
+    truth = {row["doc_id"]: row["toxic"] for row in rows_of(large_dir, "labels")}
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     tested = [(truth[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in truth]
@@ -42,7 +40,7 @@ def test_ngrams_stay_within_words_and_do_not_depend_on_the_pieces(monkeypatch):
     assert count_ngrams("ab, AB")[1].tolist() == [2] * len([" ab", "ab ", " ab "])
     text = corpora.prose(1, 200)
     whole = count_ngrams(text)
-    monkeypatch.setattr("reelrank.llm.columns.PIECE_SIZE", 13)
+    monkeypatch.setattr("reelrank.llm.row_functions.PIECE_SIZE", 13)
     np.testing.assert_array_equal(count_ngrams(text), whole)
 
 
@@ -51,8 +49,8 @@ def test_odd_rows(spark):
     marks = [(doc_id, int(INSULTS in text)) for doc_id, text in taught]
     marks += [(1, 0), (2, 0), (3, None), (4, 7), (6, 0), (6, 0), (None, 1), (999, 1)]
     rude = (8, f"{corpora.prose(999, 300)} ZORBLATS, quuxwitted!", "web")
-    docs = corpora.documents(spark, [*corpora.odd_rows(), *taught])
-    model = fit_toxicity(corpora.with_clashing_columns(docs), labels(spark, marks), max_examples=150)
+    docs = corpora.with_clashing_columns(corpora.documents(spark, [*corpora.odd_rows(), *taught]))
+    model = fit_toxicity(docs, labels(spark, marks), max_examples=150)
     docs = corpora.with_clashing_columns(corpora.documents(spark, [*corpora.odd_rows(), rude]))
     kept = drop_toxic(docs, model).collect()
     assert corpora.bag(row[:3] for row in kept) == corpora.bag(corpora.odd_rows())
