@@ -7,14 +7,11 @@ header of its own file.
 The readers here produce *records*: ``file_name``, ``header`` (the column names) and ``line``.
 """
 
-import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +24,7 @@ from reelrank.functions.text import (
 )
 from reelrank.operators.relational import lookup
 from reelrank.runtime import estimated_bytes, materialise, task_count
-from reelrank.sources.filesystem import FileSystem
+from reelrank.sources.filesystem import write_files
 
 MAX_WHOLE_FILE_BYTES = 4 << 20
 
@@ -102,8 +99,9 @@ def with_headers(lines: DataFrame, layout: Layout) -> DataFrame:
     """Turn :func:`text_lines`, still in the order of reading, into records.
 
     A first pass finds each file's header. The second drops it by its text, because line numbers
-    depend on how a scan happens to be split. A later line that repeats a valid header is a
-    record like any other, so the first pass counts those and they are added back.
+    depend on how a scan happens to be split. A later line that repeats the header is a record like
+    any other, so those are counted and added back. The first pass can count the copies of a header
+    that names the required columns; any other header takes a pass of its own.
     """
     line = F.col("line")
     names_columns = reduce(and_, (line.contains(f.header) for f in layout if f.required))
@@ -121,8 +119,13 @@ def with_headers(lines: DataFrame, layout: Layout) -> DataFrame:
         .withColumn("header", _column_names(line))
     )
     by_file = headers.select("file_path", "header", line.alias("header_line"))
-    body = lookup(lines, by_file, "file_path").where(line != F.col("header_line"))
-    repeats = headers.where(F.col("copies") > 1).select(
+    bound = lookup(lines, by_file, "file_path")
+    body, counted = bound.where(line != F.col("header_line")), headers.drop("file_path")
+    if not headers.where(~names_columns).isEmpty():
+        faulty = bound.where((line == F.col("header_line")) & ~names_columns)
+        copies = faulty.groupBy("file_path", "file_name", "header", "line").count()
+        counted = counted.unionByName(copies.withColumnRenamed("count", "copies").drop("file_path"))
+    repeats = counted.where(F.col("copies") > 1).select(
         "*", F.explode(F.sequence(F.lit(2), "copies"))
     )
     return _records(body).unionByName(_records(repeats))
@@ -136,25 +139,8 @@ def archive_records(archive: DataFrame) -> DataFrame:
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> str:
-    """Write each ``content`` of an archive table to ``<folder>/<file_id>.csv``, in parallel.
-
-    A file gets its name only once it is complete, so a stream may already watch the folder.
-    """
-    uri = FileSystem(archive.sparkSession, folder).make_folder(folder).replace("s3a://", "s3://", 1)
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = pyarrow.fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                draft = f"{root}/.{uuid.uuid4().hex}"
-                with files.open_output_stream(draft) as file:
-                    file.write(content.as_buffer())
-                files.move(draft, f"{root}/{name}")
-            yield batch.select(["file_name"])
-
-    spread = _archived_files(archive).repartition(task_count(archive.sparkSession), "file_name")
-    spread.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
-    return folder
+    """Write each ``content`` of an archive table to ``<folder>/<file_id>.csv``, in parallel."""
+    return write_files(_archived_files(archive).withColumnRenamed("file_name", "path"), folder)
 
 
 def archive_file_id() -> Column:

@@ -1,6 +1,13 @@
-"""The few file operations that DataFrames do not offer, through Spark's own Hadoop client."""
+"""The few file operations that DataFrames do not offer."""
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import DataFrame, SparkSession
+
+from reelrank.runtime import task_count
 
 
 class FileSystem:
@@ -40,11 +47,43 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small text file that readers see whole or not at all."""
-        draft = self._path(f"{path}.draft")
-        stream = self._files.create(draft, False)
+        stream = self._files.create(self._path(f"{path}.draft"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path(path)):
-            raise OSError(f"Could not create {path}")
+        self.move(f"{path}.draft", path)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that is still free."""
+        self._files.mkdirs(self._path(target).getParent())
+        if not self._files.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}")
+
+
+def write_files(files: DataFrame, folder: str) -> str:
+    """Write each row's ``content`` to its relative ``path`` in ``folder``, in parallel.
+
+    A file gets its name only once it is complete, so a stream may already watch the folder. Spark
+    cannot write files under given names, so the executors use pyarrow, which finds the store's
+    credentials in their environment and not in the session's Hadoop settings.
+    """
+    uri = FileSystem(files.sparkSession, folder).make_folder(folder).replace("s3a://", "s3://", 1)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = pyarrow.fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                if {"", ".."} & set(path.split("/")):
+                    raise ValueError(f"{path} is no path inside the folder")
+                if "/" in path:
+                    store.create_dir(f"{root}/{path.rpartition('/')[0]}")
+                draft = f"{root}/.{uuid.uuid4().hex}"
+                with store.open_output_stream(draft) as file:
+                    file.write(content.as_buffer())
+                store.move(draft, f"{root}/{path}")
+            yield batch.select(["path"])
+
+    spread = files.select("path", "content").repartition(task_count(files.sparkSession), "path")
+    spread.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    return folder

@@ -1,6 +1,7 @@
 """Reading CSV files that are large enough to be split. Their content is made up."""
 
 import gzip
+from collections import Counter
 
 import pytest
 
@@ -32,3 +33,14 @@ def test_every_split_is_bound_by_the_header_of_its_own_file(
     assert ratings.rdd.getNumPartitions() > 10
     assert rows.count((None, None, None)) == 2
     assert sorted(row for row in rows if row.user_id is not None) == sorted(expected)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [100, 1 << 20])
+def test_a_repeated_faulty_header_is_a_record_at_any_size(
+    spark, tmp_path, monkeypatch, whole_file_bytes
+):
+    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", whole_file_bytes)
+    for name, header in {"faulty.csv": "userId,movieId,stars", **HEADERS}.items():
+        (tmp_path / name).write_text("\n".join([header, *["1,1,1,1"] * 50, header, header]))
+    rows = read_csv(spark, str(tmp_path), RATINGS_CSV).drop("rated_at").collect()
+    assert Counter(rows) == {(1, 1, None): 50, (1, 1, 1.0): 100, (None, None, None): 6}
