@@ -14,29 +14,39 @@ def with_feed(ratings: DataFrame, feed: DataFrame) -> DataFrame:
     return ratings.unionByName(events.drop("event_id"))
 
 
-def latest_ratings(rows: DataFrame) -> DataFrame:
-    """The usable row with the highest precedence for each pair.
+def latest_ratings(ratings: DataFrame, feed: DataFrame) -> DataFrame:
+    """The usable row of either table with the highest precedence for each pair.
 
-    Rows without an ``event_id`` column are stored ratings, and get null for it.
+    ``outcome`` is ``inserted`` if only the feed has the pair, ``updated`` if an event beats its
+    ratings, and otherwise ``kept``.
     """
-    if "event_id" not in rows.columns:
-        rows = rows.withColumn("event_id", F.lit(None).cast("long"))
-    winners = rows.where(is_usable()).groupBy(PAIR).agg(F.max(precedence()).alias("winner"))
-    return winners.select(*PAIR, "winner.event_id", "winner.rating", "winner.rated_at")
-
-
-def feed_changes(current: DataFrame, feed: DataFrame) -> DataFrame:
-    """The events that are news to a table of :func:`latest_ratings`, with their ``outcome``."""
-    stored = current.select(*PAIR, precedence().alias("stored"))
-    return (
-        latest_ratings(feed)
-        .join(stored, PAIR, "left")
-        .where(F.isnull("stored") | (precedence() > F.col("stored")))
-        .withColumn("outcome", F.when(F.isnull("stored"), "inserted").otherwise("updated"))
-        .drop("stored")
+    rows = feed.unionByName(ratings.drop("event_id"), allowMissingColumns=True).where(is_usable())
+    return _with_outcome(
+        rows.groupBy(PAIR).agg(
+            F.max(precedence()).alias("winner"), F.bool_or(F.isnull("event_id")).alias("is_rated")
+        )
+    )
+
+
+def rating_changes(current: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The rows that change when one table of :func:`latest_ratings` is merged into another."""
+    was_rated = (F.col("outcome") != "inserted").alias("was_rated")
+    stored = current.select(*PAIR, precedence().alias("stored"), was_rated)
+    is_news = (F.col("winner") > F.col("stored")) | (F.col("is_rated") != F.col("was_rated"))
+    return _with_outcome(
+        arrived.join(stored, PAIR, "left")
+        .withColumn("winner", F.greatest(precedence(), "stored"))
+        .withColumn("is_rated", F.greatest(F.col("outcome") != "inserted", "was_rated"))
+        .where(F.isnull("stored") | is_news)
     )
 
 
 def precedence() -> Column:
     """Later beats earlier, then any event beats a stored rating, as nulls sort first."""
     return F.struct("rated_at", "event_id", "rating")
+
+
+def _with_outcome(winners: DataFrame) -> DataFrame:
+    outcome = F.when(~F.col("is_rated"), "inserted").when(F.isnull("winner.event_id"), "kept")
+    fields = "winner.event_id", "winner.rating", "winner.rated_at"
+    return winners.select(*PAIR, *fields, outcome.otherwise("updated").alias("outcome"))

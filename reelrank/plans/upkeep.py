@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.directory import new_users
-from reelrank.operators.feed import PAIR, feed_changes, latest_ratings
+from reelrank.operators.feed import PAIR, latest_ratings, rating_changes
 from reelrank.operators.sampling import unusable_ratings
 from reelrank.runtime import run_together
 from reelrank.sources.dataset import SCHEMAS
@@ -30,18 +30,17 @@ def merge_rating_feed(
 ) -> DataFrame:
     """Upsert events into the table of each user's latest rating of each movie, and return it.
 
-    The first run creates the table from ``ratings``. ``outcome`` tells how a row last changed:
-    ``inserted`` or ``updated`` by an event, or ``kept`` since the table was created. Only events
-    that beat the stored row are written, so merging a feed twice changes nothing.
+    The table is always what one merge of all ``ratings`` and all feeds so far would give, with the
+    ``outcome`` of :func:`reelrank.operators.feed.latest_ratings`. A later run therefore needs only
+    the ratings that are new. It writes only the rows that change, so a repeated feed writes none.
     """
     spark = ratings.sparkSession
     table = KeyedTable(spark, table_path, PAIR)
     quarantine = KeyedTable(spark, quarantine_path, ["event_id"])
 
     def merge() -> None:
-        if not table.exists():
-            table.replace(latest_ratings(ratings).withColumn("outcome", F.lit("kept")))
-        table.upsert(feed_changes(table.read(), feed))
+        arrived = latest_ratings(ratings, feed)
+        table.upsert(rating_changes(table.read(), arrived) if table.exists() else arrived)
 
     run_together(spark, merge, lambda: quarantine.upsert(unusable_ratings(feed).distinct()))
     return table.read()
