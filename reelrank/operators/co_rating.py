@@ -23,7 +23,7 @@ from reelrank.operators.relational import lookup, top_per_group
 from reelrank.runtime import checkpoint, materialise, task_count
 
 BLOCK_MOVIES = 1024
-SHARD_ROWS = 50_000_000
+SHARD_ROWS = 5_000_000
 STRIP_CELLS = 1 << 23
 
 _INCREMENTS_AT_ONCE = 1 << 16
@@ -46,15 +46,14 @@ def co_rated_movies(ratings: DataFrame, n: int = 10) -> DataFrame:
     links = ratings.where(has_both_ids()).select("user_id", "movie_id")
     rated = materialise(links.groupBy("movie_id").count())
     n_movies, n_rows = rated.agg(F.count("*"), total("count")).first()
-    n_shards = max(1, math.ceil(n_rows / SHARD_ROWS))
-    tiling = _Tiling(
-        n_blocks=max(1, math.ceil(n_movies / BLOCK_MOVIES)),
-        n_shards=n_shards,
-        strip_rows=max(1, STRIP_CELLS // (n_shards * BLOCK_MOVIES)),
-    )
+    n_blocks = max(1, math.ceil(n_movies / BLOCK_MOVIES))
+    # Enough shards to give every task a tile to count, however small the catalogue is.
+    tasks_per_tile = task_count(ratings.sparkSession) / math.comb(n_blocks + 1, 2)
+    n_shards = math.ceil(max(n_rows / SHARD_ROWS, tasks_per_tile))
+    tiling = _Tiling(n_blocks, n_shards, max(1, STRIP_CELLS // (n_shards * BLOCK_MOVIES)))
     block = F.pmod(F.xxhash64("movie_id"), tiling.n_blocks).alias("block")
     index = F.row_number().over(Window.partitionBy("block").orderBy("movie_id")) - 1
-    movies = rated.select("movie_id", block).withColumn("index", index)
+    movies = materialise(rated.select("movie_id", block).withColumn("index", index))
 
     baskets = checkpoint(
         lookup(links, movies, "movie_id")
@@ -131,9 +130,8 @@ def _strips(
 
 def _best_in_strips(strips: DataFrame, movies: DataFrame, tiling: _Tiling, n: int) -> DataFrame:
     """Add up the shards of each strip and keep its best ``n`` columns per row."""
-    blocks = movies.groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("movie_id", "n_raters"))).alias("movies")
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("movie_id", "n_raters")))
+    blocks = materialise(movies.groupBy("block").agg(in_order.alias("movies")))
     rows, columns = (
         blocks.select("block", "movies.movie_id", "movies.n_raters").toDF(
             f"{side}_block", f"{side}_ids", f"{side}_raters"

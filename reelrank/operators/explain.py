@@ -1,22 +1,22 @@
 """Explaining a recommendation by the most similar movie that the user liked."""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelrank import defaults
 from reelrank.functions.ratings import is_like
 from reelrank.functions.vectors import is_nonzero
-from reelrank.kernels.arrays import runs, to_matrix
+from reelrank.kernels.arrays import offsets_in_runs, to_matrix
 from reelrank.operators.model import FactorModel
 from reelrank.operators.relational import lookup
-from reelrank.runtime import task_count
+from reelrank.runtime import checkpoint, task_count
 
-BUCKET_ROWS = 250_000
+BUCKET_ROWS = 1_000_000
+
+_COMPONENTS_AT_ONCE = 1 << 18
 _SCHEMA = (
     "user_id bigint, position bigint, movie_id bigint, because_movie_id bigint, similarity double"
 )
@@ -26,52 +26,58 @@ def explain_lists(lists: DataFrame, ratings: DataFrame, model: FactorModel) -> D
     """Add ``because_movie_id``, the user's liked movie with the highest cosine to each entry.
 
     Ties go to the lower id. It and ``similarity`` are null where no cosine is defined. Users meet
-    their likes in buckets, whose number grows with the data. Likes are distinct modelled movies,
-    so even a hot user adds no more than the catalogue to a bucket.
+    their likes in buckets, whose number grows with the data. Both travel as ids, and a bucket
+    receives each vector that it needs once. Likes are distinct, so even a hot user adds no more
+    rows than there are movies.
     """
-    likes = ratings.where(is_like()).select("user_id", "movie_id")
+    likes = ratings.where(is_like()).select("user_id", "movie_id").distinct()
+    entries = lists.select("user_id", "position", "movie_id")
+    rows = checkpoint(entries.unionByName(likes, allowMissingColumns=True))
     tasks = task_count(ratings.sparkSession)
-    n_rows = likes.count() + model.user_factors.count() * defaults.LIST_LENGTH
-    n_buckets = max(tasks, math.ceil(n_rows / BUCKET_ROWS))
+    n_buckets = max(tasks, math.ceil(rows.count() / BUCKET_ROWS))
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("user_id"), n_buckets).cast("int"))
+    needed = rows.select("bucket", "movie_id").distinct()
+    vectors = lookup(needed, model.movie_factors.where(is_nonzero()), "movie_id")
 
-    def bucketed(rows: DataFrame, vectors: DataFrame) -> GroupedData:
-        bucket = F.pmod(F.xxhash64("user_id"), n_buckets).cast("int")
-        joined = lookup(rows, vectors, "movie_id").withColumn("bucket", bucket)
-        return joined.toDF(*joined.columns).repartitionById(tasks, "bucket").groupBy("bucket")
+    def bucketed(table: DataFrame) -> GroupedData:
+        # Renaming gives the columns new identities, as both sides come from one table.
+        return table.toDF(*table.columns).repartitionById(tasks, "bucket").groupBy("bucket")
 
-    entries = bucketed(lists.select("user_id", "position", "movie_id"), model.movie_factors)
-    liked = bucketed(likes.distinct(), model.movie_factors.where(is_nonzero()))
-    return entries.cogroup(liked).applyInArrow(_explain_bucket, _SCHEMA)
+    return bucketed(rows).cogroup(bucketed(vectors)).applyInArrow(_explain_bucket, _SCHEMA)
 
 
-def _explain_bucket(entries: pa.Table, likes: pa.Table) -> pa.Table:
-    entries = entries.sort_by("user_id")
-    because = np.zeros(len(entries), np.int64)
-    similarity = np.full(len(entries), np.nan)
-    if len(entries) and len(likes):
-        likes = likes.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
-        liked_ids = likes["movie_id"].to_numpy()
-        offered, liked = to_matrix(entries["features"]), to_matrix(likes["features"])
-        offered_norms, liked_norms = np.vecdot(offered, offered), np.vecdot(liked, liked)
-        offered_norms[offered_norms == 0] = np.nan
-        for own, theirs in _rows_by_user(entries, likes):
-            lengths = np.sqrt(offered_norms[own, None] * liked_norms[theirs])
-            cosines = offered[own] @ liked[theirs].T / lengths
-            because[own] = liked_ids[theirs][cosines.argmax(axis=1)]
-            similarity[own] = cosines.max(axis=1)
+def _explain_bucket(rows: pa.Table, vectors: pa.Table) -> pa.Table:
+    rows = rows.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
+    user, movie = rows["user_id"].to_numpy(), rows["movie_id"].to_numpy()
+    is_entry = rows["position"].is_valid().to_numpy()
+    because, similarity = np.zeros_like(movie), np.full(len(rows), np.nan)
+    if len(vectors):
+        vectors = vectors.sort_by("movie_id")
+        ids, matrix = vectors["movie_id"].to_numpy(), to_matrix(vectors["features"])
+        vector, has_vector = np.searchsorted(ids, movie), np.isin(movie, ids)
+        likes = np.flatnonzero(has_vector & ~is_entry)
+        entries = np.flatnonzero(has_vector & is_entry & np.isin(user, user[likes]))
+        first, end = (np.searchsorted(user[likes], user[entries], s) for s in ("left", "right"))
+        step = np.cumsum(end - first) * matrix.shape[1] // _COMPONENTS_AT_ONCE
+        for some in np.split(np.arange(len(entries)), np.flatnonzero(np.diff(step)) + 1):
+            own, n_likes = entries[some], end[some] - first[some]
+            liked = likes[first[some].repeat(n_likes) + offsets_in_runs(n_likes)]
+            best, similarity[own] = _nearest(matrix[vector[own]], matrix[vector[liked]], n_likes)
+            because[own] = movie[liked[best]]
     undefined = np.isnan(similarity)
     return (
-        entries.select(["user_id", "position", "movie_id"])
+        rows.select(["user_id", "position", "movie_id"])
         .append_column("because_movie_id", pa.array(because, mask=undefined))
         .append_column("similarity", pa.array(similarity, mask=undefined))
+        .filter(is_entry)
     )
 
 
-def _rows_by_user(entries: pa.Table, likes: pa.Table) -> Iterator[tuple[slice, slice]]:
-    """For each user in both sorted tables, where their rows lie in each."""
-    left, right = entries["user_id"].to_numpy(), likes["user_id"].to_numpy()
-    starts, lengths = runs(left)
-    firsts, ends = (np.searchsorted(right, left[starts], side) for side in ("left", "right"))
-    for start, length, first, end in np.column_stack((starts, lengths, firsts, ends)).tolist():
-        if end > first:
-            yield slice(start, start + length), slice(first, end)
+def _nearest(offered: np.ndarray, liked: np.ndarray, n_likes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each offered vector, the first nearest row in its run of ``liked``, and their cosine."""
+    squares = np.vecdot(offered, offered).repeat(n_likes) * np.vecdot(liked, liked)
+    cosines = np.vecdot(offered.repeat(n_likes, axis=0), liked) / np.sqrt(squares)
+    starts = np.cumsum(n_likes) - n_likes
+    highest = np.maximum.reduceat(cosines, starts)
+    winners = np.flatnonzero(cosines == highest.repeat(n_likes))
+    return winners[np.searchsorted(winners, starts)], highest

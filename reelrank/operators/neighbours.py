@@ -22,8 +22,6 @@ from reelrank.operators.relational import lookup, top_per_group
 from reelrank.operators.search import CandidateIndex, Search, merge_matches, search_cells
 from reelrank.runtime import materialise, run_together, task_count
 
-# Bounds the sample of users that is broadcast as cell centres.
-_MAX_CELLS = 32_768
 _CENTRE_SCORES = 1 << 20
 _ROUNDING = 1e-7
 
@@ -112,9 +110,9 @@ def _search_nearby_cells(
 
     An asker first searches their own cell, which gives the distance that a better neighbour must
     beat. They then visit only the cells whose border lies within ``reach`` times that distance.
-    Without ``askers``, all users ask.
+    Without ``askers``, all users ask. The centres are broadcast: 25,000 for ten billion users.
     """
-    n_cells = min(_MAX_CELLS, math.ceil(math.sqrt(users.count()) / 4))
+    n_cells = math.ceil(math.sqrt(users.count()) / 4)
     sample = users.orderBy(F.xxhash64("user_id")).limit(n_cells).toArrow()["features"]
     centres = users.sparkSession.sparkContext.broadcast(
         np.unique(unit_rows(to_matrix(sample)), axis=0) if n_cells else None
@@ -173,7 +171,7 @@ def _closeness(
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Slices of the batches, each with the cosines of its rows to all centres."""
     for batch in batches:
-        step = _CENTRE_SCORES // len(centres)
+        step = max(1, _CENTRE_SCORES // len(centres))
         for first in range(0, len(batch), step):
             rows = batch.slice(first, step)
             yield rows, unit_rows(to_matrix(rows["features"])) @ centres.T

@@ -16,7 +16,7 @@ from reelrank.operators.directory import user_history
 from reelrank.operators.fold_in import fold_in
 from reelrank.operators.model import FactorModel
 from reelrank.operators.profile import raters_per_movie
-from reelrank.operators.relational import measured
+from reelrank.operators.relational import lookup, measured, number_rows
 from reelrank.operators.search import CandidateIndex, Finish, Search
 from reelrank.runtime import materialise
 
@@ -24,8 +24,7 @@ NESTED_SCHEMA = (
     "user_id bigint, recommendations array<struct<movie_id: bigint, predicted_rating: double>>"
 )
 
-# Tastes that a sample this large cannot cover leave no shortlist worth having.
-_MAX_SAMPLE_USERS = 100_000
+_FIRST_SAMPLE_USERS = 256
 
 
 def top_movies(
@@ -118,17 +117,23 @@ def popular_fallback(
 ) -> DataFrame:
     """For distinct users without a vector, the unseen listed movies with the most fans.
 
-    Popularity is a model of rank one in which all users are alike, so it is searched like one.
+    The movies are ranked once. A user's list is the first places that their history leaves free.
     """
-    popular = (
-        listed_movies(movies)
-        .join(raters_per_movie(ratings.where(is_like())), "movie_id")
-        .withColumnRenamed("n_raters", "n_fans")
-        .withColumn("features", F.array(F.col("n_fans").cast("double")))
+    fans = raters_per_movie(ratings.where(is_like())).withColumnRenamed("n_raters", "n_fans")
+    popular = materialise(listed_movies(movies).join(fans, "movie_id"))
+    ordered = popular.withColumn("order", F.struct(-F.col("n_fans"), "movie_id"))
+    ranked = materialise(number_rows(ordered, "order", "place").drop("order"))
+
+    users = measured(user_ids.select("user_id"))
+    history = lookup(user_history(ratings, users), ranked.select("movie_id", "place"), "movie_id")
+    seen_places = history.groupBy("user_id").agg(F.collect_set("place").alias("seen"))
+    seen = F.coalesce("seen", F.array())
+    places = F.sequence(F.lit(1).cast("long"), F.size(seen) + n)
+    lists = users.join(seen_places, "user_id", "left").select(
+        "user_id", F.posexplode(F.slice(F.array_except(places, seen), 1, n)).alias("pos", "place")
     )
-    users = measured(user_ids.select("user_id", F.array(F.lit(1.0)).alias("features")))
-    seen = user_history(ratings, users)
-    return top_movies(users, materialise(popular), n, seen).drop("predicted_rating")
+    position = (F.col("pos") + 1).cast("long").alias("position")
+    return lookup(lists, ranked, "place").select("user_id", position, "movie_id", "title", "n_fans")
 
 
 def approx_top_movies(
@@ -141,20 +146,20 @@ def approx_top_movies(
 
     Few movies ever reach a top list, so the shortlist is a small part of the catalogue. The
     share of sampled entries whose movie occurs only once estimates how often the shortlist will
-    miss (Good and Turing), and the sample grows until that estimate meets ``recall``.
+    miss (Good and Turing), and the sample grows until that estimate meets ``recall`` or it holds
+    all users.
     """
     everything = CandidateIndex(model.movie_factors)
-    sample_size = 256
+    share = _FIRST_SAMPLE_USERS / max(1, model.user_factors.count())
+    draw = F.shiftrightunsigned(F.xxhash64("user_id", F.lit(seed)), 11) / 2.0**53
     while True:
-        sample = model.user_factors.orderBy(F.xxhash64("user_id", F.lit(seed))).limit(sample_size)
+        sample = model.user_factors.where(draw < share)
         hits = materialise(top_movies(sample, everything, n).groupBy("movie_id").count())
         n_entries, n_lone = hits.agg(total("count"), F.count_if(F.col("count") == 1)).first()
-        if n_lone <= (1 - recall) * n_entries or n_entries < sample_size * n:
+        if n_lone < (1 - recall) * n_entries or share >= 1:
             shortlist = model.movie_factors.join(hits, "movie_id", "left_semi")
             return top_movies(model.user_factors, shortlist, n)
-        sample_size *= 4
-        if sample_size > _MAX_SAMPLE_USERS:
-            return top_movies(model.user_factors, everything, n)
+        share *= 4
 
 
 def _indexed(movies: DataFrame | CandidateIndex) -> CandidateIndex:

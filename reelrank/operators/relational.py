@@ -13,6 +13,9 @@ from reelrank.runtime import checkpoint, estimated_bytes, materialise, task_coun
 
 # A key with at least this share of the rows is spread over many tasks.
 _HOT_KEY_SHARE = 0.001
+# The hot keys of recent plans. An outdated entry can only unbalance a join, never change its rows.
+_known_hot_keys: dict[int, list[int]] = {}
+_MAX_KNOWN_PLANS = 256
 
 
 def lookup(
@@ -111,9 +114,17 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def _is_hot(facts: DataFrame, keys: list[str]) -> Column:
-    """True for every hot key, null included, and for at most a thousand keys in all."""
+    """True for every hot key, null included, and for at most a thousand keys in all.
+
+    The same keys of the same table are sketched only once, however often they are joined.
+    """
     key_hash = f"xxhash64({', '.join(keys)})"
-    hashes = facts.selectExpr(f"{key_hash} AS key").freqItems(["key"], _HOT_KEY_SHARE).first()[0]
+    hashed = facts.selectExpr(f"{key_hash} AS key")
+    plan = hashed._jdf.queryExecution().optimizedPlan().semanticHash()
+    if (hashes := _known_hot_keys.get(plan)) is None:
+        if len(_known_hot_keys) >= _MAX_KNOWN_PLANS:
+            _known_hot_keys.clear()
+        hashes = _known_hot_keys[plan] = hashed.freqItems(["key"], _HOT_KEY_SHARE).first()[0]
     return F.expr(f"{key_hash} IN ({', '.join(f'{h}L' for h in hashes)})" if hashes else "false")
 
 

@@ -5,7 +5,7 @@ pool movie is one *entry*, so unlisted movies vanish and repeated ids repeat. A
 ``n`` entries, or ``n`` drawn uniformly from all of them.
 """
 
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -51,24 +51,26 @@ class ListServer:
 
     def top(self, users: DataFrame) -> DataFrame:
         """The best entries for each row of ``user_id`` and ``features``."""
-        # Only unlisted movies can push the n-th entry further down, so no more need ranking.
-        n_unlisted = self._index.candidates.where(F.col("n_entries") == 0).count()
-        depth = min(self._pool_size, self._n + n_unlisted)
-        return self._lists(users, "user_id", F.lit(False), depth)
+        return self._lists(users, "user_id", F.lit(False), self._top_depth)
 
     def shuffled(self, users: DataFrame) -> DataFrame:
         """Random entries in random order. The draw depends only on the seed and the user."""
         return self._lists(users, "user_id", F.lit(True), self._pool_size)
 
     def answer(self, triaged: DataFrame) -> DataFrame:
-        """The answer to each request of :func:`triage_requests`, which is read twice.
+        """The answer to each request of :func:`triage_requests`, which is read several times.
 
         A request that cannot be served gets one row with position 0, whose ``status`` says why.
-        Shuffled draws depend on the request, so asking again gives a fresh selection.
+        A top list is ranked once for each user. Shuffled draws depend on the request, so asking
+        again gives a fresh selection.
         """
         is_ok = F.col("status") == "ok"
-        is_shuffled = F.col("list_mode") == SHUFFLED_MODE
-        lists = self._lists(triaged.where(is_ok), "request_id", is_shuffled, self._pool_size)
+        for_top = triaged.where(is_ok & (F.col("list_mode") == TOP_MODE))
+        for_draw = triaged.where(is_ok & (F.col("list_mode") == SHUFFLED_MODE))
+        top_lists = self.top(for_top.select("user_id", "features").distinct())
+        lists = self._lists(for_draw, "request_id", F.lit(True), self._pool_size).unionByName(
+            lookup(for_top.select("request_id", "user_id"), top_lists, "user_id").drop("user_id")
+        )
         status = F.when(is_ok & F.isnull("position"), "no_candidates").otherwise(F.col("status"))
         return triaged.join(lists, "request_id", "left").select(
             "request_id",
@@ -80,6 +82,12 @@ class ListServer:
             "predicted_rating",
         )
 
+    @cached_property
+    def _top_depth(self) -> int:
+        """Only unlisted movies can push the n-th entry further down, so no more need ranking."""
+        n_unlisted = self._index.candidates.where(F.col("n_entries") == 0).count()
+        return min(self._pool_size, self._n + n_unlisted)
+
     def _lists(self, askers: DataFrame, key: str, is_shuffled: Column, depth: int) -> DataFrame:
         draw_seed = F.when(is_shuffled, F.xxhash64(key, F.lit(self._seed))).alias("draw_seed")
         entries = self._index.search(
@@ -103,24 +111,27 @@ def answer_requests(
     seed: int = defaults.SEED,
 ) -> DataFrame:
     """Answer one table of requests, given by ``request_id``, ``user_name`` and ``list_mode``."""
-
-    def triage() -> DataFrame:
-        names = requested_names(requests, directory)
-        askers = names.select("user_id").distinct()
-        raters, factors = (
-            table.join(askers, "user_id", "left_semi")
-            for table in (ratings.select("user_id").distinct(), model.user_factors)
-        )
-        return materialise(triage_requests(requests, accounts(names, raters, factors)))
-
     triaged, server = run_together(
         requests.sparkSession,
-        triage,
+        lambda: triage_batch(requests, directory, ratings, model),
         lambda: ListServer(model.movie_factors, movies, n, pool_size, seed),
     )
     return server.answer(triaged)
 
 
+def triage_batch(
+    requests: DataFrame, directory: DataFrame, ratings: DataFrame, model: FactorModel
+) -> DataFrame:
+    """:func:`triage_requests` against only the accounts that these requests name, materialised."""
+    names = requested_names(requests, directory)
+    askers = names.select("user_id").distinct()
+    raters, factors = (
+        table.join(askers, "user_id", "left_semi")
+        for table in (ratings.select("user_id").distinct(), model.user_factors)
+    )
+    return materialise(triage_requests(requests, accounts(names, raters, factors)))
+
+
 def accounts(names: DataFrame, ratings: DataFrame, user_factors: DataFrame) -> DataFrame:
     """A name index with what serving needs to know: ``has_history`` and ``features``."""
     raters = ratings.select("user_id").distinct().withColumn("has_history", F.lit(True))
