@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank import defaults
-from reelrank.operators.directory import requested_users, user_history
+from reelrank.operators.directory import recent_history, requested_users, user_history
 from reelrank.operators.model import FactorModel
 from reelrank.operators.recommend import unseen_recommendations
 from reelrank.operators.relational import small_table
@@ -16,6 +16,7 @@ from reelrank.operators.tuning import Grid
 from reelrank.plans import application, ingest, profiling, serving, training, upkeep
 from reelrank.sources.csv_files import MOVIES_CSV, RATINGS_CSV, USERS_CSV
 from reelrank.sources.dataset import SCHEMAS, Dataset
+from reelrank.sources.mllib_folder import MllibFolder
 from reelrank.sources.model_store import ModelStore
 
 _LAYOUTS = {"ratings": RATINGS_CSV, "movies": MOVIES_CSV, "user_directory": USERS_CSV}
@@ -32,12 +33,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reelrank").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("reelrank").getOrCreate()
-    args.run(Dataset(spark, args.data), args).show(args.show, truncate=False)
+    if (result := args.run(Dataset(spark, args.data), args)) is not None:
+        result.show(args.show, truncate=False)
 
 
 def _run(data: Dataset, args: argparse.Namespace) -> DataFrame:
     """Train if there is no model yet; otherwise profile the data and answer its requests."""
-    return application.train_or_load(data.spark, args.data, args.model, args.output, _grid(args))
+    summary = application.train_or_load(data.spark, args.data, args.model, args.output, _grid(args))
+    if summary.first().action == "loaded":
+        profiling.show_profile(data.spark, args.output)
+    return summary
 
 
 def _train(data: Dataset, args: argparse.Namespace) -> DataFrame:
@@ -46,9 +51,10 @@ def _train(data: Dataset, args: argparse.Namespace) -> DataFrame:
     return report.sort("cv_rmse")
 
 
-def _profile(data: Dataset, args: argparse.Namespace) -> DataFrame:
+def _profile(data: Dataset, args: argparse.Namespace) -> None:
     """Preview the tables and report the sparsity of the rating matrix."""
-    return profiling.profile_dataset(data, args.output)
+    profiling.profile_dataset(data, args.output)
+    profiling.show_profile(data.spark, args.output)
 
 
 def _serve(data: Dataset, args: argparse.Namespace) -> DataFrame:
@@ -57,7 +63,7 @@ def _serve(data: Dataset, args: argparse.Namespace) -> DataFrame:
 
 
 def _recommend(data: Dataset, args: argparse.Namespace) -> DataFrame:
-    """Show recommendations for some users, given by name or by id."""
+    """Show the latest ratings of some users, given by name or by id, and their recommendations."""
     spark, model = data.spark, ModelStore(data.spark, args.model).load()
     mode = SHUFFLED_MODE if args.mode == "shuffled" else TOP_MODE
     rows = [(number, user, mode, None) for number, user in enumerate(args.users, start=1)]
@@ -66,8 +72,11 @@ def _recommend(data: Dataset, args: argparse.Namespace) -> DataFrame:
         directory = small_table(spark, [(int(u), u) for u in args.users], SCHEMAS["user_directory"])
     else:
         directory = data.directory
+    askers = requested_users(requests, directory)
+    print("Latest ratings")
+    recent_history(data.ratings, askers).sort("user_id", "position").show(args.show, truncate=False)
+    print("Recommendations")
     if args.mode == "unseen":
-        askers = requested_users(requests, directory)
         own = FactorModel(model.user_factors.join(askers, "user_id"), model.movie_factors)
         seen = user_history(data.ratings, askers)
         lists = unseen_recommendations(own, seen, data.movies, args.length)
@@ -82,6 +91,11 @@ def _refresh(data: Dataset, args: argparse.Namespace) -> DataFrame:
     return serving.refresh_recommendations(data, args.model, args.output, args.run_id, args.length)
 
 
+def _export(data: Dataset, args: argparse.Namespace) -> None:
+    """Write the saved model to the output folder in MLlib's format, for other Spark programs."""
+    MllibFolder(data.spark, args.output).export(ModelStore(data.spark, args.model).load())
+
+
 def _ingest(data: Dataset, args: argparse.Namespace) -> DataFrame:
     """Load CSV files as a typed table of the data folder, and count the lines accepted."""
     paths = f"{data.folder}/{args.table}", f"{data.folder}/quarantine/{args.table}"
@@ -104,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelrank", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable[..., DataFrame], *folders: str) -> argparse.ArgumentParser:
+    def command(run: Callable[..., DataFrame | None], *folders: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
         sub.set_defaults(run=run)
         for folder in ("data", *folders):
@@ -119,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--iterations", type=int, default=defaults.ITERATIONS)
         sub.add_argument("--seed", type=int, default=defaults.SEED)
     command(_profile, "output")
+    command(_export, "model", "output")
 
     serve, refresh = command(_serve, "model", "output"), command(_refresh, "model", "output")
     recommend = command(_recommend, "model")

@@ -1,23 +1,20 @@
 """Working with MLlib's ``ALS``, whose ids are limited to 32 bits."""
 
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank import defaults
 from reelrank.functions.ratings import is_usable
+from reelrank.operators.fold_in import solve_moments, sum_moments
 from reelrank.operators.model import FactorModel
 from reelrank.operators.relational import lookup, number_rows
-from reelrank.runtime import materialise, run_together, task_count
+from reelrank.runtime import cached, checkpoint, materialise, run_together, task_count
 
+# A user with more rows than this enters MLlib as several users.
+MAX_USER_ROWS = 20_000
 
-def from_als_model(model: ALSModel) -> FactorModel:
-    """The vectors of an MLlib model, ready for this library's serving and evaluation."""
-    return FactorModel(
-        model.userFactors.withColumn("user_id", F.col("id").cast("long")),
-        model.itemFactors.withColumn("movie_id", F.col("id").cast("long")),
-        model.rank,
-    )
+_LOWEST_ID, _HIGHEST_ID = -(2**31), 2**31 - 1
 
 
 def fit_with_mllib(
@@ -29,23 +26,74 @@ def fit_with_mllib(
 ) -> FactorModel:
     """Fit the objective of :func:`reelrank.operators.als.fit_model` with MLlib, as a cross-check.
 
-    Ids are renumbered densely for the fit and restored afterwards. MLlib keeps all rows of a
-    user or movie in one task, so prefer ``fit_model`` on heavily skewed data.
+    Ids are renumbered for the fit and restored afterwards. MLlib keeps all rows of one number in
+    one task, so a very active user's rows are dealt out over several numbers. That user's single
+    vector is solved last, from sums over all their rows. A movie's rows do meet in one task.
     """
     spark = ratings.sparkSession
-    rows = ratings.where(is_usable()).select("user_id", "movie_id", "rating")
+    estimator = ALS(rank=rank, regParam=reg_param, maxIter=iterations, nonnegative=True, seed=seed)
+    with cached(ratings.where(is_usable()).select("user_id", "movie_id", "rating")) as rows:
+        users, movies, numbered = number_ratings(rows)
+        fitted = estimator.setNumBlocks(task_count(spark)).fit(numbered)
+        movie_factors = movies.join(fitted.itemFactors.withColumnRenamed("id", "item"), "item")
+        whole, split = users.where("n_numbers = 1"), users.where("n_numbers > 1")
+        of_split_users = lookup(rows, split.select("user_id"), "user_id", "left_semi")
+        evidence = lookup(of_split_users, materialise(movie_factors), "movie_id")
+        rejoined = solve_moments(sum_moments(evidence, "user_id", rank), "user_id", rank, reg_param)
+        user_factors = (
+            whole.join(fitted.userFactors.withColumnRenamed("id", "user"), "user")
+            .select("user_id", "features")
+            .union(checkpoint(rejoined.select("user_id", "features")))
+        )
+    return FactorModel(user_factors, movie_factors, rank)
 
-    def numbering(key: str, name: str) -> DataFrame:
-        return materialise(number_rows(rows.select(key).distinct(), key, name))
 
+def number_ratings(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The numbering of the users, that of the movies, and the rows with ``user`` and ``item``."""
     users, movies = run_together(
-        spark, lambda: numbering("user_id", "user"), lambda: numbering("movie_id", "item")
+        rows.sparkSession,
+        lambda: _numbering(rows, "user_id", "user", MAX_USER_ROWS),
+        lambda: _numbering(rows, "movie_id", "item", 2**62).drop("n_numbers"),
     )
-    estimator = ALS(rank=rank, regParam=reg_param, maxIter=iterations, nonnegative=True, seed=seed)
-    numbered = lookup(lookup(rows, users, "user_id"), movies, "movie_id")
-    fitted = estimator.setNumBlocks(task_count(spark)).fit(numbered)
-    return FactorModel(
-        users.join(fitted.userFactors.withColumnRenamed("id", "user"), "user"),
-        movies.join(fitted.itemFactors.withColumnRenamed("id", "item"), "item"),
-        rank,
+    # Dealing by position also separates rows that are exact copies of each other.
+    dealt = rows.withColumn("place", F.monotonically_increasing_id())
+    user = F.col("user") + F.pmod(F.xxhash64("place"), F.col("n_numbers"))
+    numbered = lookup(lookup(dealt, users, "user_id"), movies, "movie_id")
+    return users, movies, numbered.select(user.alias("user"), "item", "rating")
+
+
+def narrow_ids(ids: DataFrame) -> DataFrame:
+    """A 32-bit ``id`` for each distinct ``full_id`` that is too wide, which no other id has.
+
+    The wide ids take the lowest free values in their own order, so row order does not matter.
+    """
+    full_id = F.col("full_id")
+    is_wide = ~full_id.between(_LOWEST_ID, _HIGHEST_ID)
+    n_ids, n_wide = ids.agg(F.count("*"), F.count_if(is_wide)).first()
+    if n_ids > 2**32:
+        raise ValueError(f"{n_ids} ids cannot be told apart in 32 bits")
+    taken = ids.where(full_id.between(_LOWEST_ID, _LOWEST_ID + n_ids)).select(full_id.alias("id"))
+    lowest = ids.sparkSession.range(_LOWEST_ID, _LOWEST_ID + n_wide + taken.count())
+    free = number_rows(lowest.join(taken, "id", "left_anti"), "id", "place")
+    wide = number_rows(ids.where(is_wide).select(full_id), "full_id", "place")
+    return wide.join(free, "place").select(F.col("id").cast("int"), full_id)
+
+
+def _numbering(rows: DataFrame, key: str, name: str, max_rows: int) -> DataFrame:
+    """Each id's first number and its ``n_numbers`` consecutive ones, one for ``max_rows`` rows.
+
+    Each task numbers its ids within a range of its own.
+    """
+    n_tasks = task_count(rows.sparkSession)
+    used = F.sum("n_numbers").over(Window.partitionBy("task").orderBy(key)) - F.col("n_numbers")
+    range_size = _HIGHEST_ID // n_tasks
+    too_many = F.raise_error(F.lit(f"Too many values of {key} for MLlib's 32-bit ids"))
+    offset = F.when(F.col("used") + F.col("n_numbers") > range_size, too_many)
+    return materialise(
+        rows.groupBy(key)
+        .agg(F.ceil(F.count("*") / max_rows).alias("n_numbers"))
+        .withColumn("task", F.pmod(F.xxhash64(key), n_tasks))
+        .withColumn("used", used)
+        .withColumn(name, F.col("task") * range_size + offset.otherwise(F.col("used")))
+        .select(key, name, "n_numbers")
     )

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators.profile import matrix_sparsity
+from reelrank.operators.directory import name_index
+from reelrank.operators.profile import dataset_profile
 from reelrank.operators.relational import small_table
+from reelrank.operators.serving import accounts
 from reelrank.operators.tuning import Grid
 from reelrank.plans.profiling import profile_dataset
 from reelrank.plans.serving import serve_requests
@@ -13,9 +15,11 @@ from reelrank.runtime import run_together
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.model_store import ModelStore
 
+_PROFILE_FIGURES = ("n_ratings", "n_users", "n_movies", "sparsity_pct", "n_joined_rows")
 _SUMMARY_SCHEMA = (
-    "action string, n_user_vectors bigint, n_movie_vectors bigint, sparsity_pct double, "
-    "n_requests bigint, n_answered bigint"
+    "action string, model_rank int, n_user_vectors bigint, n_movie_vectors bigint, "
+    "n_requests bigint, n_answered bigint, n_ratings bigint, n_users bigint, n_movies bigint, "
+    "sparsity_pct double, n_joined_rows bigint, n_names bigint, n_servable bigint"
 )
 
 
@@ -25,8 +29,9 @@ def train_or_load(
     """Run the application and return one row about the run.
 
     With a complete model in ``model_path``, nothing is fitted: the data is profiled and its
-    requests are answered. With a missing, empty or half-written folder, a model is tuned and
-    saved, and requests wait for the next run.
+    requests, if it has any, are answered. With a missing, empty or half-written folder, a model is
+    tuned and saved, and requests wait for the next run. ``n_servable`` counts the directory's names
+    whose user has both a history and a vector.
     """
     data, store = Dataset(spark, data_path), ModelStore(spark, model_path)
     if store.has_model():
@@ -38,12 +43,18 @@ def train_or_load(
         action, request_counts = "loaded", _count_requests(answers)
     else:
         train_and_save(data.ratings, model_path, output_path, grid)
-        action, request_counts, profile = "trained", (0, 0), matrix_sparsity(data.ratings)
+        action, request_counts = "trained", (0, 0)
+        profile = dataset_profile(data.ratings, data.movies)
     model = store.load()
-    n_users, n_movies, figures = run_together(
-        spark, model.user_factors.count, model.movie_factors.count, profile.first
+    named = accounts(name_index(data.directory), data.ratings, model.user_factors)
+    *vector_counts, figures, name_counts = run_together(
+        spark,
+        model.user_factors.count,
+        model.movie_factors.count,
+        profile.select(*_PROFILE_FIGURES).first,
+        named.agg(F.count("*"), F.count("features")).first,
     )
-    summary = (action, n_users, n_movies, figures.sparsity_pct, *request_counts)
+    summary = (action, model.rank, *vector_counts, *request_counts, *figures, *name_counts)
     return small_table(spark, [summary], _SUMMARY_SCHEMA)
 
 

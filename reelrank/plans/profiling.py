@@ -1,13 +1,13 @@
 """The profiling job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelrank import defaults
 from reelrank.operators.catalogue import enrich_ratings
 from reelrank.operators.profile import dataset_profile, preview
 from reelrank.runtime import run_together
 from reelrank.sources.dataset import Dataset
-from reelrank.sources.versions import publish_table
+from reelrank.sources.versions import StoredTable, publish_table
 
 
 def profile_dataset(
@@ -32,3 +32,10 @@ def profile_dataset(
         preview_ratings,
     )
     return profile
+
+
+def show_profile(spark: SparkSession, output_path: str, rows: int = defaults.PREVIEW_ROWS) -> None:
+    """Print the previews and the profile that :func:`profile_dataset` published."""
+    for name in ("ratings_preview", "movies_preview", "joined_preview", "profile"):
+        print(name.replace("_", " ").capitalize())
+        StoredTable(spark, f"{output_path}/{name}").read().show(rows, truncate=60)

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import rmse
-from reelrank.operators import evaluation, list_metrics
+from reelrank.operators import evaluation, list_metrics, rollout
 from reelrank.operators.feed import with_feed
 from reelrank.operators.sampling import split_ratings, usable_ratings
+from reelrank.operators.serving import TOP_MODE, ListServer, triage_batch
+from reelrank.runtime import materialise
 from reelrank.sources.dataset import Dataset
 
 
@@ -87,3 +89,15 @@ def top_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, how seen, unlisted, varied and mainstream their raw top 30 is."""
     data = Dataset(spark, data_dir)
     return list_metrics.top_list_quality(data.model, data.ratings, data.movies)
+
+
+def recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request that got a top list, how the user rated on and off it in the next week."""
+    data = Dataset(spark, data_dir)
+    triaged = triage_batch(data.requests, data.directory, data.ratings, data.model)
+    answered = triaged.where((F.col("status") == "ok") & (F.col("list_mode") == TOP_MODE))
+    users = answered.select("user_id", "features").distinct()
+    lists = ListServer(data.model.movie_factors, data.movies).top(users)
+    times = data.requests.select("request_id", "requested_at").distinct()
+    served = materialise(answered.select("request_id", "user_id").join(times, "request_id"))
+    return rollout.list_uptake(served, lists, data.feed, data.ratings)

@@ -6,12 +6,14 @@ from reelrank.queries.common_sql import (
     HISTORY,
     IS_USABLE,
     LISTED,
+    NAMES,
     POSITION,
     PREDICTED,
     SCORES,
     USABLE,
     statement,
 )
+from reelrank.queries.recommending_sql import TOP_LISTS
 
 _RMSE = "sqrt(avg(error * error)) AS rmse"
 _RATERS = """
@@ -163,3 +165,30 @@ LIST_QUALITY = statement(
     LEFT JOIN (SELECT DISTINCT user_id, movie_id, 1 AS seen FROM ratings) USING (user_id, movie_id)
     GROUP BY user_id""",
 )
+
+LIST_UPTAKE = statement(
+    NAMES,
+    f"""
+    served AS (
+        SELECT DISTINCT request_id, user_id, requested_at
+        FROM rec_requests JOIN names USING (user_name)
+        SEMI JOIN user_factors USING (user_id) SEMI JOIN ratings USING (user_id)
+        WHERE list_mode = '0'),
+    offers AS (
+        SELECT DISTINCT user_id, movie_id, ratings.user_id IS NULL AS is_new
+        FROM ({TOP_LISTS}) LEFT JOIN ratings USING (user_id, movie_id)),
+    credited AS (
+        SELECT request_id, user_id, movie_id, rating::DOUBLE AS stars
+        FROM rating_feed JOIN served USING (user_id)
+        WHERE {IS_USABLE} AND requested_at <= rated_at
+            AND epoch_us(rated_at) - epoch_us(requested_at) < 168 * 3600000000
+        QUALIFY row_number() OVER (
+            PARTITION BY event_id ORDER BY requested_at DESC, request_id DESC) = 1)""",
+    """
+    SELECT request_id, user_id, count(stars) AS n_events, count(is_new) AS n_hits,
+        count(*) FILTER (is_new) AS n_new_hits,
+        avg(stars) FILTER (is_new IS NOT NULL) AS mean_hit_rating,
+        avg(stars) FILTER (is_new IS NULL) AS mean_other_rating
+    FROM served LEFT JOIN credited USING (request_id, user_id)
+    LEFT JOIN offers USING (user_id, movie_id) GROUP BY ALL""",
+)

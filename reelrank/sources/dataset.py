@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from reelrank.operators.model import FactorModel
+from reelrank.operators.relational import small_table
 from reelrank.sources.csv_files import MOVIES_CSV, RATINGS_CSV, REQUESTS_CSV, USERS_CSV, read_csv
 from reelrank.sources.filesystem import FileSystem
 from reelrank.sources.versions import StoredTable
@@ -27,6 +28,7 @@ SCHEMAS = {
     "rating_files": _ARCHIVE,
     "movie_files": _ARCHIVE,
     "user_files": _ARCHIVE,
+    "model_files": "file_id bigint, path string, content binary",
 }
 
 _CSV_FORMS = {
@@ -44,6 +46,8 @@ class Dataset:
     - ``<table>.parquet``, a Parquet file or folder;
     - ``ratings.csv``, ``movies.csv``, ``users.csv`` or ``requests.csv``, a CSV file or a folder
       of them, typed on reading.
+
+    The properties keep the table that they first saw, whereas :meth:`table` looks afresh.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -91,7 +95,11 @@ class Dataset:
 
     @cached_property
     def requests(self) -> DataFrame:
-        return self.table("rec_requests")
+        """The requests, of which a folder need not hold any."""
+        try:
+            return self.table("rec_requests")
+        except FileNotFoundError:
+            return small_table(self.spark, [], SCHEMAS["rec_requests"])
 
     @cached_property
     def feed(self) -> DataFrame:

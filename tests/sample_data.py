@@ -1,5 +1,6 @@
 """Small data sets for the tests. Every name, title and corrupted line here is made up."""
 
+import json
 import math
 import random
 from datetime import datetime, timedelta, timezone
@@ -12,6 +13,7 @@ from reelrank.sources.dataset import SCHEMAS
 
 _TYPES = {
     "bigint": pa.int64(),
+    "binary": pa.binary(),
     "float": pa.float32(),
     "string": pa.string(),
     "timestamp": pa.timestamp("us", "UTC"),
@@ -60,8 +62,22 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def model_files(users: list[tuple], movies: list[tuple], rank: int) -> list[tuple]:
+    """The files of a model folder in MLlib's format, for rows of id and vector."""
+    metadata = {"class": "org.apache.spark.ml.recommendation.ALSModel", "rank": rank}
+    files = {"metadata/part-00000": json.dumps(metadata).encode(), "metadata/_SUCCESS": b""}
+    schema = pa.schema({"id": pa.int32(), "features": pa.list_(pa.float32())})
+    for part, rows in (("userFactors", users), ("itemFactors", movies)):
+        for half in (0, 1):
+            records = [{"id": key, "features": vector[:rank]} for key, vector in rows[half::2]]
+            content = pa.BufferOutputStream()
+            pq.write_table(pa.Table.from_pylist(records, schema), content)
+            files[f"{part}/part-{half}.parquet"] = content.getvalue().to_pybytes()
+    return [(number, *file) for number, file in enumerate(files.items())]
+
+
 def write_empty_tables(folder: Path) -> str:
-    return write_tables(folder)
+    return write_tables(folder, model_files=model_files([], [], 4))
 
 
 def write_awkward_tables(folder: Path) -> str:
@@ -130,4 +146,5 @@ def write_awkward_tables(folder: Path) -> str:
         rating_files=list(enumerate(RATING_FILES, start=-1)),
         movie_files=list(enumerate(MOVIE_FILES)),
         user_files=list(enumerate(USER_FILES)),
+        model_files=model_files(vectors([*range(60), 77]), vectors([*range(3, 60), 902]), 4),
     )

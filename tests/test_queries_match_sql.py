@@ -70,6 +70,7 @@ EXPECTED = {
     evaluation.ranking_metrics: evaluation_sql.RANKING_METRICS,
     evaluation.recommendation_exposure: evaluation_sql.EXPOSURE,
     evaluation.top_list_quality: evaluation_sql.LIST_QUALITY,
+    evaluation.recommendation_uptake: evaluation_sql.LIST_UPTAKE,
     recommending.candidate_lists: recommending_sql.CANDIDATE_POOLS,
     recommending.flattened_candidate_lists: recommending_sql.CANDIDATE_POOLS,
     recommending.titled_candidate_lists: recommending_sql.TITLED_POOLS,

@@ -155,7 +155,13 @@ def test_the_command_line_trains_once_and_then_serves(data, capsys):
     job = [*model, "--output", f"{data.folder}/out"]
     grid = ["--ranks", "2", "--reg-params", "0.1", "--folds", "2", "--iterations", "1"]
     assert "|trained" in run("run", *job, *grid)
-    assert "|loaded" in run("run", *job, *grid)
+    shown = run("run", *job, *grid)
+    assert all(text in shown for text in ("|loaded", "Joined preview", "Lamp, The (1999)"))
+    assert "Ratings preview" in run("profile", *job[2:])
+    run("export", *model, "--output", f"{data.folder}/export")
+    shown = run("recommend", "--model", f"{data.folder}/export", "ana")
+    history, answer = shown.split("Recommendations")
+    assert "|4.5" in history and "Harbor Lights" in answer
     assert "Harbor Lights" in run("recommend", *model, "--mode", "shuffled", "ana", "ben")
     assert "Harbor Lights" not in run("recommend", *model, "--mode", "unseen", "--by-id", "1", "2")
     assert "|5      |dee" in run("register", "dee")
