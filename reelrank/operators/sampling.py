@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import defaults
-from reelrank.functions.ratings import fold_number, is_training, is_usable
+from reelrank.functions.ratings import fold_number, is_training, is_usable, total
+from reelrank.runtime import materialise
 
 
 def usable_ratings(ratings: DataFrame) -> DataFrame:
@@ -38,6 +39,22 @@ def split_ratings(
     return usable.where(in_training), usable.where(~in_training)
 
 
+def stored_split(
+    ratings: DataFrame, seed: int = defaults.SEED, train_percent: int = defaults.TRAIN_PERCENT
+) -> tuple[DataFrame, DataFrame]:
+    """The ids and ratings of :func:`split_ratings`, hashed once for a job that reads them often."""
+    rows = ratings.select("user_id", "movie_id", "rating")
+    labelled = materialise(label_split(rows, seed, train_percent))
+    return tuple(labelled.where(F.col("split") == side).drop("split") for side in ("train", "test"))
+
+
+def ratings_fingerprint(ratings: DataFrame) -> str:
+    """A name for the usable rows, repeats included, that does not depend on their order."""
+    row_hash = F.xxhash64("user_id", "movie_id", "rating").cast("decimal(20)")
+    n_rows, hash_sum = usable_ratings(ratings).agg(F.count("*"), total(row_hash)).first()
+    return f"rows{n_rows}-{int(hash_sum) % 2**64:016x}"
+
+
 def assign_folds(
     training: DataFrame, seed: int = defaults.SEED, n_folds: int = defaults.N_FOLDS
 ) -> DataFrame:

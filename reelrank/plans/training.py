@@ -12,7 +12,12 @@ from reelrank.operators.evaluation import compare_models, holdout_error
 from reelrank.operators.fold_in import fold_in
 from reelrank.operators.model import FactorModel
 from reelrank.operators.relational import by_side, small_table
-from reelrank.operators.sampling import split_ratings, unusable_ratings
+from reelrank.operators.sampling import (
+    ratings_fingerprint,
+    split_ratings,
+    stored_split,
+    unusable_ratings,
+)
 from reelrank.operators.tuning import (
     FOLD_SCORE_SCHEMA,
     FoldScore,
@@ -46,14 +51,15 @@ def set_aside_unusable(ratings: DataFrame, output_path: str) -> DataFrame:
 def resumable_cross_validation(
     training: DataFrame, grid: Grid, scores_path: str, parallelism: int | None = None
 ) -> list[FoldScore]:
-    """The score of every setting on every fold, each stored as soon as its fit finishes.
+    """The score of every setting on every fold, stored as soon as its wave of fits finishes.
 
-    A restart fits only what has no stored score. ``scores_path`` belongs to one training set;
-    scores of other fold counts, iterations or seeds are kept apart within it.
+    A restart fits only what has no stored score. Scores are kept under a fingerprint of the
+    training rows and under the grid's folds, iterations and seed, so those of other data or of
+    another experiment in ``scores_path`` are never reused.
     """
     spark = training.sparkSession
     experiment = f"folds{grid.n_folds}-iterations{grid.iterations}-seed{grid.seed}"
-    table = StoredTable(spark, f"{scores_path}/{experiment}")
+    table = StoredTable(spark, f"{scores_path}/{ratings_fingerprint(training)}/{experiment}")
     stored = map(FoldScore._make, table.read().collect() if table.exists() else [])
     scores = [s for s in stored if s.model_rank in grid.ranks and s.reg_param in grid.reg_params]
     for finished in cross_validate(training, grid, tuple(scores), parallelism):
@@ -78,12 +84,9 @@ def train_and_save(
     spark = ratings.sparkSession
     store = ModelStore(spark, model_path)
     set_aside_unusable(ratings, output_path)
-    training, test = split_ratings(ratings, grid.seed, train_percent)
-
-    # Scores are kept per model to be replaced, so the next full training starts afresh.
-    replaced = store.latest()
-    scores_path = f"{output_path}/fold_scores/after-model-{replaced.number if replaced else 0}"
-    best, *others = rank_settings(resumable_cross_validation(training, grid, scores_path))
+    training, test = stored_split(ratings, grid.seed, train_percent)
+    scores = resumable_cross_validation(training, grid, f"{output_path}/fold_scores")
+    best, *others = rank_settings(scores)
     model = fit_model(training, best.model_rank, best.reg_param, grid.iterations, grid.seed)
 
     n_test, n_scored, error = holdout_error(model, test).first()
@@ -102,16 +105,18 @@ def fit_and_save(
     rank: int = defaults.RANK,
     reg_param: float = defaults.REG_PARAM,
     seed: int = defaults.SEED,
+    **fit_options: object,
 ) -> FactorModel:
     """Fit a known setting on all usable ratings and save the model.
 
     If the saved model already carries this ``run_id``, the run is a restart and fits nothing.
+    ``fit_options`` are further arguments of :func:`reelrank.operators.als.fit_model`.
     """
     store = ModelStore(ratings.sparkSession, model_path)
     saved = store.latest()
     if run_id is not None and saved is not None and saved.notes.get("run_id") == run_id:
         return store.load(saved)
-    model = fit_model(ratings, rank, reg_param, seed=seed)
+    model = fit_model(ratings, rank, reg_param, seed=seed, **fit_options)
     return store.save(model, reg_param=reg_param, run_id=run_id)
 
 

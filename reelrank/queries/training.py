@@ -1,7 +1,5 @@
 """Splitting, fitting, tuning and storing models."""
 
-from itertools import chain
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +12,10 @@ from reelrank.operators.mllib import fit_with_mllib
 from reelrank.operators.profile import ratings_per_id
 from reelrank.operators.relational import small_table
 from reelrank.plans import application, training
-from reelrank.runtime import new_work_folder, run_together
+from reelrank.runtime import checkpoint, new_work_folder, run_together
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.model_store import ModelStore
 
-# For a first look at new data: 12 fits, where the training job's full grid takes 150.
-QUICK_GRID = tuning.Grid(ranks=(4, 8), reg_params=(0.01, 0.1), n_folds=3)
-
 
 def installed_model(data: Dataset) -> ModelStore:
     """A new model folder that holds the data set's delivered model."""
@@ -44,12 +39,12 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for each user and movie, fitted on all usable ratings, with their row counts."""
     ratings = Dataset(spark, data_dir).ratings
-    model, _ = run_together(
+    model, counts, _ = run_together(
         spark,
         lambda: fit_model(ratings),
+        lambda: checkpoint(ratings_per_id(sampling.usable_ratings(ratings))),
         lambda: training.set_aside_unusable(ratings, new_work_folder(spark, "fit")),
     )
-    counts = ratings_per_id(sampling.usable_ratings(ratings))
     return counts.join(model.vectors(), ["side", "entity_id"])
 
 
@@ -58,15 +53,16 @@ def fit_mllib_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_with_mllib(_training_set(spark, data_dir)).vectors()
 
 
-def quick_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and the spread of the validation RMSE for each setting of ``QUICK_GRID``."""
-    return small_table(spark, _quick_ranking(_training_set(spark, data_dir)), tuning.SETTING_SCHEMA)
+def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean and the spread of the validation RMSE for each of the 15 settings, on ten folds."""
+    settings = _ranked_settings(_training_set(spark, data_dir))
+    return small_table(spark, settings, tuning.SETTING_SCHEMA)
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vectors of the best setting of ``QUICK_GRID``, refitted on the whole training set."""
+    """The vectors of the best of the 15 settings, refitted on the whole training set."""
     ratings = _training_set(spark, data_dir)
-    best = _quick_ranking(ratings)[0]
+    best = _ranked_settings(ratings)[0]
     setting = {"model_rank": F.lit(best.model_rank), "reg_param": F.lit(best.reg_param)}
     return fit_model(ratings, best.model_rank, best.reg_param).vectors().withColumns(setting)
 
@@ -80,7 +76,10 @@ def train_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_or_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the application with the delivered model in place; return one row about the run."""
     model_path = installed_model(Dataset(spark, data_dir)).path
-    return application.train_or_load(spark, data_dir, model_path, new_work_folder(spark, "run"))
+    summary = application.train_or_load(spark, data_dir, model_path, new_work_folder(spark, "run"))
+    return summary.select(
+        "action", "n_user_vectors", "n_movie_vectors", "sparsity_pct", "n_requests", "n_answered"
+    )
 
 
 def cross_validate_regularisation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,5 +134,6 @@ def _training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.split_ratings(Dataset(spark, data_dir).ratings)[0]
 
 
-def _quick_ranking(ratings: DataFrame) -> list[tuning.SettingScore]:
-    return tuning.rank_settings(chain.from_iterable(tuning.cross_validate(ratings, QUICK_GRID)))
+def _ranked_settings(ratings: DataFrame) -> list[tuning.SettingScore]:
+    path = new_work_folder(ratings.sparkSession, "scores")
+    return tuning.rank_settings(training.resumable_cross_validation(ratings, tuning.Grid(), path))

@@ -1,8 +1,7 @@
 """Fitted models satisfy the conditions that define them, and predict held-out ratings."""
 
 from collections import Counter
-from dataclasses import replace
-from itertools import chain
+from itertools import chain, product
 
 import numpy as np
 import pytest
@@ -10,8 +9,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.dates import utc_quarter
 from reelrank.functions.ratings import rmse
-from reelrank.operators import tuning
-from reelrank.operators.als import Fit, fit_model
+from reelrank.operators import mllib, tuning
+from reelrank.operators.als import Fit, Score, fit_model
 from reelrank.operators.evaluation import holdout_error
 from reelrank.operators.mllib import fit_with_mllib
 from reelrank.operators.sampling import assign_folds, split_ratings, usable_ratings
@@ -26,7 +25,7 @@ from tests.helpers import (
     usable_triples,
     vectors_of,
 )
-from tests.sample_data import write_tables
+from tests.sample_data import GUEST, write_tables
 
 
 def by_side(result) -> tuple[dict, dict]:
@@ -45,18 +44,43 @@ def separate_score(train, test, iterations: int, **setting) -> tuple:
     return n_train, test.count(), *scored.agg(F.count("*"), rmse(F.lit(mean)), rmse()).first()
 
 
-def test_users_are_optimal_given_the_movies(spark, data_dir):
-    triples = usable_triples(rows_of(data_dir, "ratings"))
-    users, movies = by_side(training.fit_factor_model(spark, data_dir))
+def assert_optimal_users(triples: list, users: dict, movies: dict, tolerance: float) -> None:
     by_user = evidence_by_owner(triples, features(movies))
     for side, rows in enumerate((users, movies)):
-        counts = Counter(triple[side] for triple in triples)
-        assert {key: row.n_ratings for key, row in rows.items()} == counts
+        assert rows.keys() == {triple[side] for triple in triples}
         assert all(len(row.features) == 10 and min(row.features) >= 0 for row in rows.values())
     for user, vector in features(users).items():
         partners, ratings = by_user[user]
         gradient = (partners @ vector - ratings) @ partners / len(ratings) + 0.1 * vector
-        assert np.abs(np.minimum(vector, gradient)).max() < 1e-5
+        assert np.abs(np.minimum(vector, gradient)).max() < tolerance
+
+
+def test_users_are_optimal_given_the_movies(spark, data_dir):
+    triples = usable_triples(rows_of(data_dir, "ratings"))
+    users, movies = by_side(training.fit_factor_model(spark, data_dir))
+    for side, rows in enumerate((users, movies)):
+        counts = Counter(triple[side] for triple in triples)
+        assert {key: row.n_ratings for key, row in rows.items()} == counts
+    assert_optimal_users(triples, users, movies, 1e-5)
+
+
+def test_mllib_vectors_are_optimal_under_their_restored_ids(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(mllib, "MAX_USER_ROWS", 50)
+    train = split_ratings(Dataset(spark, awkward_dir).ratings)[0].drop("rated_at")
+    users, movies = by_side(training.fit_mllib_model(spark, awkward_dir))
+    assert_optimal_users(train.collect(), users, movies, 1e-4)
+    rows_per_number = Counter(row.user for row in mllib.number_ratings(train)[2].collect())
+    assert max(rows_per_number.values()) < 100 < train.where(f"user_id = {GUEST}").count()
+
+
+def test_a_fit_continues_from_given_vectors_and_starts_newcomers_at_random(spark, awkward_dir):
+    ratings = Dataset(spark, awkward_dir).ratings
+    whole, begun = (fit_model(ratings, rank=3, iterations=n) for n in (2, 1))
+    strangers = fit_model(ratings.withColumn("user_id", F.lit(-(2**40))), rank=3, iterations=1)
+    for start, expected in ((begun, whole), (strangers, begun)):
+        continued = fit_model(ratings, rank=3, iterations=1, start=start)
+        weights = ([r.weight for r in sorted(m.weights().collect())] for m in (continued, expected))
+        np.testing.assert_allclose(*weights, atol=1e-5)
 
 
 def test_the_fit_does_not_depend_on_blocks_or_row_order(spark, awkward_dir, request):
@@ -106,12 +130,18 @@ def test_settings_rank_by_mean_error_then_by_simplicity():
     assert tuning.rank_settings(scores) == expected
 
 
-def test_the_best_setting_of_the_quick_grid_is_refitted(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(training, "QUICK_GRID", replace(training.QUICK_GRID, iterations=1))
-    settings = training.quick_grid_search(spark, awkward_dir).sort("cv_rmse").collect()
+def test_tuning_covers_the_whole_grid_and_refits_the_best(spark, awkward_dir, monkeypatch):
+    asked = []
+
+    def score_by_formula(ratings, fits, iterations, *_):
+        asked.extend((fit.rank, fit.reg_param, *fit.test_parts, iterations) for fit in fits)
+        yield {fit: Score(rmse=abs(fit.rank - 50) + abs(fit.reg_param - 0.01)) for fit in fits}
+
+    monkeypatch.setattr(tuning, "score_fits", score_by_formula)
+    assert training.grid_search(spark, awkward_dir).count() == 15
+    assert asked == list(product((10, 50, 100, 150, 200), (0.001, 0.01, 0.1), range(10), [10]))
     vectors = training.select_best_model(spark, awkward_dir).collect()
-    assert len(settings) == 4
-    assert {(len(row.features), row.reg_param) for row in vectors} == {settings[0][:2]}
+    assert {(len(row.features), row.reg_param) for row in vectors} == {(50, 0.01)}
 
 
 def test_a_backtest_never_sees_its_quarter_or_the_future(spark, awkward_dir):

@@ -9,6 +9,7 @@ from reelrank.operators import tuning
 from reelrank.operators.evaluation import holdout_error
 from reelrank.operators.sampling import split_ratings
 from reelrank.plans import application, serving, training, upkeep
+from reelrank.queries.training import cross_validate_regularisation
 from reelrank.sources.csv_files import unpack_archive
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.model_store import ModelStore
@@ -75,23 +76,34 @@ def test_test_rows_never_influence_the_model(data, store, output):
     assert_same_rows(*weights)
 
 
-def test_cross_validation_resumes_where_it_stopped(data, output, monkeypatch):
-    train, score_fits, asked = split_ratings(data.ratings)[0], tuning.score_fits, []
+def test_cross_validation_resumes_where_it_stopped(spark, data, output, monkeypatch):
+    score_fits, asked = tuning.score_fits, []
 
-    def stop_after_three(ratings, fits, *arguments):
+    def stop_after_one_wave(ratings, fits, *arguments):
         asked.append(len(fits))
         for finished in score_fits(ratings, fits, *arguments):
             yield finished
             if len(asked) == 1:
                 stop()
 
-    monkeypatch.setattr(tuning, "score_fits", stop_after_three)
+    monkeypatch.setattr(tuning, "score_fits", stop_after_one_wave)
+    monkeypatch.setattr("reelrank.queries.training.new_work_folder", lambda *_: output)
     with pytest.raises(Stopped):
-        training.resumable_cross_validation(train, GRID, output, parallelism=3)
-    resumed, again = (training.resumable_cross_validation(train, GRID, output) for _ in range(2))
-    assert asked == [8, 5, 0]
+        cross_validate_regularisation(spark, data.folder)
+    resumed, again = (cross_validate_regularisation(spark, data.folder).collect() for _ in range(2))
+    assert asked == [30, 20, 0]
     assert sorted(resumed) == sorted(again)
-    assert len({score[:3] for score in resumed}) == len(resumed) == 8
+    assert len({score[:2] for score in resumed}) == len(resumed) == 30
+
+
+def test_other_data_never_reuses_the_scores_in_an_output_folder(data, output, tmp_path):
+    grid = tuning.Grid(ranks=(2,), reg_params=(0.1,), n_folds=2, iterations=1)
+    errors = []
+    for factor in (1, 20):
+        ratings = data.ratings.withColumn("rating", F.col("rating") * factor)
+        report = training.train_and_save(ratings, str(tmp_path / f"model{factor}"), output, grid)
+        errors.append(report.first().cv_rmse)
+    assert errors[1] > 10 * errors[0]
 
 
 def test_the_application_trains_until_a_model_is_whole(spark, data, store, output, monkeypatch):
@@ -190,7 +202,10 @@ def test_merging_a_feed_in_parts_or_twice_gives_the_same_ratings(spark, data, tm
     once = merge("table", data.feed)
     assert_same_rows(merge("table", data.feed), once)
     in_parts = merge("parts", data.feed.where("event_id >= 150"), data.feed.where("event_id < 250"))
-    assert_same_rows(in_parts.drop_columns("outcome"), once.drop_columns("outcome"))
+    assert_same_rows(in_parts, once)
+    paths = str(tmp_path / "late"), str(tmp_path / "late-quarantine")
+    upkeep.merge_rating_feed(data.ratings.where("rating < 3"), data.feed, *paths)
+    assert_same_rows(merge("late", data.feed.limit(0)), once)
     events = events_of(data.folder)
     quarantine = KeyedTable(spark, str(tmp_path / "table-quarantine"), ["event_id"])
     assert quarantine.read().count() == len(events) - len(usable_triples(events))
