@@ -13,6 +13,8 @@ REG_PARAMS = (0.001, 0.01, 0.1)
 RANK = 10
 REG_PARAM = 0.1
 ITERATIONS = 10
+# The iterations of a live retraining, which continues from the model in service.
+WARM_ITERATIONS = 5
 
 # Serving: candidates scored per user, entries per list and rows per preview.
 POOL_SIZE = 1000

@@ -40,6 +40,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._files = FileSystem(spark, self.path)
+        self._tracked: list[tuple[int, str]] | None = None
 
     def history(self, is_wanted: Callable[[int], bool] = lambda _: True) -> Iterator[Version]:
         """The finished versions, newest first. Those with an unwanted number are not opened."""
@@ -55,10 +56,18 @@ class VersionedFolder:
         """Yield a new path to write to; it becomes the latest version if the block succeeds."""
         number = max((number for number, _ in self._started()), default=0) + 1
         path = f"{self.path}/v{number:010d}-{uuid.uuid4().hex[:8]}"
+        if self._tracked is not None:
+            self._tracked = [*self._tracked, (number, path)]
         yield path
         self._files.create_text(f"{path}/{_MARKER}", json.dumps(notes))
 
+    def track(self, versions: Sequence[Version]) -> None:
+        """Stop listing the folder: know only ``versions`` and those that this object publishes."""
+        self._tracked = [version[:2] for version in versions]
+
     def _started(self) -> list[tuple[int, str]]:
+        if self._tracked is not None:
+            return self._tracked
         matches = map(_FOLDER_NAME.fullmatch, self._files.list_names(self.path))
         return [(int(match[1]), f"{self.path}/{match[0]}") for match in matches if match]
 
@@ -68,12 +77,16 @@ class StoredTable:
 
     A stream passes its ``batch_id`` with each write. A batch that is replayed after a stop is
     then recognised and not stored again. With a ``schema``, the table reads as empty until the
-    first write.
+    first write. A ``sole_writer`` lists the folder only until its first write and then keeps track
+    of the versions itself, so it does not slow down as they pile up. A ``batch_id`` implies that.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | None = None, sole_writer: bool = False
+    ):
         self._spark = spark
         self._schema = schema
+        self._sole_writer = sole_writer
         self._folder = VersionedFolder(spark, path)
 
     def exists(self) -> bool:
@@ -98,8 +111,8 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """Version folders that new readers no longer need, for a retention policy to expire."""
-        parts = self._parts()
-        return [version.path for version in self._folder.history() if version not in parts]
+        parts, every = self._parts(), VersionedFolder(self._spark, self._folder.path).history()
+        return [v.path for v in every if v not in parts and v.number < parts[-1].number]
 
     def _is_replay(self, batch_id: int | None) -> bool:
         latest = None if batch_id is None else self._folder.latest()
@@ -110,6 +123,8 @@ class StoredTable:
         notes = {"batch_id": batch_id, "replaces_from": replaces_from}
         with self._folder.publish(schema=rows.schema.jsonValue(), **notes) as path:
             rows.write.parquet(path)
+        if self._sole_writer or batch_id is not None:
+            self._folder.track(self._parts())
 
     def _compact(self, batch_id: int | None) -> None:
         """Merge the newest parts once there are too many. A much larger old part is left alone."""

@@ -9,6 +9,7 @@ from reelrank.functions.ratings import is_like, is_usable, sparsity_pct, total
 from reelrank.operators.model import FactorModel
 from reelrank.operators.profile import per_side
 from reelrank.operators.relational import top_per_group
+from reelrank.sources.key_index import KeyIndex
 from reelrank.sources.versions import StoredTable
 from reelrank.streaming.runner import RunningJob, each_event_once, initial_state, start
 
@@ -61,9 +62,11 @@ def track_prediction_error(
     """
     table = StoredTable(feed.sparkSession, f"{output_path}/daily_error", _ERROR_SCHEMA)
     events = each_event_once(feed.where(is_usable() & F.isnotnull("rated_at")))
+    users = KeyIndex(model.user_factors, "user_id")
 
     def add(arrived: DataFrame, batch_id: int) -> None:
-        terms = model.predict(arrived, keep_cold=True).select(
+        needed = FactorModel(users.rows_for(arrived), model.movie_factors, model.rank)
+        terms = needed.predict(arrived, keep_cold=True).select(
             utc_date("rated_at").alias("rated_on"),
             F.lit(1).alias("n_events"),
             F.isnotnull("prediction").cast("long").alias("n_scored"),

@@ -8,8 +8,9 @@ from reelrank import defaults
 from reelrank.operators.directory import name_index
 from reelrank.operators.serving import ListServer, accounts, triage_requests
 from reelrank.plans.training import fit_and_save
-from reelrank.runtime import cached, materialise, run_together
+from reelrank.runtime import cached, checkpoint, run_together
 from reelrank.sources.dataset import SCHEMAS, Dataset
+from reelrank.sources.key_index import KeyIndex
 from reelrank.sources.model_store import ModelStore
 from reelrank.sources.versions import StoredTable
 from reelrank.streaming.runner import RunningJob, each_event_once, start
@@ -49,7 +50,7 @@ class LiveRecommender:
         def answer_batch(arrived: DataFrame, batch_id: int) -> None:
             self._use_pool("answering")
             version, known_accounts, server = self._in_service
-            with cached(triage_requests(arrived, known_accounts)) as triaged:
+            with cached(triage_requests(arrived, known_accounts.rows_for(arrived))) as triaged:
                 answers = server.answer(triaged).withColumn("model_version", version)
                 self._answers.append(answers, batch_id)
 
@@ -62,33 +63,43 @@ class LiveRecommender:
         feed: DataFrame,
         interval: str | None = None,
         reg_param: float = defaults.REG_PARAM,
+        iterations: int = defaults.WARM_ITERATIONS,
     ) -> StreamingQuery:
         """After each batch of events, fit on all ratings so far and put the model into service.
 
-        A fit reads the whole history, so ``interval`` should be hours rather than seconds.
+        A fit continues from the saved vectors. It reads the whole history, so ``interval`` should
+        be hours rather than seconds. Each swap also takes up the current directory and catalogue.
         """
 
         def retrain(arrived: DataFrame, batch_id: int) -> None:
             self._use_pool("training")
             self._events.append(arrived, batch_id)
-            rank = self._store.load().rank or defaults.RANK
-            run_id = f"{self._output_path}#{batch_id}"
-            fit_and_save(self._ratings(), self._store.path, run_id, rank, reg_param)
+            saved = self._store.load()
+            fit_and_save(
+                self._ratings(),
+                self._store.path,
+                f"{self._output_path}#{batch_id}",
+                saved.rank or defaults.RANK,
+                reg_param,
+                iterations=iterations,
+                start=saved,
+            )
             self._in_service = self._prepare()
 
         events = each_event_once(feed).select(self._data.ratings.columns)
         return start(events, retrain, f"{self._output_path}/retraining", interval)
 
     def _ratings(self) -> DataFrame:
-        return self._data.ratings.unionByName(self._events.read())
+        return self._data.table("ratings").unionByName(self._events.read())
 
-    def _prepare(self) -> tuple[Column, DataFrame, ListServer]:
+    def _prepare(self) -> tuple[Column, KeyIndex, ListServer]:
         data, saved = self._data, self._store.latest()
-        model, names = self._store.load(saved), name_index(data.directory)
+        model, names = self._store.load(saved), name_index(data.table("user_directory"))
+        named = accounts(names, self._ratings(), model.user_factors)
         known_accounts, server = run_together(
             data.spark,
-            lambda: materialise(accounts(names, self._ratings(), model.user_factors)),
-            lambda: ListServer(model.movie_factors, data.movies, self._n, self._pool_size),
+            lambda: KeyIndex(checkpoint(named), "user_name"),
+            lambda: ListServer(model.movie_factors, data.table("movies"), self._n, self._pool_size),
         )
         return F.lit(saved.number if saved else 0).cast("long"), known_accounts, server
 

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from reelrank.functions.ratings import is_usable
 from reelrank.operators.directory import new_users
 from reelrank.operators.feed import PAIR, precedence
+from reelrank.operators.relational import small_table
 from reelrank.operators.sampling import unusable_ratings, usable_ratings
 from reelrank.plans.ingest import sort_lines
-from reelrank.runtime import materialise, run_together, task_count
+from reelrank.runtime import run_together, task_count
 from reelrank.sources.csv_files import RATINGS_CSV, parse_records, text_lines, with_headers
 from reelrank.sources.dataset import SCHEMAS, watch
+from reelrank.sources.key_index import KeyIndex
 from reelrank.sources.versions import KeyedTable, StoredTable
 from reelrank.streaming.runner import RunningJob, start
 
@@ -80,12 +82,24 @@ def register_users(
 ) -> RunningJob:
     """Append each arriving new name to the stored directory, with the next free id.
 
-    The directory is the only state: a replayed or repeated name is found there and skipped.
+    The directory is the only state: a replayed or repeated name is found there and skipped. It is
+    indexed by name at each start, so a batch reads only the buckets of its own names. Nothing else
+    may write to the directory while the stream runs.
     """
-    directory = StoredTable(signups.sparkSession, directory_path, SCHEMAS["user_directory"])
-    highest_rater = materialise(ratings.agg(F.max("user_id").alias("user_id")))
+    spark = signups.sparkSession
+    directory = StoredTable(spark, directory_path, SCHEMAS["user_directory"], sole_writer=True)
+    listed = directory.read().select("user_id", "user_name")
+    names = KeyIndex(listed, "user_name")
+    ids = listed.select("user_id").union(ratings.select("user_id"))
+    highest = ids.agg(F.max("user_id")).first()
 
     def register(arrived: DataFrame, _: int) -> None:
-        directory.append(new_users(arrived, directory.read(), highest_rater))
+        nonlocal highest
+        ids_in_use = small_table(spark, [highest], "user_id bigint")
+        added = new_users(arrived, names.rows_for(arrived), ids_in_use)
+        directory.append(added)
+        if not added.isEmpty():
+            names.add(added)
+            highest = added.agg(F.max("user_id")).first()
 
     return RunningJob(start(signups, register, output_path, interval), directory.read)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.model import FactorModel
 from reelrank.operators.relational import small_table
-from reelrank.sources import versions
+from reelrank.sources import key_index, versions
 from reelrank.sources.dataset import Dataset
+from reelrank.sources.filesystem import FileSystem
 from reelrank.sources.model_store import ModelStore
 from reelrank.sources.versions import KeyedTable, StoredTable
 from tests.helpers import assert_same_rows
@@ -83,6 +84,30 @@ def test_compaction_spares_a_large_base_and_recognises_replays(spark, tmp_path,
     assert len(table.superseded()) == 4
 
 
+def test_a_stream_lists_its_table_only_for_its_first_batch(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_PARTS", 2)
+    table = StoredTable(spark, str(tmp_path))
+    table.append(rows((0, "a")), 0)
+    with monkeypatch.context() as patch:
+        patch.delattr(FileSystem, "list_names")
+        for batch_id in (1, 2, 2, 3):
+            table.append(rows((batch_id, "a")), batch_id)
+        assert content(table) == [(batch_id, "a") for batch_id in range(4)]
+    assert content(StoredTable(spark, str(tmp_path))) == content(table)
+
+
+def test_a_key_index_reads_few_rows_and_finds_added_ones(spark, rows, monkeypatch):
+    monkeypatch.setattr(key_index, "BUCKET_ROWS", 50)
+    monkeypatch.setattr(key_index, "MAX_ADDITIONS", 1)
+    index = key_index.KeyIndex(rows(*((key, "old") for key in range(1000))), "key")
+    wanted = [(7, "old"), (2000, "new"), (3000, "newer")]
+    for added in wanted[1:]:
+        index.add(rows(added))
+    found = index.rows_for(rows(*wanted)).collect()
+    assert set(wanted) <= set(found)
+    assert len(found) < 250
+
+
 def test_saving_replaces_the_earlier_model_wholly(spark, tmp_path, small_dir, awkward_dir):
     model = Dataset(spark, awkward_dir).model
     ModelStore(spark, str(tmp_path)).save(Dataset(spark, small_dir).model)

@@ -15,7 +15,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from reelrank.operators.als import fit_model
-from reelrank.plans import training
+from reelrank.operators.relational import small_table
+from reelrank.plans import training, upkeep
 from reelrank.queries import streams, streams_sql, users_sql
 from reelrank.queries.common_sql import statement
 from reelrank.sources.dataset import Dataset
@@ -36,7 +37,7 @@ from tests.helpers import (
     usable_triples,
     vectors_of,
 )
-from tests.sample_data import GUEST, NEW_YEAR, arrow_table, write_tables
+from tests.sample_data import GUEST, NEW_YEAR, arrow_table, write_awkward_tables, write_tables
 from tests.serving_rules import Rules
 
 
@@ -228,10 +229,10 @@ def test_answers_go_on_during_training_then_switch(spark, data, inbox, output, m
     store.save(data.model)
     is_training, may_finish = threading.Event(), threading.Event()
 
-    def slow_fit(ratings, *setting, seed):
+    def slow_fit(ratings, *setting, **options):
         is_training.set()
         may_finish.wait()
-        return fit_model(ratings, *setting, iterations=1, seed=seed)
+        return fit_model(ratings, *setting, **options | {"iterations": 1})
 
     def ask(request_id: int) -> None:
         deliver(inbox, "rec_requests", [(request_id, "guest", "0", NEW_YEAR)])
@@ -261,3 +262,17 @@ def test_answers_go_on_during_training_then_switch(spark, data, inbox, output, m
         for row in answers[version]:
             assert row["model_version"] == version
             assert row["predicted_rating"] == pytest.approx(guest @ movies[row["movie_id"]])
+
+
+def test_a_user_who_registers_and_rates_is_served_after_a_swap(spark, tmp_path, inbox, output):
+    data = Dataset(spark, write_awkward_tables(tmp_path / "data"))
+    ModelStore(spark, f"{output}/model").save(data.model)
+    service = LiveRecommender(data, f"{output}/model", output)
+    signups = small_table(spark, [("newcomer",)], "user_name string")
+    added = upkeep.register_users(signups, data.ratings, data.make_writable("user_directory"))
+    user_id = added.where("is_new").first().user_id
+    deliver(inbox, "rating_feed", [(1, user_id, 5, 4.0, NEW_YEAR, NEW_YEAR)])
+    service.retrain_on(inbox.stream("rating_feed"), iterations=1).awaitTermination()
+    deliver(inbox, "rec_requests", [(1, "newcomer", "0", NEW_YEAR)])
+    answers = service.answer(inbox.stream("rec_requests")).final_output().collect()
+    assert {(row.user_id, row.status, row.model_version) for row in answers} == {(user_id, "ok", 2)}
