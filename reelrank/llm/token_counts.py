@@ -73,6 +73,7 @@ class UnigramCounter(dict):
         self._has_bytes = any(map(processor.is_byte, ids))
         # Every path passes between two words, unless a piece or an unknown run can span them.
         self._words_are_independent = _SPACE in scores and all(map(_WORD.fullmatch, scores))
+        self._lines_are_independent = self._has_bytes and "\n" not in "".join(scores)
 
     def count(self, text: bytes) -> int:
         """The tokens of a whole text."""
@@ -82,7 +83,7 @@ class UnigramCounter(dict):
         n_tokens = start = 0
         while start < len(normalised):
             end = _WORD_END.search(normalised, start + row_functions.PIECE_SIZE).end()
-            n_tokens += sum(map(self.__getitem__, _WORD.findall(normalised, start, end)))
+            n_tokens += sum(map(self.__getitem__, self._words(normalised[start:end])))
             start = end
         return n_tokens
 
@@ -94,6 +95,11 @@ class UnigramCounter(dict):
             self[word] = n_tokens
         return n_tokens
 
+    def _words(self, normalised: str) -> list[str]:
+        """Cut before each run of space marks. Normalised text has no plain spaces of its own."""
+        spaced = normalised.replace(_SPACE, f" {_SPACE}").replace(f"{_SPACE} ", _SPACE)
+        return (spaced.replace("\n", " \n ") if self._lines_are_independent else spaced).split(" ")
+
     def _viterbi(self, word: str) -> int:
         # For the latest positions: the best score, its pieces, and whether the last is unknown.
         paths = deque([(0.0, 0, False)], self._longest)
