@@ -7,6 +7,7 @@
 ``plans``      batch jobs that read inputs, run operators and publish outputs
 ``streaming``  Structured Streaming jobs
 ``queries``    ready-made ``(spark, data_dir)`` entry points
+``llm``        operators that prepare text corpora, independent of the rest
 """
 
 import sys

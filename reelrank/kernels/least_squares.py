@@ -16,8 +16,8 @@ from reelrank.kernels.arrays import order_by, runs
 _BATCH_CELLS = 1 << 18
 # Owners are batched with those that have at most this many times as many ratings.
 _PADDING = 1.2
-# The dual form is the cheaper one up to this many ratings per vector component.
-_DUAL_SHARE = 0.75
+# The dual form is the cheaper one up to this many ratings per component, held ones counting half.
+_DUAL_SHARE = 0.9
 _TOLERANCE = 1e-9
 # Block pivoting usually needs a handful of steps, but it can cycle.
 PIVOT_STEPS = 30

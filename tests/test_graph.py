@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 
-from reelrank.operators import components, graph
+from reelrank.operators import graph
 from reelrank.operators.relational import small_table
 from reelrank.queries import profiling
 from tests.helpers import rows_of, usable_triples
@@ -44,7 +44,7 @@ def test_components(spark, data_dir):
 
 
 def test_a_long_chain_is_one_component(spark, monkeypatch):
-    monkeypatch.setattr(components, "BUCKET_EDGES", 300)
+    monkeypatch.setattr("reelrank.operators.components.BUCKET_EDGES", 300)
     chain = [(n // 2, (n + 1) // 2, 3.0) for n in range(4000)]
     result = graph.connected_components(small_table(spark, chain, LINK_SCHEMA))
     assert sorted(result.collect()) == components(chain)
