@@ -91,7 +91,7 @@ FEATURES = {
     "last_group": "length(regexp_extract(reverse(c.value), '[0-9]+', 0))",
     "starts_with_zero": "startswith(c.value, '0')",
     "continues_left": r"c.before RLIKE r'(\w|[0-9a-f][.,:/-]|[+(]|\) )\z'",
-    "continues_right": r"c.after RLIKE r'\A(\w|[.,:/-](\w|\z))' AND NOT c.is_last",
+    "continues_right": r"c.after RLIKE r'\A[.,:/-]?\w'",
     "has_cue": f"CASE c.kind {_HAS_CUE} END",
     "has_impersonal_cue": f"c.before RLIKE r'{_IMPERSONAL_CUES}'",
 }
@@ -116,8 +116,8 @@ def _matches_sql(generator: Generator, text: str) -> str:
         f"""transform(found, (value, m) -> named_struct(
             'kind', '{generator.kind}', 'start', ends[m + 1] - length(value), 'end', ends[m + 1],
             'certain', {generator.is_certain}, 'value', value,
-            'before', lower(substr(gaps[m], -{CONTEXT_CHARS})), 'after', substr(gaps[m + 1], 1, 2),
-            'is_last', m + 1 = size(found) AND gaps[m + 1] RLIKE r'\\A\\W\\z'))""",
+            'before', lower(substr(concat_ws('', get(found, m - 1), gaps[m]), -{CONTEXT_CHARS})),
+            'after', substr(concat_ws('', gaps[m + 1], get(found, m + 1)), 1, 2)))""",
         gaps=f"split({text}, r'{generator.pattern}')",
         ends=running("transform(found, (value, m) -> length(gaps[m]) + length(value))", "{} + {}"),
     )

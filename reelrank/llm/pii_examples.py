@@ -28,6 +28,7 @@ _FIGURES = (
     *("20##-##-##", "##.##.20##", "##/##/20##", "##:##:##", "20##-##-## ##:##", "19##-20##"),
     *("978-#-###-#####-#", "## ## ## ## ## ## ## ##", "##.#.#####.###", "#" * 24, "%%%::%%%::%%"),
     *("%" * 40, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "?" + "#" * 16 + "?", "^^## ^^^^ ^^^^"),
+    *(" ".join(["#" * width] * count) for width, count in ((4, 7), (12, 3), (21, 2), (36, 1))),
 )
 
 # The kind of a value (None for a look-alike), the words before it, and its formats.
