@@ -13,7 +13,7 @@ from reelrank.kernels.arrays import unit_rows
 SUBSPACE_WIDTH = 4
 CODEBOOK_SIZE = 256
 
-_ROUNDS = 8
+_ITERATIONS = 8
 _POINTS_PER_CENTRE = 40
 # Keeps rounding from pruning a pair that lies exactly on a bound.
 _SLACK = 1e-4
@@ -86,7 +86,7 @@ def directions(vectors: np.ndarray) -> np.ndarray:
 def _k_means(points: np.ndarray, k: int) -> np.ndarray:
     points = np.ascontiguousarray(points[: k * _POINTS_PER_CENTRE])
     centres = points[:k].copy()
-    for _ in range(_ROUNDS):
+    for _ in range(_ITERATIONS):
         nearest = _nearest(points, centres)
         sums, sizes = np.zeros_like(centres), np.bincount(nearest, minlength=len(centres))
         np.add.at(sums, nearest, points)

@@ -133,7 +133,7 @@ def _identity() -> list:
 def _sort_parse(docs: DataFrame, depth: int) -> DataFrame:
     texts = docs.where(F.isnotnull("doc_id")).select(*_identity(), text_bytes().alias("text"))
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_buckets = _whole_rounds(docs, math.ceil(n_bytes / BUCKET_BYTES))
+    n_buckets = _fill_tasks(docs, math.ceil(n_bytes / BUCKET_BYTES))
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return parse_entries.parse_documents(batches, depth, n_buckets)
@@ -152,7 +152,7 @@ def _sort_suffixes(contexts: DataFrame, n_shards: int, depth: int) -> DataFrame:
         spans["start"] += offset
         return pa.table(parse_entries.join_adjacent(spans | {"count": np.ones_like(offset)}))
 
-    shards = contexts.withColumn("bucket", F.pmod("trigger", _whole_rounds(contexts, n_shards)))
+    shards = contexts.withColumn("bucket", F.pmod("trigger", _fill_tasks(contexts, n_shards)))
     return _by_bucket(shards).applyInArrow(sort_shard, parse_entries.SPAN_SCHEMA)
 
 
@@ -188,7 +188,7 @@ def _cut(text: bytes | None, repeats: list[dict] | None, depth: int) -> tuple:
     return spans, kept, kept.decode(errors="ignore")
 
 
-def _whole_rounds(frame: DataFrame, n_buckets: int) -> int:
+def _fill_tasks(frame: DataFrame, n_buckets: int) -> int:
     """At least ``n_buckets``, and the same number for every task."""
     n_tasks = task_count(frame.sparkSession)
     return n_tasks * max(1, math.ceil(n_buckets / n_tasks))
