@@ -36,7 +36,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the sources to their weights. A document appears as often as the mix takes it."""
+    """Draw the sources to their weights. A document appears as often as the mix takes it.
+
+    Only the proportions pass on. To keep the order too, shard ``mix_sources`` by its positions.
+    """
     position = spare_name(docs, "position")
     weights = repeating_weights(docs, SOURCE_WEIGHTS)
     return mix_sources(docs, weights, position_column=position).drop(position)
