@@ -44,9 +44,9 @@ def train_or_load(
     else:
         train_and_save(data.ratings, model_path, output_path, grid)
         action, request_counts = "trained", (0, 0)
-        profile = dataset_profile(data.ratings, data.movies)
-    model = store.load()
-    named = accounts(name_index(data.directory), data.ratings, model.user_factors)
+        profile = dataset_profile(data.ratings, data.table_or_empty("movies"))
+    model, names = store.load(), name_index(data.table_or_empty("user_directory"))
+    named = accounts(names, data.ratings, model.user_factors)
     *vector_counts, figures, name_counts = run_together(
         spark,
         model.user_factors.count,

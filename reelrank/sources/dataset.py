@@ -68,6 +68,13 @@ class Dataset:
                 return read_csv(self.spark, f"{self.folder}/{file_name}", layout)
         raise FileNotFoundError(f"{self.folder} holds no table {name}")
 
+    def table_or_empty(self, name: str) -> DataFrame:
+        """A table that the folder need not hold."""
+        try:
+            return self.table(name)
+        except FileNotFoundError:
+            return small_table(self.spark, [], SCHEMAS[name])
+
     def make_writable(self, name: str) -> str:
         """The path of a table's stored form, which is first copied from another form if need be."""
         stored = StoredTable(self.spark, f"{self.folder}/{name}")
@@ -95,11 +102,7 @@ class Dataset:
 
     @cached_property
     def requests(self) -> DataFrame:
-        """The requests, of which a folder need not hold any."""
-        try:
-            return self.table("rec_requests")
-        except FileNotFoundError:
-            return small_table(self.spark, [], SCHEMAS["rec_requests"])
+        return self.table_or_empty("rec_requests")
 
     @cached_property
     def feed(self) -> DataFrame:
