@@ -29,9 +29,11 @@ MIN_EVIDENCE = 10.83
 # Features are damped by the square root of a text's length in units of this many characters.
 LENGTH_UNIT = 1000
 # The examples that one task holds during the fit.
-TASK_EXAMPLES = 50_000
+TASK_EXAMPLES = 20_000
 
 _HASH_BASE = np.uint32(0x9E3779B1)
+# The leading bits of a hash by which a table, small enough for the cache, rules most n-grams out.
+_SIEVE_BITS = 18
 _IS_WORD_CODE = np.array([chr(code).isalnum() for code in range(128)] + [True])
 
 
@@ -70,12 +72,13 @@ def fit_toxicity(
     max_examples: int = 500_000,
     max_features: int = 20_000,
     penalty: float = 1.0,
+    iterations: int = 30,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks by ``doc_id`` with ``toxic`` 0 or 1.
 
     At most ``max_examples`` labels are used, chosen by a hash of the id. The ``max_features``
     n-grams whose counts differ most between the classes enter a logistic regression with an L2
-    ``penalty``, in which both classes weigh the same.
+    ``penalty``, in which both classes weigh the same, for up to ``iterations`` steps of L-BFGS.
 
     Labels that are null, have another value or name no document are ignored. An id with both labels
     is toxic. A null text is empty, and a repeated document counts each time. If a class is missing
@@ -93,28 +96,27 @@ def fit_toxicity(
         prior = (n_toxic + 0.5) / (n_examples + 2)
         return ToxicityModel(ngrams, ratios, math.log(prior / (1 - prior)))
     class_size = F.when(F.col("label") == 1, n_toxic).otherwise(n_examples - n_toxic)
-    vectors = (
+    vectors = checkpoint(
         _scaled_vectors(examples, ngrams, ratios)
         .withColumn("weight", n_examples / 2 / class_size)
         .repartition(math.ceil(n_examples / TASK_EXAMPLES))
     )
     # Standardising the features would undo their scaling.
     regression = LogisticRegression(
-        weightCol="weight", regParam=penalty / n_examples, standardization=False, tol=1e-4
+        weightCol="weight", regParam=penalty / n_examples, maxIter=iterations, standardization=False
     )
-    with cached(vectors):
-        fitted = regression.fit(vectors)
+    fitted = regression.fit(vectors)
     return ToxicityModel(ngrams, ratios * fitted.coefficients.toArray(), fitted.intercept)
 
 
-def count_ngrams(text: str, is_wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes of a text's n-grams, or of the wanted ones, and how often each occurs."""
+def count_ngrams(text: str, sieve: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of a text's n-grams, or of those in a sieve, and their counts."""
     padded = f" {text.casefold()} "
     ngrams, counts, step = None, None, row_functions.PIECE_SIZE
     for start in range(0, len(padded), step):
         hashes = _hash_ngrams(padded[start : start + step + MAX_NGRAM - 1], step)
-        hashes = hashes if is_wanted is None else hashes[is_wanted[hashes]]
-        found, times = np.unique(hashes, return_counts=True)
+        is_kept = hashes > 0 if sieve is None else sieve.take(hashes >> (32 - _SIEVE_BITS))
+        found, times = np.unique(hashes.compress(is_kept) >> (32 - HASH_BITS), return_counts=True)
         if start:
             found, index = np.unique(np.concatenate((ngrams, found)), return_inverse=True)
             times = np.bincount(index, np.concatenate((counts, times)))
@@ -123,32 +125,34 @@ def count_ngrams(text: str, is_wanted: np.ndarray | None = None) -> tuple[np.nda
 
 
 def _hash_ngrams(piece: str, n_starts: int) -> np.ndarray:
-    """Hash the n-grams at the first positions. ASCII signs and spaces are one boundary symbol."""
-    codes = np.frombuffer(piece.encode("utf-32-le"), np.uint32)
+    """Polynomial hashes of the n-grams at the first positions; 0 where one spans two words.
+
+    ASCII signs and spaces are one boundary symbol.
+    """
+    n_starts = min(n_starts, len(piece))
+    codes = np.frombuffer((piece + " " * MAX_NGRAM).encode("utf-32-le"), np.uint32)
     in_word = _IS_WORD_CODE.take(codes, mode="clip")
-    codes = np.where(in_word, codes, np.uint32(ord(" ")))
-    hashes, is_unbroken = np.zeros(len(codes) + 1, np.uint32), np.ones(len(codes) + 1, bool)
-    found = []
+    codes = codes * in_word + 1
+    hashes, factors = np.zeros((MAX_NGRAM + 1, n_starts), np.uint32), np.full(n_starts, _HASH_BASE)
     for n in range(1, MAX_NGRAM + 1):
-        hashes = (hashes[:-1] + codes[n - 1 :]) * _HASH_BASE
-        hashes ^= hashes >> 15
-        is_unbroken = is_unbroken[:-1] & (in_word[n - 2 : -1] if n > 2 else True)
-        if n >= MIN_NGRAM:
-            found.append(hashes[:n_starts].compress(is_unbroken[:n_starts]))
-    return np.concatenate(found) >> (32 - HASH_BITS)
+        if n > 2:
+            factors *= in_word[n - 2 : n - 2 + n_starts]
+        np.multiply(hashes[n - 1] + codes[n - 1 : n - 1 + n_starts], factors, out=hashes[n])
+    return hashes[MIN_NGRAM:].ravel()
 
 
 def _feature_reader(ngrams: np.ndarray, scales: np.ndarray) -> Callable:
     """A function from a text to the places and the scaled values of its features."""
-    is_wanted = np.zeros(1 << HASH_BITS, bool)
-    is_wanted[ngrams] = True
+    sieve = np.zeros(1 << _SIEVE_BITS, bool)
+    sieve[ngrams >> (HASH_BITS - _SIEVE_BITS)] = True
 
     def features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
         decoded = (text or b"").decode(errors="replace")
-        found, counts = count_ngrams(decoded, is_wanted)
-        places = np.searchsorted(ngrams, found)
-        damping = math.sqrt(1 + len(decoded) / LENGTH_UNIT)
-        return places, scales[places] * (1 + np.log(counts)) / damping
+        found, counts = count_ngrams(decoded, sieve)
+        places = ngrams.searchsorted(found)
+        is_feature = ngrams.take(places, mode="clip") == found
+        places, damping = places[is_feature], math.sqrt(1 + len(decoded) / LENGTH_UNIT)
+        return places, scales[places] * (1 + np.log(counts[is_feature])) / damping
 
     return features
 
@@ -159,7 +163,7 @@ def _class_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"].to_pylist()):
             ngrams, counts = count_ngrams(text.as_py().decode(errors="replace"))
-            totals[int(label)][ngrams] += 1 + np.log(counts)
+            np.add.at(totals[int(label)], ngrams, 1 + np.log(counts, dtype=np.float32))
     seen = np.flatnonzero(totals.any(axis=0)).astype(np.int32)
     table = pa.table({"ngram": seen, "clean": totals[0, seen], "toxic": totals[1, seen]})
     yield from table.to_batches(1 << 16)
@@ -189,7 +193,7 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarra
         ratio = F.log((toxic + share) / all_toxic) - F.log((clean + 1 - share) / all_clean)
         chosen = (
             counts.withColumn("evidence", surprise(toxic, share) + surprise(clean, 1 - share))
-            .where(F.col("evidence") >= MIN_EVIDENCE)
+            .where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("ngram") > 0))
             .orderBy(F.desc("evidence"), "ngram")
             .limit(max_features)
             .select("ngram", ratio.alias("ratio"))
