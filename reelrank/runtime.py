@@ -70,6 +70,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def with_fixed_plan(frame: DataFrame) -> DataFrame:
+    """Plan ``frame`` once, without adaptive execution, for an action on this very DataFrame.
+
+    That suits a long chain of shuffles with set partition counts, where there is nothing to adapt
+    and planning again after each stage takes as long as a small stage. A checkpoint of such a plan
+    also keeps its partitioning.
+    """
+    with session_defaults(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame._jdf.queryExecution().executedPlan()
+    return frame
+
+
 def materialise(frame: DataFrame) -> DataFrame:
     """Checkpoint ``frame`` together with its measured size.
 
