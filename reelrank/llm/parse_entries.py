@@ -25,7 +25,7 @@ COMBINED_ENTRIES = 400_000
 ALONE, SHARED, REPEAT, SAME_ROW = range(4)
 
 SPAN_SCHEMA = "doc_id bigint, variant int, start int, count int"
-VERDICT_SCHEMA = f"{SPAN_SCHEMA}, state tinyint, trigger int"
+SETTLED_SCHEMA = f"{SPAN_SCHEMA}, state tinyint, trigger int"
 
 _SPAN = {"doc_id": np.int64, "variant": np.int32, "start": np.int32, "count": np.int32}
 _FIELDS = _SPAN | {"state": np.int8, "name": np.uint64, "trigger": np.uint64}

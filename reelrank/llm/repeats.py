@@ -55,15 +55,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    verdicts = checkpoint(_sort_parse(docs, min_bytes))
-    shared = verdicts.where(F.col("state") == parse_entries.SHARED)
+    settled = checkpoint(_sort_parse(docs, min_bytes))
+    shared = settled.where(F.col("state") == parse_entries.SHARED)
     texts = _Texts(docs)
 
     trigger_sizes = shared.groupBy("trigger").count()
     hot = materialise(trigger_sizes.where(F.col("count") > MAX_TRIGGER_PHRASES).select("trigger"))
     usual = texts.contexts(lookup(shared, hot, "trigger", "left_anti"), min_bytes)
     repeats = [
-        verdicts.where(F.col("state") == parse_entries.REPEAT).drop("state", "trigger"),
+        settled.where(F.col("state") == parse_entries.REPEAT).drop("state", "trigger"),
         _sort_suffixes(usual, math.ceil(shared.count() / SHARD_PHRASES), min_bytes),
     ]
     if not hot.isEmpty():
@@ -139,7 +139,7 @@ def _sort_parse(docs: DataFrame, depth: int) -> DataFrame:
         return parse_entries.parse_documents(batches, depth, n_buckets)
 
     cells = texts.mapInArrow(parse, parse_entries.CELL_SCHEMA)
-    return _by_bucket(cells).applyInArrow(parse_entries.sort_bucket, parse_entries.VERDICT_SCHEMA)
+    return _by_bucket(cells).applyInArrow(parse_entries.sort_bucket, parse_entries.SETTLED_SCHEMA)
 
 
 def _sort_suffixes(contexts: DataFrame, n_shards: int, depth: int) -> DataFrame:
