@@ -28,8 +28,6 @@ HASH_BITS = 23
 MIN_EVIDENCE = 10.83
 # Features are damped by the square root of a text's length in units of this many characters.
 LENGTH_UNIT = 1000
-# The examples that one task holds during the fit.
-TASK_EXAMPLES = 20_000
 
 _HASH_BASE = np.uint32(0x9E3779B1)
 # The leading bits of a hash by which a table, small enough for the cache, rules most n-grams out.
@@ -89,6 +87,7 @@ def fit_toxicity(
     sample = F.broadcast(lowest_hashes(known, max_examples, "doc_id"))
     texts = docs.select("doc_id", text_bytes().alias("text"))
     examples = checkpoint(texts.join(sample, "doc_id").drop("doc_id"))
+    examples = examples.coalesce(core_count(docs.sparkSession))
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 
     ngrams, ratios = _log_count_ratios(examples, max_features)
@@ -96,16 +95,13 @@ def fit_toxicity(
         prior = (n_toxic + 0.5) / (n_examples + 2)
         return ToxicityModel(ngrams, ratios, math.log(prior / (1 - prior)))
     class_size = F.when(F.col("label") == 1, n_toxic).otherwise(n_examples - n_toxic)
-    vectors = checkpoint(
-        _scaled_vectors(examples, ngrams, ratios)
-        .withColumn("weight", n_examples / 2 / class_size)
-        .repartition(math.ceil(n_examples / TASK_EXAMPLES))
-    )
+    weight = n_examples / 2 / class_size
     # Standardising the features would undo their scaling.
     regression = LogisticRegression(
         weightCol="weight", regParam=penalty / n_examples, maxIter=iterations, standardization=False
     )
-    fitted = regression.fit(vectors)
+    with cached(_scaled_vectors(examples, ngrams, ratios)) as vectors:
+        fitted = regression.fit(vectors.withColumn("weight", weight))
     return ToxicityModel(ngrams, ratios * fitted.coefficients.toArray(), fitted.intercept)
 
 
@@ -172,8 +168,7 @@ def _class_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The most telling n-grams, and the log of each one's toxic share over its clean share."""
     counts = (
-        examples.coalesce(core_count(examples.sparkSession))
-        .mapInArrow(_class_counts, "ngram int, clean float, toxic float")
+        examples.mapInArrow(_class_counts, "ngram int, clean float, toxic float")
         .repartition("ngram")
         .groupBy("ngram")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
