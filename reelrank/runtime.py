@@ -70,16 +70,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def with_fixed_plan(frame: DataFrame) -> DataFrame:
-    """Plan ``frame`` once, without adaptive execution, for an action on this very DataFrame.
+def checkpoint_chain(frame: DataFrame) -> DataFrame:
+    """Checkpoint the end of a long chain of shuffles whose partition counts are set.
 
-    That suits a long chain of shuffles with set partition counts, where there is nothing to adapt
-    and planning again after each stage takes as long as a small stage. A checkpoint of such a plan
-    also keeps its partitioning.
+    The chain is planned once, because there is nothing to adapt and planning again after each stage
+    takes as long as a small stage. The checkpoint then also keeps its partitioning. The chain's
+    shuffle files are released at once, so that they do not pile up over many iterations.
     """
+    execution = frame._jdf.queryExecution()
     with session_defaults(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        frame._jdf.queryExecution().executedPlan()
-    return frame
+        execution.executedPlan()
+    stored = checkpoint(frame)
+    execution.toRdd().cleanShuffleDependencies(False)
+    return stored
 
 
 def materialise(frame: DataFrame) -> DataFrame:

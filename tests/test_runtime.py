@@ -5,7 +5,14 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark import StorageLevel
 
-from reelrank.runtime import cached, materialise, new_work_folder, session_defaults, shared_folder
+from reelrank.runtime import (
+    cached,
+    checkpoint_chain,
+    materialise,
+    new_work_folder,
+    session_defaults,
+    shared_folder,
+)
 
 
 def session_without_folder(master: str) -> MagicMock:
@@ -45,3 +52,12 @@ def test_defaults_yield_to_the_session_and_leave_no_trace(spark):
     with session_defaults(spark, {chosen: "3", unset: "3"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "3")
     assert spark.conf.get(unset, None) is None
+
+
+def test_a_checkpointed_chain_keeps_its_rows_and_its_partitioning(spark, capsys):
+    chain = spark.range(100).repartition(5).repartition(3, "id")
+    counts = checkpoint_chain(chain).groupBy("id").count()
+    assert sorted(counts.collect()) == [(number, 1) for number in range(100)]
+    counts.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
