@@ -204,7 +204,7 @@ def _scaled_vectors(examples: DataFrame, ngrams: np.ndarray, ratios: np.ndarray)
 
     def vectorise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = _feature_reader(ngrams, ratios)
-        for batch in batches:
+        for batch in (part for whole in batches for part in pa.table(whole).to_batches(500)):
             # MLlib stores a sparse vector as type 0, its size, its places and its values.
             vectors = [
                 (0, len(ngrams), places.astype(np.int32), values)
