@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import StorageLevel, inheritable_thread_target
@@ -70,19 +70,39 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_chain(frame: DataFrame) -> DataFrame:
-    """Checkpoint the end of a long chain of shuffles whose partition counts are set.
+class CheckpointQueue:
+    """Checkpoints long chains of shuffles in turn, while the caller already builds the next chain.
 
-    The chain is planned once, because there is nothing to adapt and planning again after each stage
-    takes as long as a small stage. The checkpoint then also keeps its partitioning. The chain's
-    shuffle files are released at once, so that they do not pile up over many iterations.
+    A chain must set its partition counts. It is planned once, as there is nothing to adapt and
+    planning again after each stage takes as long as a small stage. Its checkpoint then keeps its
+    partitioning. Its shuffle files are released at once, so that they do not pile up.
     """
-    execution = frame._jdf.queryExecution()
-    with session_defaults(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        execution.executedPlan()
-    stored = checkpoint(frame)
-    execution.toRdd().cleanShuffleDependencies(False)
-    return stored
+
+    def __init__(self) -> None:
+        self._running: Future | None = None
+
+    def add(self, chain: DataFrame) -> DataFrame:
+        """Start a checkpoint. Until :meth:`wait` returns, only later chains may read the result."""
+        spark, execution = chain.sparkSession, chain._jdf.queryExecution()
+        with session_defaults(spark, {"spark.sql.adaptive.enabled": "false"}):
+            execution.executedPlan()
+        shared_folder(spark)
+        stored = chain.checkpoint(eager=False)
+
+        def write() -> None:
+            stored._jdf.logicalPlan().rdd().doCheckpoint()
+            execution.toRdd().cleanShuffleDependencies(False)
+
+        self.wait()
+        pool = ThreadPoolExecutor(1)
+        self._running = pool.submit(inheritable_thread_target(spark)(write))
+        pool.shutdown(wait=False)
+        return stored
+
+    def wait(self) -> None:
+        """Return once all checkpoints are written, or raise what made one fail."""
+        if self._running is not None:
+            self._running.result()
 
 
 def materialise(frame: DataFrame) -> DataFrame:

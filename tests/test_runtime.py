@@ -6,8 +6,8 @@ import pytest
 from pyspark import StorageLevel
 
 from reelrank.runtime import (
+    CheckpointQueue,
     cached,
-    checkpoint_chain,
     materialise,
     new_work_folder,
     session_defaults,
@@ -55,9 +55,18 @@ def test_defaults_yield_to_the_session_and_leave_no_trace(spark):
 
 
 def test_a_checkpointed_chain_keeps_its_rows_and_its_partitioning(spark, capsys):
-    chain = spark.range(100).repartition(5).repartition(3, "id")
-    counts = checkpoint_chain(chain).groupBy("id").count()
+    queue = CheckpointQueue()
+    first = queue.add(spark.range(100).repartition(5))
+    counts = queue.add(first.repartition(3, "id")).groupBy("id").count()
+    queue.wait()
     assert sorted(counts.collect()) == [(number, 1) for number in range(100)]
     counts.explain()
     assert "Exchange" not in capsys.readouterr().out
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_a_chain_that_fails_in_the_background_is_reported(spark):
+    queue = CheckpointQueue()
+    queue.add(spark.range(3).selectExpr("1 / id"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        queue.wait()
