@@ -1,15 +1,18 @@
 """Working with MLlib's ``ALS``, whose ids are limited to 32 bits."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import defaults
 from reelrank.functions.ratings import is_usable
-from reelrank.operators.fold_in import solve_moments, sum_moments
+from reelrank.kernels.arrays import to_matrix, to_vectors
+from reelrank.kernels.least_squares import Evidence, solve
 from reelrank.operators.model import FactorModel
 from reelrank.operators.relational import lookup, number_rows
-from reelrank.runtime import cached, checkpoint, materialise, run_together, task_count
+from reelrank.runtime import cached, materialise, run_together, task_count
 
 # A user with more rows than this enters MLlib as several users.
 MAX_USER_ROWS = 20_000
@@ -28,24 +31,35 @@ def fit_with_mllib(
 
     Ids are renumbered for the fit and restored afterwards. MLlib keeps all rows of one number in
     one task, so a very active user's rows are dealt out over several numbers. That user's single
-    vector is solved last, from sums over all their rows. A movie's rows do meet in one task.
+    vector is solved last, from their mean rating of each movie. A movie's rows do meet in one task.
     """
     spark = ratings.sparkSession
     estimator = ALS(rank=rank, regParam=reg_param, maxIter=iterations, nonnegative=True, seed=seed)
     with cached(ratings.where(is_usable()).select("user_id", "movie_id", "rating")) as rows:
         users, movies, numbered = number_ratings(rows)
-        fitted = estimator.setNumBlocks(task_count(spark)).fit(numbered)
-        movie_factors = movies.join(fitted.itemFactors.withColumnRenamed("id", "item"), "item")
-        whole, split = users.where("n_numbers = 1"), users.where("n_numbers > 1")
-        of_split_users = lookup(rows, split.select("user_id"), "user_id", "left_semi")
-        evidence = lookup(of_split_users, materialise(movie_factors), "movie_id")
-        rejoined = solve_moments(sum_moments(evidence, "user_id", rank), "user_id", rank, reg_param)
-        user_factors = (
-            whole.join(fitted.userFactors.withColumnRenamed("id", "user"), "user")
-            .select("user_id", "features")
-            .union(checkpoint(rejoined.select("user_id", "features")))
+        split = users.where("n_numbers > 1").select("user_id")
+        pairs = lookup(rows, split, "user_id", "left_semi").groupBy("user_id", "movie_id")
+        fitted, means = run_together(
+            spark,
+            lambda: estimator.setNumBlocks(task_count(spark)).fit(numbered),
+            lambda: materialise(pairs.agg(F.count("*").alias("n"), F.avg("rating").alias("mean"))),
         )
-    return FactorModel(user_factors, movie_factors, rank)
+
+    def solve_user(own: pa.Table) -> pa.Table:
+        weights, ratings = (own[name].to_numpy().astype(float) for name in ("n", "mean"))
+        partners = np.arange(len(own))
+        evidence = Evidence(partners * 0, partners, weights, ratings, to_matrix(own["features"]))
+        vector = to_vectors(solve(evidence, 1, reg_param))
+        return pa.table({"user_id": own["user_id"][:1], "features": vector})
+
+    movie_factors = movies.join(fitted.itemFactors.toDF("item", "features"), "item")
+    whole = users.where("n_numbers = 1").join(fitted.userFactors.toDF("user", "features"), "user")
+    rejoined = (
+        lookup(means, movie_factors, "movie_id")
+        .groupBy("user_id")
+        .applyInArrow(solve_user, "user_id bigint, features array<float>")
+    )
+    return FactorModel(whole.select(rejoined.columns).union(rejoined), movie_factors, rank)
 
 
 def number_ratings(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -84,16 +98,17 @@ def _numbering(rows: DataFrame, key: str, name: str, max_rows: int) -> DataFrame
 
     Each task numbers its ids within a range of its own.
     """
-    n_tasks = task_count(rows.sparkSession)
-    used = F.sum("n_numbers").over(Window.partitionBy("task").orderBy(key)) - F.col("n_numbers")
-    range_size = _HIGHEST_ID // n_tasks
+    range_size = _HIGHEST_ID // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A serial holds its partition in the upper bits and its place there in the lower 33.
+    task, offset = F.shiftright("serial", 33), F.col("serial") % 2**33
     too_many = F.raise_error(F.lit(f"Too many values of {key} for MLlib's 32-bit ids"))
-    offset = F.when(F.col("used") + F.col("n_numbers") > range_size, too_many)
+    checked = F.when(offset + F.col("n_numbers") > range_size, too_many).otherwise(offset)
     return materialise(
         rows.groupBy(key)
         .agg(F.ceil(F.count("*") / max_rows).alias("n_numbers"))
-        .withColumn("task", F.pmod(F.xxhash64(key), n_tasks))
-        .withColumn("used", used)
-        .withColumn(name, F.col("task") * range_size + offset.otherwise(F.col("used")))
-        .select(key, name, "n_numbers")
+        .sortWithinPartitions(key)
+        .withColumn("piece", F.explode(F.sequence(F.lit(1), "n_numbers")))
+        .withColumn("serial", F.monotonically_increasing_id())
+        .where("piece = 1")
+        .select(key, (task * range_size + checked).alias(name), "n_numbers")
     )
