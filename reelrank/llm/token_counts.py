@@ -1,25 +1,36 @@
-"""Counting the tokens of a unigram tokenizer (Kudo, 2018) without producing them.
+"""Counting the tokens of a SentencePiece tokenizer without producing them.
 
-An Aho-Corasick automaton lists the vocabulary's matches. The Viterbi recurrence carries only the
-best score and its number of pieces, so there is no lattice and no way back through it.
+An Aho-Corasick automaton lists the vocabulary's matches, and a recurrence picks the match that ends
+each prefix. It carries only that prefix's number of pieces and what the next choice depends on, so
+there is no lattice and no way back through it.
+
+A unigram model (Kudo, 2018) picks the match with the best Viterbi score. A BPE model has no best
+path, but exactly one match can follow the last piece of the prefix before it (Berglund and van der
+Merwe, 2023).
 """
 
+import heapq
 import math
 import os
 import re
 from collections import deque
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from reelrank.llm import row_functions
-from reelrank.llm.columns import text_bytes
+from reelrank.llm.columns import spare_name, text_bytes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# The words whose counts a task remembers, and the longest of them.
-MAX_REMEMBERED_WORDS = 500_000
+# The words, and the pairs of pieces, that a worker remembers; and the longest such word.
+MAX_REMEMBERED = 500_000
 MAX_REMEMBERED_LENGTH = 64
 
 # How far an unknown character scores below the rarest piece, in SentencePiece and in tokenizers.
@@ -28,96 +39,178 @@ _UNKNOWN_PENALTY = 10.0
 _SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 _WORD_END = re.compile(rf"(?<!{_SPACE})(?={_SPACE})|\Z")
-_NO_MATCH = (-1, None)
+_NO_PATH = (-math.inf, 0, False)
+# A word's two counts are the digits of one number in this base, so that one sum adds up both.
+_BASE = 1 << 36
+_OUTPUTS = ("n_tokens", "n_unigram_tokens")
 
 
 def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Add ``n_tokens``: the pieces in the best unigram segmentation of each ``text``.
+    """Add the ``n_tokens`` and ``n_unigram_tokens`` of each ``text``.
 
-    ``model_path`` is a SentencePiece model on the submitting machine, by default one in the folder
-    ``TOKENIZER_DIR``. It supplies the normaliser, the pieces and their scores. A BPE model is read
-    as a unigram vocabulary too, which does not give the counts of its own merge order.
+    ``n_tokens`` is the length of the tokenizer's own encoding. ``n_unigram_tokens`` is that of the
+    segmentation with the best sum of scores, which differs from it only for a BPE model.
+    ``model_path`` is a unigram or BPE model of SentencePiece on the submitting machine, by default
+    one in the folder ``TOKENIZER_DIR``.
 
     Null and empty texts have no tokens, and no start or end token is added. The spelling of a
     control token is ordinary text. Each row is counted on its own, without a shuffle.
     """
     model = Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
-    n_tokens = row_functions.per_row(lambda: UnigramCounter(model).count, "bigint", text_bytes())
-    return docs.withColumn("n_tokens", n_tokens)
+    # A Python worker keeps a broadcast between tasks, and with it the words that it has counted.
+    shared = docs.sparkSession.sparkContext.broadcast({"model": model})
+
+    def prepare() -> Callable[[bytes], tuple[int, int]]:
+        if "counter" not in shared.value:
+            shared.value["counter"] = TokenCounter(shared.value["model"])
+        return shared.value["counter"].count
 
+    counts = spare_name(docs, "counts")
+    result_type = f"struct<{', '.join(f'{name}: bigint' for name in _OUTPUTS)}>"
+    return (
+        docs.withColumn(counts, row_functions.per_row(prepare, result_type, text_bytes()))
+        .withColumns({name: F.col(counts)[name] for name in _OUTPUTS})
+        .drop(counts)
+    )
 
-class UnigramCounter(dict):
-    """Counts pieces, and maps the words that it has seen lately to their counts.
 
-    The rules are those of the unigram encoders in SentencePiece and tokenizers. Among paths with
-    equal scores, the one whose last piece starts first wins. A character that is no piece itself
-    may be passed as unknown, which counts its bytes if the model has byte pieces, and otherwise one
-    token for a whole run. Scores add up in double precision from the start of each word.
+class TokenCounter(dict):
+    """Counts pieces by the rules of one model, and maps the words seen lately to their counts.
+
+    A character that is no piece may be passed as unknown, which counts its bytes if the model has
+    byte pieces, and otherwise one token for a whole run.
     """
 
     def __init__(self, model: bytes):
         self._processor = processor = SentencePieceProcessor(model_proto=model)
         ids = range(processor.get_piece_size())
         special = processor.is_control, processor.is_unknown, processor.is_byte, processor.is_unused
-        scores = {
+        self._scores = scores = {
             processor.id_to_piece(id_): processor.get_score(id_)
             for id_ in ids
             if not any(is_special(id_) for is_special in special)
         }
         self._matcher = ahocorasick.Automaton()
         for piece, score in scores.items():
-            self._matcher.add_word(piece, (len(piece), score))
+            self._matcher.add_word(piece, (piece, len(piece), score, 1, False))
         self._matcher.make_automaton()
+        self._alphabet = {piece for piece in scores if len(piece) == 1}
         self._longest = max(map(len, scores))
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self._has_bytes = any(map(processor.is_byte, ids))
         # Every path passes between two words, unless a piece or an unknown run can span them.
         self._words_are_independent = _SPACE in scores and all(map(_WORD.fullmatch, scores))
         self._lines_are_independent = self._has_bytes and "\n" not in "".join(scores)
+        self._is_unigram = _is_unigram(processor)
+        self._merges_of = lru_cache(MAX_REMEMBERED)(self._merge_steps)
+        self._can_follow = lru_cache(MAX_REMEMBERED)(self._merges_keep_apart)
 
-    def count(self, text: bytes) -> int:
-        """The tokens of a whole text."""
-        normalised = self._processor.normalize(text.decode(errors="replace"))
-        if not self._words_are_independent:
-            return self._viterbi(normalised)
-        n_tokens = start = 0
-        while start < len(normalised):
-            end = _WORD_END.search(normalised, start + row_functions.PIECE_SIZE).end()
-            n_tokens += sum(map(self.__getitem__, self._words(normalised[start:end])))
-            start = end
-        return n_tokens
+    def count(self, text: bytes) -> tuple[int, int]:
+        """The tokens of a whole text by the model's own rule, and by the unigram rule."""
+        batches = self._word_batches(self._processor.normalize(text.decode(errors="replace")))
+        return divmod(sum(sum(map(self.__getitem__, words)) for words in batches), _BASE)
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= MAX_REMEMBERED_WORDS:
+        if len(self) >= MAX_REMEMBERED:
             self.clear()
-        n_tokens = self._viterbi(word)
+        by_scores = self._viterbi(word)
+        counts = (by_scores if self._is_unigram else self._follow_merges(word)) * _BASE + by_scores
         if len(word) <= MAX_REMEMBERED_LENGTH:
-            self[word] = n_tokens
-        return n_tokens
+            self[word] = counts
+        return counts
 
-    def _words(self, normalised: str) -> list[str]:
+    def _word_batches(self, normalised: str) -> Iterator[list[str]]:
         """Cut before each run of space marks. Normalised text has no plain spaces of its own."""
-        spaced = normalised.replace(_SPACE, f" {_SPACE}").replace(f"{_SPACE} ", _SPACE)
-        return (spaced.replace("\n", " \n ") if self._lines_are_independent else spaced).split(" ")
+        if not self._words_are_independent:
+            yield [normalised]
+            return
+        start = 0
+        while start < len(normalised):
+            end = _WORD_END.search(normalised, start + row_functions.PIECE_SIZE).end()
+            part = normalised[start:end].replace(_SPACE, f" {_SPACE}").replace(f"{_SPACE} ", _SPACE)
+            yield (part.replace("\n", " \n ") if self._lines_are_independent else part).split(" ")
+            start = end
+
+    def _matches(self, word: str) -> Iterator[tuple[int, tuple[str, int, float, int, bool]]]:
+        """Each match's end, with its piece, length, score, tokens and whether it extends a run.
+
+        Matches come by their end, and for one end from the longest down to the single character.
+        """
+        if self._alphabet.issuperset(word):
+            return self._matcher.iter(word)
+        unknown = (
+            (end, (character, 1, self._unknown_score, *self._unknown_cost(character)))
+            for end, character in enumerate(word)
+            if character not in self._alphabet
+        )
+        return heapq.merge(self._matcher.iter(word), unknown, key=itemgetter(0))
+
+    def _unknown_cost(self, character: str) -> tuple[int, bool]:
+        return (len(character.encode()), False) if self._has_bytes else (1, True)
 
     def _viterbi(self, word: str) -> int:
-        # For the latest positions: the best score, its pieces, and whether the last is unknown.
-        paths = deque([(0.0, 0, False)], self._longest)
-        # Matches come by their end, and for one end from the longest to the shortest.
-        matches = self._matcher.iter(word)
-        end, piece = next(matches, _NO_MATCH)
-        for position, character in enumerate(word):
-            best, length = (-math.inf, 0, False), 0
-            while end == position:
-                length, gain = piece
-                score, n_pieces, _ = paths[-length]
-                if score + gain > best[0]:
-                    best = score + gain, n_pieces + 1, False
-                end, piece = next(matches, _NO_MATCH)
-            if length != 1:
-                score, n_pieces, follows_unknown = paths[-1]
-                if score + self._unknown_score > best[0]:
-                    added = len(character.encode()) if self._has_bytes else not follows_unknown
-                    best = score + self._unknown_score, n_pieces + added, True
-            paths.append(best)
+        """The pieces on the path with the best score.
+
+        Among equal scores, the path whose last piece starts first wins, as in SentencePiece and
+        tokenizers. Scores add up in double precision from the start of the word.
+        """
+        # For the latest prefixes: the best score, its tokens, and whether it ends in a run.
+        paths, best = deque([(0.0, 0, False)], self._longest), _NO_PATH
+        for _, (_, length, gain, added, extends_run) in self._matches(word):
+            score, n_tokens, in_run = paths[-length]
+            if score + gain > best[0]:
+                best = score + gain, n_tokens + added - (in_run and extends_run), extends_run
+            if length == 1:
+                paths.append(best)
+                best = _NO_PATH
         return paths[-1][1]
+
+    def _follow_merges(self, word: str) -> int:
+        """The pieces on the only path whose neighbours are all kept apart by merging."""
+        paths, settled = deque([(0, "", False)], self._longest), -1
+        for end, (piece, length, _, added, extends_run) in self._matches(word):
+            if end > settled:
+                n_tokens, before, in_run = paths[-length]
+                if length == 1 or self._can_follow(before, piece):
+                    paths.append((n_tokens + added - (in_run and extends_run), piece, extends_run))
+                    settled = end
+        return paths[-1][0]
+
+    def _merges_keep_apart(self, before: str, piece: str) -> bool:
+        """Whether merging the characters of both, best score and then leftmost first, gives both.
+
+        Each side merges as it would alone, until a merge across the border outranks both.
+        """
+        left, right = self._merges_of(before), self._merges_of(piece)
+        n_left = n_right = 0
+        while True:
+            (left_score, _, last), (right_score, first, _) = left[n_left], right[n_right]
+            across = self._scores.get(last + first, -math.inf) if before else -math.inf
+            if across > left_score and across >= right_score:
+                return False
+            if left_score == right_score == -math.inf:
+                return first == piece
+            if left_score >= right_score:
+                n_left += 1
+            else:
+                n_right += 1
+
+    def _merge_steps(self, piece: str) -> list[tuple[float, str, str]]:
+        """For each state of merging a piece alone: the next score and the two outer symbols."""
+        symbols, steps = list(piece) or [""], []
+        while True:
+            scores = [self._scores.get(a + b, -math.inf) for a, b in pairwise(symbols)]
+            best = max(scores, default=-math.inf)
+            steps.append((best, symbols[0], symbols[-1]))
+            if best == -math.inf:
+                return steps
+            at = scores.index(best)
+            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+
+
+def _is_unigram(processor: SentencePieceProcessor) -> bool:
+    """The processor does not name its kind of model, but only a unigram model ranks encodings."""
+    try:
+        return bool(processor.nbest_encode("a", nbest_size=2))
+    except RuntimeError:
+        return False

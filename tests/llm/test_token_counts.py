@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from reelrank.llm import queries
-from reelrank.llm.token_counts import DEFAULT_MODEL, UnigramCounter, count_tokens
+from reelrank.llm.token_counts import DEFAULT_MODEL, TokenCounter, count_tokens
 from tests.helpers import rows_of
 from tests.llm import corpora
 
@@ -28,13 +28,21 @@ def unigram_model(scores):
     return field(1, field(1, b"<unk>") + b"\x18\x02") + b"".join(pieces)
 
 
+def merge_model(scores):
+    """The same pieces as a BPE model."""
+    return unigram_model(scores) + field(2, b"\x18\x02")
+
+
 @pytest.fixture(scope="module")
-def library_count():
-    """Counts by the unigram encoder of the tokenizers library, over the default vocabulary."""
+def library_counts():
+    """Counts by SentencePiece, and by the unigram encoder of tokenizers over the same pieces."""
     processor = SentencePieceProcessor(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
     pieces = [(processor.id_to_piece(n), processor.get_score(n)) for n in range(len(processor))]
     tokenizer = Tokenizer(models.Unigram(pieces, processor.unk_id(), byte_fallback=True))
-    return lambda text: len(tokenizer.encode(processor.normalize(text or "")))
+    return lambda text: (
+        len(processor.encode(text or "")),
+        len(tokenizer.encode(processor.normalize(text or ""))),
+    )
 
 
 @settings(max_examples=500, deadline=None)
@@ -45,29 +53,57 @@ def library_count():
 def test_ties_and_unknown_runs_are_settled_as_in_sentencepiece(scores, text):
     model = unigram_model(scores)
     expected = SentencePieceProcessor(model_proto=model).encode(text)
-    assert UnigramCounter(model).count(text.encode()) == len(expected)
+    assert TokenCounter(model).count(text.encode()) == (len(expected), len(expected))
+
+
+@settings(max_examples=1000, deadline=None)
+@given(
+    st.dictionaries(
+        st.text("aab▁", min_size=2, max_size=4), st.integers(-4, -1), min_size=5, max_size=40
+    ),
+    st.text("aaabb  é", min_size=5, max_size=40),
+)
+def test_merge_order_and_its_ties_are_settled_as_in_sentencepiece(merges, text):
+    model = merge_model(dict.fromkeys("ab▁", -9) | merges)
+    expected = SentencePieceProcessor(model_proto=model).encode(text)
+    assert TokenCounter(model).count(text.encode())[0] == len(expected)
+
+
+def test_an_early_merge_can_rule_out_the_shortest_segmentation():
+    scores = dict.fromkeys("▁abcd", -9) | {"bc": -1, "ab": -2, "cd": -3}
+    by_merges, by_scores = ["▁", "a", "bc", "d"], ["▁", "ab", "cd"]
+    assert TokenCounter(merge_model(scores)).count(b"abcd") == (len(by_merges), len(by_scores))
+
+
+def test_forgetting_words_and_cutting_texts_change_no_count(monkeypatch, library_counts):
+    monkeypatch.setattr("reelrank.llm.row_functions.PIECE_SIZE", 50)
+    monkeypatch.setattr("reelrank.llm.token_counts.MAX_REMEMBERED", 10)
+    counter = TokenCounter(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes())
+    text = 2 * f"{corpora.prose(1, 300)}  \n\n"
+    assert counter.count(text.encode()) == library_counts(text)
 
 
 def test_a_tie_goes_to_the_longest_last_piece():
     scores = {"▁": -1, "a": -1, "b": -1, "c": -1, "▁ab": -3, "bc": -2}
-    assert UnigramCounter(unigram_model(scores)).count(b"abc") == len(["▁", "a", "bc"])
+    assert TokenCounter(unigram_model(scores)).count(b"abc")[0] == len(["▁", "a", "bc"])
 
 
-def test_the_sample_corpus_matches_a_full_encoder(spark, small_dir, library_count):
+def test_the_sample_corpus_matches_a_full_encoder(spark, small_dir, library_counts):
     assert corpora.bag(queries.token_counts(spark, small_dir)) == corpora.bag(
-        (doc["doc_id"], len(doc["text"].encode()), library_count(doc["text"]))
+        (doc["doc_id"], len(doc["text"].encode()), *library_counts(doc["text"]))
         for doc in rows_of(small_dir, "documents")
     )
 
 
-def test_odd_rows(spark, monkeypatch, library_count):
+def test_odd_rows(spark, monkeypatch, library_counts):
     monkeypatch.setattr("reelrank.llm.row_functions.PIECE_SIZE", 50)
-    monkeypatch.setattr("reelrank.llm.token_counts.MAX_REMEMBERED_WORDS", 10)
+    monkeypatch.setattr("reelrank.llm.token_counts.MAX_REMEMBERED", 10)
     given_rows = [*corpora.odd_rows(), (8, "x" * 50_000), (9, "a" + " " * 99 + "▁b  \n\n🦩 ")]
     docs = corpora.with_clashing_columns(corpora.documents(spark, given_rows))
     rows = count_tokens(docs).collect()
     assert len(rows) == len(given_rows)
-    assert [row.n_tokens for row in rows] == [library_count(row.text) for row in rows]
+    counts = [(row.n_tokens, row.n_unigram_tokens) for row in rows]
+    assert counts == [library_counts(row.text) for row in rows]
     corpora.assert_clashing_columns_kept(rows)
 
 
