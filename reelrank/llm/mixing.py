@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.columns import spare_name
 from reelrank.llm.running_totals import RunningTotals, with_running_sums
 from reelrank.operators.relational import lookup
 from reelrank.runtime import checkpoint, materialise
@@ -30,15 +29,11 @@ def mix_sources(
     position_column: str = "position",
 ) -> DataFrame:
     """The documents that :func:`plan_mix` takes, once for each place they have in the stream."""
-    slots = spare_name(docs, "slots")
-    plan = plan_mix(docs, weights, budget_ratio, max_epochs, seed)
-    identity = F.struct("doc_id", "source")
-    taken = plan.select(F.struct(identity.alias("identity"), "positions").alias(slots))
-    return (
-        docs.join(taken, identity == F.col(slots)["identity"])
-        .withColumn(position_column, F.explode(F.col(slots)["positions"]))
-        .drop(slots)
-    )
+    places = _places(_row_sizes(docs), weights, budget_ratio, max_epochs, seed)
+    taken = materialise(places.where(F.size("positions") > 0).select("identity", "positions"))
+    rows = docs.drop(position_column).select(_identity(), F.struct("*").alias("row"))
+    position = F.explode("positions").alias(position_column)
+    return lookup(rows, taken, "identity").select("row.*", position)
 
 
 def plan_mix(
@@ -48,26 +43,59 @@ def plan_mix(
 
     ``weights`` maps sources to weights, or is a table of ``source`` and ``weight``. Sources share
     the budget by weight, but none is read more than ``max_epochs`` times; what it cannot supply
-    goes to the others. The result has ``doc_id``, ``source``, ``size`` in words, the source's
+    goes to the others. Each row gets ``doc_id``, ``source``, ``size`` in words, the source's
     ``source_size`` and ``target``, and ``positions``: the document's places in the stream, from 0.
 
     A null text has no words, and null is a source like any other. A source without words or without
-    a positive weight has target 0 and is not read. Rows that share ``doc_id`` and ``source`` are
-    one document of their summed size. Equal finish times go by source, so reruns agree.
+    a positive weight has target 0 and is not read. Different texts under one id, null included, are
+    different documents. Rows that repeat id, source and text all count, are taken together and
+    share their places. Equal finish times go by source, so reruns agree.
     """
+    rows = materialise(_row_sizes(docs))
+    places = materialise(_places(rows, weights, budget_ratio, max_epochs, seed))
+    return lookup(rows, places, "identity").select(
+        "identity.doc_id", "identity.source", "size", "source_size", "target", "positions"
+    )
+
+
+def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
+    """Deal out the weights of ``pattern`` in turn to the sources, by code point and null last."""
+    sources = materialise(docs.select("source").distinct())
+    ranked = with_running_sums(sources, [F.isnull("source"), "source"], rank=F.lit(1))
+    turn = ((F.col("rank") - 1) % len(pattern)).cast("int")
+    return ranked.select("source", F.get(F.lit(list(pattern)), turn).alias("weight"))
+
+
+def _identity() -> Column:
+    """What tells documents apart, as a join key in which null equals null."""
+    return F.struct("doc_id", "source", F.xxhash64("text").alias("digest")).alias("identity")
+
+
+def _row_sizes(docs: DataFrame) -> DataFrame:
+    words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0))
+    return docs.select(_identity(), words.cast("long").alias("size"))
+
+
+def _places(
+    rows: DataFrame, weights: Weights, budget_ratio: float, max_epochs: int, seed: int
+) -> DataFrame:
+    """The ``source_size``, ``target`` and ``positions`` of each distinct ``identity``."""
     if budget_ratio < 0 or max_epochs < 1:
         raise ValueError("budget_ratio must not be negative, and max_epochs must be at least 1")
-    words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0))
-    sizes = materialise(docs.groupBy("doc_id", _origin()).agg(F.sum(words).alias("size")))
+    sizes = materialise(
+        rows.select("identity.*", "size")
+        .groupBy("doc_id", "digest", _origin())
+        .agg(F.sum("size").alias("size"))
+    )
     budget = budget_ratio * (sizes.agg(F.sum("size")).first()[0] or 0)
     sources = _source_targets(sizes, weights, budget, max_epochs)
 
     queued = checkpoint(
         lookup(sizes, sources, "origin")
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(max_epochs))))
-        .withColumn("draw", F.xxhash64("doc_id", "epoch", F.lit(seed)))
+        .withColumn("draw", F.xxhash64("doc_id", "digest", "epoch", F.lit(seed)))
     )
-    queue_order = ["queue", "epoch", "draw", "doc_id"]
+    queue_order = ["queue", "epoch", "draw", "doc_id", "digest"]
     # Finish times are scaled so that every source reaches its target at time 1.
     finish = F.try_divide(F.col("queued") - F.col("queued_before"), F.col("target"))
     timed = checkpoint(
@@ -77,19 +105,12 @@ def plan_mix(
     )
     stream = with_running_sums(timed, ["finish", *queue_order], sent=F.col("size"), place=F.lit(1))
     is_taken = (F.col("target") > 0) & (F.col("sent") - F.col("size") / 2 <= budget)
-    return stream.groupBy("doc_id", "origin.source", "size", "source_size", "target").agg(
+    identity = F.struct("doc_id", "origin.source", "digest").alias("identity")
+    return stream.groupBy(identity, "source_size", "target").agg(
         F.sort_array(F.collect_list(F.when(is_taken, F.col("place") - 1))).alias("positions")
     )
 
 
-def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """Deal out the weights of ``pattern`` in turn to the sources, by code point and null last."""
-    sources = materialise(docs.select("source").distinct())
-    ranked = with_running_sums(sources, [F.isnull("source"), "source"], rank=F.lit(1))
-    turn = ((F.col("rank") - 1) % len(pattern)).cast("int")
-    return ranked.select("source", F.get(F.lit(list(pattern)), turn).alias("weight"))
-
-
 def _origin() -> Column:
     """The source as a join key. Inside a struct, null equals null."""
     return F.struct("source").alias("origin")

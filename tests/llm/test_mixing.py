@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.llm import queries
 from reelrank.llm.mixing import mix_sources, plan_mix, repeating_weights
@@ -56,6 +57,35 @@ def test_every_prefix_keeps_the_proportions_under_any_partitioning(spark):
     assert rare[:100] != sorted(rare[:100])
 
 
+def test_texts_without_an_id_are_drawn_one_by_one(spark):
+    rows = [(None, f"text {n}", "hot" if n % 4 else "rare") for n in range(400)]
+    mixed = mix_sources(corpora.documents(spark, rows), {"hot": 1, "rare": 1}, budget_ratio=0.25)
+    assert corpora.bag(mixed.select("source")) == {("hot",): 50, ("rare",): 50}
+
+
+def test_every_row_is_planned_with_its_own_size(spark):
+    docs = corpora.documents(spark, corpora.odd_rows())
+    plan = plan_mix(docs, repeating_weights(docs, (3, 1, 2)))
+    assert corpora.bag(plan.select("doc_id", "size", "source")) == corpora.bag(
+        (doc_id, len((text or "").encode().split()), source)
+        for doc_id, text, source in corpora.odd_rows()
+    )
+
+
+def test_a_much_repeated_row_is_spread_over_tasks(spark, session_settings):
+    session_settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    rows = 900 * [(0, "again")] + [(n, "once") for n in range(1, 101)]
+    mixed = mix_sources(corpora.documents(spark, rows, 8), {"web": 1}, budget_ratio=2)
+    placed = mixed.select("doc_id", "text", F.spark_partition_id().alias("task")).collect()
+    assert corpora.bag(row[:2] for row in placed) == corpora.bag(2 * rows)
+    assert max(Counter(row.task for row in placed).values()) < len(placed) / 2
+
+
 def test_odd_rows(spark):
     docs = corpora.with_clashing_columns(corpora.documents(spark, corpora.odd_rows()))
     weights = dict(repeating_weights(docs, (3, 1, 2)).collect())
