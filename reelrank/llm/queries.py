@@ -120,10 +120,10 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's size in bytes, in the tokenizer's tokens and in its best unigram pieces."""
+    """Each document's size in bytes and in tokens of the default tokenizer."""
     n_bytes = F.length(text_bytes()).cast("long").alias("n_bytes")
     counted = count_tokens(read_table(spark, data_dir, "documents"))
-    return counted.select("doc_id", n_bytes, "n_tokens", "n_unigram_tokens")
+    return counted.select("doc_id", n_bytes, "n_tokens")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ import heapq
 import math
 import os
 import re
+import string
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import lru_cache
 from itertools import pairwise
 from operator import itemgetter
@@ -22,11 +23,10 @@ from pathlib import Path
 
 import ahocorasick
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from reelrank.llm import row_functions
-from reelrank.llm.columns import spare_name, text_bytes
+from reelrank.llm.columns import text_bytes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # The words, and the pairs of pieces, that a worker remembers; and the longest such word.
@@ -40,18 +40,16 @@ _SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 _WORD_END = re.compile(rf"(?<!{_SPACE})(?={_SPACE})|\Z")
 _NO_PATH = (-math.inf, 0, False)
-# A word's two counts are the digits of one number in this base, so that one sum adds up both.
-_BASE = 1 << 36
-_OUTPUTS = ("n_tokens", "n_unigram_tokens")
 
 
-def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Add the ``n_tokens`` and ``n_unigram_tokens`` of each ``text``.
+def count_tokens(
+    docs: DataFrame, model_path: str | None = None, as_unigram: bool = False
+) -> DataFrame:
+    """Add ``n_tokens``: the length of the tokenizer's encoding of each ``text``.
 
-    ``n_tokens`` is the length of the tokenizer's own encoding. ``n_unigram_tokens`` is that of the
-    segmentation with the best sum of scores, which differs from it only for a BPE model.
     ``model_path`` is a unigram or BPE model of SentencePiece on the submitting machine, by default
-    one in the folder ``TOKENIZER_DIR``.
+    one in the folder ``TOKENIZER_DIR``. ``as_unigram`` counts the segmentation with the best sum of
+    scores for a BPE model too. User-defined symbols are treated as ordinary pieces.
 
     Null and empty texts have no tokens, and no start or end token is added. The spelling of a
     control token is ordinary text. Each row is counted on its own, without a shuffle.
@@ -60,18 +58,12 @@ def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     # A Python worker keeps a broadcast between tasks, and with it the words that it has counted.
     shared = docs.sparkSession.sparkContext.broadcast({"model": model})
 
-    def prepare() -> Callable[[bytes], tuple[int, int]]:
+    def prepare() -> Callable[[bytes], int]:
         if "counter" not in shared.value:
-            shared.value["counter"] = TokenCounter(shared.value["model"])
+            shared.value["counter"] = TokenCounter(shared.value["model"], as_unigram)
         return shared.value["counter"].count
 
-    counts = spare_name(docs, "counts")
-    result_type = f"struct<{', '.join(f'{name}: bigint' for name in _OUTPUTS)}>"
-    return (
-        docs.withColumn(counts, row_functions.per_row(prepare, result_type, text_bytes()))
-        .withColumns({name: F.col(counts)[name] for name in _OUTPUTS})
-        .drop(counts)
-    )
+    return docs.withColumn("n_tokens", row_functions.per_row(prepare, "bigint", text_bytes()))
 
 
 class TokenCounter(dict):
@@ -81,7 +73,7 @@ class TokenCounter(dict):
     byte pieces, and otherwise one token for a whole run.
     """
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, as_unigram: bool = False):
         self._processor = processor = SentencePieceProcessor(model_proto=model)
         ids = range(processor.get_piece_size())
         special = processor.is_control, processor.is_unknown, processor.is_byte, processor.is_unused
@@ -101,26 +93,26 @@ class TokenCounter(dict):
         # Every path passes between two words, unless a piece or an unknown run can span them.
         self._words_are_independent = _SPACE in scores and all(map(_WORD.fullmatch, scores))
         self._lines_are_independent = self._has_bytes and "\n" not in "".join(scores)
-        self._is_unigram = _is_unigram(processor)
+        self._loose_sign = _loose_sign_pattern(scores)
+        self._by_scores = as_unigram or _is_unigram(processor)
         self._merges_of = lru_cache(MAX_REMEMBERED)(self._merge_steps)
         self._can_follow = lru_cache(MAX_REMEMBERED)(self._merges_keep_apart)
 
-    def count(self, text: bytes) -> tuple[int, int]:
-        """The tokens of a whole text by the model's own rule, and by the unigram rule."""
+    def count(self, text: bytes) -> int:
+        """The tokens of a whole text."""
         batches = self._word_batches(self._processor.normalize(text.decode(errors="replace")))
-        return divmod(sum(sum(map(self.__getitem__, words)) for words in batches), _BASE)
+        return sum(sum(map(self.__getitem__, words)) for words in batches)
 
     def __missing__(self, word: str) -> int:
         if len(self) >= MAX_REMEMBERED:
             self.clear()
-        by_scores = self._viterbi(word)
-        counts = (by_scores if self._is_unigram else self._follow_merges(word)) * _BASE + by_scores
+        n_tokens = self._viterbi(word) if self._by_scores else self._follow_merges(word)
         if len(word) <= MAX_REMEMBERED_LENGTH:
-            self[word] = counts
-        return counts
+            self[word] = n_tokens
+        return n_tokens
 
     def _word_batches(self, normalised: str) -> Iterator[list[str]]:
-        """Cut before each run of space marks. Normalised text has no plain spaces of its own."""
+        """Cut before runs of space marks and loose signs. Normalised text has no plain spaces."""
         if not self._words_are_independent:
             yield [normalised]
             return
@@ -128,6 +120,7 @@ class TokenCounter(dict):
         while start < len(normalised):
             end = _WORD_END.search(normalised, start + row_functions.PIECE_SIZE).end()
             part = normalised[start:end].replace(_SPACE, f" {_SPACE}").replace(f"{_SPACE} ", _SPACE)
+            part = self._loose_sign.sub(r" \g<0>", part)
             yield (part.replace("\n", " \n ") if self._lines_are_independent else part).split(" ")
             start = end
 
@@ -208,6 +201,16 @@ class TokenCounter(dict):
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
 
+def _loose_sign_pattern(pieces: Collection[str]) -> re.Pattern:
+    """Matches a sign that no piece joins to the character before it.
+
+    Cutting there changes no count, and a word is remembered once, whichever sign follows it.
+    """
+    signs = "".join(sign for sign in string.punctuation if sign in pieces)
+    joined = "".join({a for piece in pieces for a, b in pairwise(piece) if b in signs})
+    return re.compile(f"[{re.escape(signs)}](?<![ {re.escape(joined)}].)" if signs else "(?!)")
+
+
 def _is_unigram(processor: SentencePieceProcessor) -> bool:
     """The processor does not name its kind of model, but only a unigram model ranks encodings."""
     try:

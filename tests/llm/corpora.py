@@ -13,7 +13,7 @@ CLASHING = (
     *("row", "end", "first", "digest", "range_index", "index", "key", "identity", "copy", "leader"),
     *("found", "document", "spans", "slots", "origin", "candidates", "value", "c", "node", "label"),
     *("count", "start", "variant", "weight", "items", "_salt", "Found_", "a.b", "with space"),
-    *("counts", "positions"),
+    "positions",
 )
 
 

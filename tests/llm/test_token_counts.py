@@ -34,15 +34,18 @@ def merge_model(scores):
 
 
 @pytest.fixture(scope="module")
-def library_counts():
-    """Counts by SentencePiece, and by the unigram encoder of tokenizers over the same pieces."""
+def library_count():
+    """Counts by SentencePiece, or by the unigram encoder of tokenizers over the same pieces."""
     processor = SentencePieceProcessor(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
     pieces = [(processor.id_to_piece(n), processor.get_score(n)) for n in range(len(processor))]
     tokenizer = Tokenizer(models.Unigram(pieces, processor.unk_id(), byte_fallback=True))
-    return lambda text: (
-        len(processor.encode(text or "")),
-        len(tokenizer.encode(processor.normalize(text or ""))),
-    )
+
+    def count(text, as_unigram=False):
+        if as_unigram:
+            return len(tokenizer.encode(processor.normalize(text or "")))
+        return len(processor.encode(text or ""))
+
+    return count
 
 
 @settings(max_examples=500, deadline=None)
@@ -53,7 +56,7 @@ def library_counts():
 def test_ties_and_unknown_runs_are_settled_as_in_sentencepiece(scores, text):
     model = unigram_model(scores)
     expected = SentencePieceProcessor(model_proto=model).encode(text)
-    assert TokenCounter(model).count(text.encode()) == (len(expected), len(expected))
+    assert TokenCounter(model).count(text.encode()) == len(expected)
 
 
 @settings(max_examples=1000, deadline=None)
@@ -66,44 +69,62 @@ def test_ties_and_unknown_runs_are_settled_as_in_sentencepiece(scores, text):
 def test_merge_order_and_its_ties_are_settled_as_in_sentencepiece(merges, text):
     model = merge_model(dict.fromkeys("ab▁", -9) | merges)
     expected = SentencePieceProcessor(model_proto=model).encode(text)
-    assert TokenCounter(model).count(text.encode())[0] == len(expected)
+    assert TokenCounter(model).count(text.encode()) == len(expected)
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    st.dictionaries(st.text("ab.]▁", min_size=2, max_size=3), st.integers(-4, -1)),
+    st.text("ab.], ", max_size=30),
+    st.sampled_from([unigram_model, merge_model]),
+)
+def test_signs_are_cut_off_only_where_no_piece_spans_them(longer, text, build):
+    model = build(dict.fromkeys("ab.]▁", -9) | longer)
+    expected = SentencePieceProcessor(model_proto=model).encode(text)
+    assert TokenCounter(model).count(text.encode()) == len(expected)
 
 
 def test_an_early_merge_can_rule_out_the_shortest_segmentation():
     scores = dict.fromkeys("▁abcd", -9) | {"bc": -1, "ab": -2, "cd": -3}
-    by_merges, by_scores = ["▁", "a", "bc", "d"], ["▁", "ab", "cd"]
-    assert TokenCounter(merge_model(scores)).count(b"abcd") == (len(by_merges), len(by_scores))
+    assert TokenCounter(merge_model(scores)).count(b"abcd") == len(["▁", "a", "bc", "d"])
+    assert TokenCounter(unigram_model(scores)).count(b"abcd") == len(["▁", "ab", "cd"])
 
 
-def test_forgetting_words_and_cutting_texts_change_no_count(monkeypatch, library_counts):
+def test_forgetting_words_and_cutting_texts_change_no_count(monkeypatch, library_count):
     monkeypatch.setattr("reelrank.llm.row_functions.PIECE_SIZE", 50)
     monkeypatch.setattr("reelrank.llm.token_counts.MAX_REMEMBERED", 10)
     counter = TokenCounter(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes())
     text = 2 * f"{corpora.prose(1, 300)}  \n\n"
-    assert counter.count(text.encode()) == library_counts(text)
+    assert counter.count(text.encode()) == library_count(text)
 
 
 def test_a_tie_goes_to_the_longest_last_piece():
     scores = {"▁": -1, "a": -1, "b": -1, "c": -1, "▁ab": -3, "bc": -2}
-    assert TokenCounter(unigram_model(scores)).count(b"abc")[0] == len(["▁", "a", "bc"])
+    assert TokenCounter(unigram_model(scores)).count(b"abc") == len(["▁", "a", "bc"])
 
 
-def test_the_sample_corpus_matches_a_full_encoder(spark, small_dir, library_counts):
+def test_the_sample_corpus_matches_a_full_encoder(spark, small_dir, library_count):
     assert corpora.bag(queries.token_counts(spark, small_dir)) == corpora.bag(
-        (doc["doc_id"], len(doc["text"].encode()), *library_counts(doc["text"]))
+        (doc["doc_id"], len(doc["text"].encode()), library_count(doc["text"]))
         for doc in rows_of(small_dir, "documents")
     )
 
 
-def test_odd_rows(spark, monkeypatch, library_counts):
+def test_the_unigram_reading_matches_a_full_encoder(spark, small_dir, library_count):
+    docs = queries.read_table(spark, small_dir, "documents")
+    rows = count_tokens(docs, as_unigram=True).collect()
+    assert [row.n_tokens for row in rows] == [library_count(row.text, True) for row in rows]
+
+
+@pytest.mark.parametrize("as_unigram", [False, True])
+def test_odd_rows(spark, monkeypatch, library_count, as_unigram):
     monkeypatch.setattr("reelrank.llm.row_functions.PIECE_SIZE", 50)
     monkeypatch.setattr("reelrank.llm.token_counts.MAX_REMEMBERED", 10)
     given_rows = [*corpora.odd_rows(), (8, "x" * 50_000), (9, "a" + " " * 99 + "▁b  \n\n🦩 ")]
     docs = corpora.with_clashing_columns(corpora.documents(spark, given_rows))
-    rows = count_tokens(docs).collect()
+    rows = count_tokens(docs, as_unigram=as_unigram).collect()
     assert len(rows) == len(given_rows)
-    counts = [(row.n_tokens, row.n_unigram_tokens) for row in rows]
-    assert counts == [library_counts(row.text) for row in rows]
+    assert [row.n_tokens for row in rows] == [library_count(row.text, as_unigram) for row in rows]
     corpora.assert_clashing_columns_kept(rows)
 
 
