@@ -1,5 +1,6 @@
 """Where intermediate results go, and what is left behind."""
 
+import time
 from unittest.mock import MagicMock
 
 import pytest
@@ -65,6 +66,24 @@ def test_a_checkpointed_chain_keeps_its_rows_and_its_partitioning(spark, capsys)
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_a_chain_is_read_only_from_its_finished_checkpoint(spark, session_settings):
+    session_settings({"spark.sql.adaptive.enabled": "true"})
+    computed = spark.sparkContext.accumulator(0)
+
+    def slowly(batches):
+        time.sleep(1)
+        computed.add(1)
+        yield from batches
+
+    queue = CheckpointQueue()
+    first = queue.add(spark.range(100).repartition(2).mapInArrow(slowly, "id bigint"))
+    second = queue.add(first.repartitionByRange(3, "id"))
+    queue.wait()
+    assert sorted(row.id for row in second.collect()) == list(range(100))
+    assert computed.value == 2
+    assert spark.conf.get("spark.sql.adaptive.enabled", None) == "true"
+
+
 def test_a_chain_that_fails_in_the_background_is_reported(spark):
     queue = CheckpointQueue()
     queue.add(spark.range(3).selectExpr("1 / id"))
