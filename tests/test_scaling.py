@@ -49,3 +49,17 @@ def test_a_warm_start_leaves_blocks_in_place_in_an_adaptive_session(
         blocks.checkpoints.wait()
         als.Training(blocks, [als.Fit(2)]).start_from(given).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_the_quarters_of_a_backtest_share_their_passes(spark, monkeypatch):
+    monkeypatch.setattr(als, "CORE_CELLS", 400_000 // core_count(spark))
+    waves = []
+
+    def recorded(*arguments):
+        waves.extend(als.score_fits(*arguments))
+        return waves
+
+    monkeypatch.setattr(tuning, "score_fits", recorded)
+    rows = sorted(tuning.temporal_backtest(few_movies(spark, 365 * 55), iterations=1).collect())
+    assert [(row.n_train / 55, row.n_test / 55) for row in rows] == [(90, 91), (181, 92), (273, 92)]
+    assert len(waves) == 1
