@@ -63,3 +63,14 @@ def test_the_quarters_of_a_backtest_share_their_passes(spark, monkeypatch):
     rows = sorted(tuning.temporal_backtest(few_movies(spark, 365 * 55), iterations=1).collect())
     assert [(row.n_train / 55, row.n_test / 55) for row in rows] == [(90, 91), (181, 92), (273, 92)]
     assert len(waves) == 1
+
+
+def test_the_overall_error_never_sorts_the_ratings(spark, awkward_dir, as_if_huge, capsys):
+    assert salted_joins(evaluation.overall_rmse(spark, awkward_dir), capsys) == {"ShuffledHashJoin"}
+
+
+def test_vectors_too_large_for_a_hash_table_are_joined_by_sorting(
+    spark, awkward_dir, as_if_huge, monkeypatch, capsys
+):
+    monkeypatch.setattr("reelrank.operators.relational._MAX_HASHED_BYTES", 1)
+    assert salted_joins(evaluation.overall_rmse(spark, awkward_dir), capsys) == {"SortMergeJoin"}
