@@ -51,6 +51,13 @@ def test_a_warm_start_leaves_blocks_in_place_in_an_adaptive_session(
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_a_promotion_reads_and_splits_the_ratings_once(spark, tmp_path):
+    training.fit_and_save(few_movies(spark, 500), str(tmp_path), rank=2, iterations=1)
+    ratings, n_read = counting_reads(few_movies(spark, 500))
+    assert training.retrain_and_promote(ratings, str(tmp_path), rank=2).first().n_compared > 0
+    assert n_read.value == 500
+
+
 def test_the_quarters_of_a_backtest_share_their_passes(spark, monkeypatch):
     monkeypatch.setattr(als, "CORE_CELLS", 400_000 // core_count(spark))
     waves = []
