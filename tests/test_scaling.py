@@ -40,6 +40,19 @@ def counting_reads(ratings):
     return ratings.mapInArrow(count, ratings.schema), n_read
 
 
+def test_folds_over_a_small_catalogue_share_their_passes(spark, monkeypatch):
+    monkeypatch.setattr(als, "CORE_CELLS", 400_000 // core_count(spark))
+    grid = tuning.Grid(ranks=(10,), reg_params=(0.1,), n_folds=3, iterations=1)
+    assert [len(wave) for wave in tuning.cross_validate(few_movies(spark), grid)] == [3]
+
+
+def test_cross_validation_reads_the_training_rows_once(spark, tmp_path):
+    ratings, n_read = counting_reads(few_movies(spark, 500))
+    grid = tuning.Grid(ranks=(2,), reg_params=(0.1,), n_folds=2, iterations=1)
+    assert len(training.resumable_cross_validation(ratings, grid, str(tmp_path))) == 2
+    assert n_read.value == 500
+
+
 def test_a_warm_start_leaves_blocks_in_place_in_an_adaptive_session(
     spark, session_settings, capsys
 ):
