@@ -94,3 +94,9 @@ def test_vectors_too_large_for_a_hash_table_are_joined_by_sorting(
 ):
     monkeypatch.setattr("reelrank.operators.relational._MAX_HASHED_BYTES", 1)
     assert salted_joins(evaluation.overall_rmse(spark, awkward_dir), capsys) == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize("side", ["user", "movie"])
+def test_folding_in_never_sorts_the_ratings(spark, awkward_dir, as_if_huge, capsys, side):
+    data = Dataset(spark, awkward_dir)
+    assert salted_joins(fold_in(data.model, data.ratings, side), capsys) == {"ShuffledHashJoin"}
