@@ -100,3 +100,8 @@ def test_vectors_too_large_for_a_hash_table_are_joined_by_sorting(
 def test_folding_in_never_sorts_the_ratings(spark, awkward_dir, as_if_huge, capsys, side):
     data = Dataset(spark, awkward_dir)
     assert salted_joins(fold_in(data.model, data.ratings, side), capsys) == {"ShuffledHashJoin"}
+
+
+def test_calibration_never_sorts_the_ratings(spark, awkward_dir, as_if_huge, capsys):
+    calibration = evaluation.prediction_calibration(spark, awkward_dir)
+    assert salted_joins(calibration, capsys) == {"ShuffledHashJoin"}
