@@ -105,3 +105,8 @@ def test_folding_in_never_sorts_the_ratings(spark, awkward_dir, as_if_huge, caps
 def test_calibration_never_sorts_the_ratings(spark, awkward_dir, as_if_huge, capsys):
     calibration = evaluation.prediction_calibration(spark, awkward_dir)
     assert salted_joins(calibration, capsys) == {"ShuffledHashJoin"}
+
+
+def test_error_quantiles_never_sort_the_ratings(spark, awkward_dir, as_if_huge, capsys):
+    quantiles = evaluation.error_quantiles(spark, awkward_dir)
+    assert salted_joins(quantiles, capsys) == {"ShuffledHashJoin"}
