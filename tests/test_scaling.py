@@ -110,3 +110,8 @@ def test_calibration_never_sorts_the_ratings(spark, awkward_dir, as_if_huge, cap
 def test_error_quantiles_never_sort_the_ratings(spark, awkward_dir, as_if_huge, capsys):
     quantiles = evaluation.error_quantiles(spark, awkward_dir)
     assert salted_joins(quantiles, capsys) == {"ShuffledHashJoin"}
+
+
+def test_lists_for_newcomers_never_sort_the_ratings(spark, awkward_dir, as_if_huge, capsys):
+    lists = recommending.recommend_for_new_users(spark, awkward_dir)
+    assert salted_joins(lists, capsys) == {"ShuffledHashJoin"}
