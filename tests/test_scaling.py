@@ -85,6 +85,23 @@ def test_the_quarters_of_a_backtest_share_their_passes(spark, monkeypatch):
     assert len(waves) == 1
 
 
+def test_mllib_sends_user_vectors_to_few_movie_blocks(spark, session_settings, monkeypatch):
+    session_settings({"spark.sql.shuffle.partitions": str(3 * core_count(spark))})
+    fit, blocks = mllib.ALS.fit, []
+
+    def recorded(estimator, rows):
+        blocks.append((estimator.getNumUserBlocks(), estimator.getNumItemBlocks()))
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(mllib.ALS, "fit", recorded)
+    cores = core_count(spark)
+    mllib.fit_with_mllib(few_movies(spark, 20 * cores), iterations=1)
+    assert blocks == [(3 * cores, cores)]
+    monkeypatch.setattr(mllib, "MAX_BLOCK_ROWS", 10)
+    mllib.fit_with_mllib(few_movies(spark, 20 * cores), iterations=1)
+    assert blocks[1] == (3 * cores, 2 * cores)
+
+
 def test_the_overall_error_never_sorts_the_ratings(spark, awkward_dir, as_if_huge, capsys):
     assert salted_joins(evaluation.overall_rmse(spark, awkward_dir), capsys) == {"ShuffledHashJoin"}
 
