@@ -85,6 +85,20 @@ def test_the_quarters_of_a_backtest_share_their_passes(spark, monkeypatch):
     assert len(waves) == 1
 
 
+def jobs_of_a_fit(spark, path, **options) -> int:
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", str(path))
+    try:
+        training.fit_and_save(few_movies(spark, 500), str(path), rank=2, **options)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(path)))
+
+
+def test_a_refresh_does_not_plan_again_after_every_stage(spark, session_settings, tmp_path):
+    session_settings({"spark.sql.adaptive.enabled": "true"})
+    assert 0 < jobs_of_a_fit(spark, tmp_path) < 14
+
+
 def test_mllib_sends_user_vectors_to_few_movie_blocks(spark, session_settings, monkeypatch):
     session_settings({"spark.sql.shuffle.partitions": str(3 * core_count(spark))})
     fit, blocks = mllib.ALS.fit, []
