@@ -99,6 +99,12 @@ def test_a_refresh_does_not_plan_again_after_every_stage(spark, session_settings
     assert 0 < jobs_of_a_fit(spark, tmp_path) < 14
 
 
+def test_a_live_retraining_does_not_plan_again_after_every_stage(spark, session_settings, tmp_path):
+    session_settings({"spark.sql.adaptive.enabled": "true"})
+    start = als.fit_model(few_movies(spark, 500), rank=2, iterations=1)
+    assert 0 < jobs_of_a_fit(spark, tmp_path, iterations=5, start=start) < 14
+
+
 def test_mllib_sends_user_vectors_to_few_movie_blocks(spark, session_settings, monkeypatch):
     session_settings({"spark.sql.shuffle.partitions": str(3 * core_count(spark))})
     fit, blocks = mllib.ALS.fit, []
