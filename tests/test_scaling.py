@@ -105,6 +105,16 @@ def test_a_live_retraining_does_not_plan_again_after_every_stage(spark, session_
     assert 0 < jobs_of_a_fit(spark, tmp_path, iterations=5, start=start) < 14
 
 
+def test_a_refit_gives_the_same_vectors_in_an_adaptive_session(spark, session_settings):
+    weights = []
+    for adaptive in ("false", "true"):
+        session_settings({"spark.sql.adaptive.enabled": adaptive})
+        model = als.fit_model(few_movies(spark, 500), rank=20, iterations=6)
+        weights.append([row.weight for row in sorted(model.weights().collect())])
+    assert len(weights[0]) == 107 * 20
+    assert weights[1] == pytest.approx(weights[0], abs=1e-5)
+
+
 def test_mllib_sends_user_vectors_to_few_movie_blocks(spark, session_settings, monkeypatch):
     session_settings({"spark.sql.shuffle.partitions": str(3 * core_count(spark))})
     fit, blocks = mllib.ALS.fit, []
