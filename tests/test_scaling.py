@@ -162,3 +162,15 @@ def test_error_quantiles_never_sort_the_ratings(spark, awkward_dir, as_if_huge,
 def test_lists_for_newcomers_never_sort_the_ratings(spark, awkward_dir, as_if_huge, capsys):
     lists = recommending.recommend_for_new_users(spark, awkward_dir)
     assert salted_joins(lists, capsys) == {"ShuffledHashJoin"}
+
+
+@pytest.mark.parametrize("n_lost_lanes", [1, 2])
+def test_a_fit_is_never_scored_without_one_of_its_blocks(spark, monkeypatch, n_lost_lanes):
+    monkeypatch.setattr(als, "core_count", lambda _: 2)
+    with als.blocked(few_movies(spark, 500).withColumn("part", F.lit(0)), 2, 2) as blocks:
+        fits = als.Training(blocks, [als.Fit(2, 0.1), als.Fit(2, 0.2)])
+        *_, replies = fits.iterate(fits.start_at_random(1), 1)
+        assert [score.n_train for score in fits.scores(replies).values()] == [500, 500]
+        lost = [lane * blocks.n_blocks for lane in range(n_lost_lanes)]
+        with pytest.raises(Exception, match="Asked for 7 movie vectors, got no reply"):
+            fits.scores(replies.where(~F.col("slot").isin(lost)))
