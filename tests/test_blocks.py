@@ -65,3 +65,13 @@ def test_many_short_vectors_are_solved_without_a_call_for_each(monkeypatch):
     monkeypatch.setattr(least_squares, "_LOCKSTEP_OWNERS", 1)
     monkeypatch.delattr(np.linalg, "solve")
     np.testing.assert_allclose(solve_normal_equations(*problems), expected, atol=1e-8)
+
+
+def test_tiles_hold_every_rating_without_an_index_for_each():
+    block = als_blocks.unpack_block(packed(*random_ratings(90_000)))
+    for tiles, partner in ((block.user_tiles, block.movie), (block.movie_tiles, block.user)):
+        assert sum(np.count_nonzero(tile.partner) for tile in tiles) == len(partner)
+        total = sum((tile.partner * tile.rating).sum() for tile in tiles)
+        assert total == pytest.approx((partner + 1) @ block.mean)
+        n_bytes = sum(column.nbytes for tile in tiles for column in tile[:5])
+        assert n_bytes < 15 * sum(tile.partner.size for tile in tiles)
