@@ -75,3 +75,13 @@ def test_tiles_hold_every_rating_without_an_index_for_each():
         assert total == pytest.approx((partner + 1) @ block.mean)
         n_bytes = sum(column.nbytes for tile in tiles for column in tile[:5])
         assert n_bytes < 15 * sum(tile.partner.size for tile in tiles)
+
+
+def test_parcels_are_short_and_reach_the_block_of_their_users():
+    user, movie, part, rating = random_ratings(9_000)
+    rows = pa.table({"keys": np.column_stack((user % 3, user, movie, part)).tolist()})
+    (parcels,) = als_blocks.address_ratings(rows.append_column("rating", [rating]).to_batches())
+    users = [np.frombuffer(ids, np.int64) for ids in parcels["user_id"].to_pylist()]
+    assert [set(ids % 3) for ids in users] == [{block} for block in parcels["block"].to_pylist()]
+    assert sum(map(len, users)) == len(set(zip(user, movie)))
+    assert max(parcels.slice(row, 1).nbytes for row in range(len(parcels))) < 7_000

@@ -3,8 +3,9 @@
 import time
 from unittest.mock import MagicMock
 
+import pyarrow as pa
 import pytest
-from pyspark import StorageLevel
+from pyspark import StorageLevel, TaskContext
 
 from reelrank.runtime import (
     CheckpointQueue,
@@ -89,3 +90,19 @@ def test_a_chain_that_fails_in_the_background_is_reported(spark):
     queue.add(spark.range(3).selectExpr("1 / id"))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         queue.wait()
+
+
+def test_only_a_chain_of_short_rows_is_batched_without_measuring(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def byte_limit(batches):
+        for _ in batches:
+            limit = TaskContext.get().getLocalProperty(setting)
+            yield pa.record_batch({"limit": pa.array([limit], pa.string())})
+
+    queue, rows = CheckpointQueue(), spark.range(1)
+    short = queue.add(rows.mapInArrow(byte_limit, "limit string"), short_rows=True)
+    other = queue.add(rows.mapInArrow(byte_limit, "limit string"))
+    queue.wait()
+    assert (short.first().limit, other.first().limit) == (str(2**31 - 1), None)
+    assert spark.sparkContext.getLocalProperty(setting) is None
