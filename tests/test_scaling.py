@@ -174,3 +174,20 @@ def test_a_fit_is_never_scored_without_one_of_its_blocks(spark, monkeypatch, n_l
         lost = [lane * blocks.n_blocks for lane in range(n_lost_lanes)]
         with pytest.raises(Exception, match="Asked for 7 movie vectors, got no reply"):
             fits.scores(replies.where(~F.col("slot").isin(lost)))
+
+
+def test_a_warm_start_reports_its_progress_without_repeating_it(spark, monkeypatch):
+    ratings, solve_users = few_movies(spark, 500), als.solve_users
+    model = als.fit_model(ratings, rank=2, iterations=1)
+    n_solved = spark.sparkContext.accumulator(0)
+
+    def counted(block, *arguments):
+        n_solved.add(len(block.user_ids))
+        return solve_users(block, *arguments)
+
+    monkeypatch.setattr(als, "solve_users", counted)
+    _, progress = tuning.refit(model, ratings, iterations=7)
+    numbers, objectives, _ = zip(*progress.collect())
+    assert numbers == tuple(range(8))
+    assert list(objectives) == sorted(set(objectives), reverse=True)
+    assert n_solved.value == 100 * (7 + 1)
