@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import als, mllib, tuning
+from reelrank.operators.evaluation import calibration as calibrate
 from reelrank.operators.fold_in import fold_in
+from reelrank.operators.model import FactorModel
 from reelrank.plans import training
 from reelrank.queries import evaluation, recommending
 from reelrank.runtime import core_count
@@ -191,3 +193,25 @@ def test_a_warm_start_reports_its_progress_without_repeating_it(spark, monkeypat
     assert numbers == tuple(range(8))
     assert list(objectives) == sorted(set(objectives), reverse=True)
     assert n_solved.value == 100 * (7 + 1)
+
+
+def model_of_ones(spark, n_users: int) -> FactorModel:
+    """Vectors for the first users and the seven movies, which predict 2 for every pair."""
+    users, movies = (
+        spark.range(n).selectExpr(f"id AS {key}", "array(1F, 1F) AS features")
+        for key, n in (("user_id", n_users), ("movie_id", 7))
+    )
+    return FactorModel(users, movies)
+
+
+@pytest.fixture
+def as_if_many_users(session_settings, monkeypatch):
+    """A few thousand vectors are too many for a broadcast or a hash table per shuffle partition."""
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "5000"})
+    monkeypatch.setattr("reelrank.operators.relational._MAX_HASHED_BYTES", 2_000)
+
+
+def test_calibration_adds_tasks_when_the_vectors_outgrow_them(spark, as_if_many_users, capsys):
+    result = calibrate(model_of_ones(spark, 3_000), few_movies(spark))
+    assert salted_joins(result, capsys) == {"ShuffledHashJoin"}
+    assert [row[:4] for row in result.collect()] == [(4, 15_000, 2, 2.5)]
