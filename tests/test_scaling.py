@@ -215,3 +215,14 @@ def test_calibration_adds_tasks_when_the_vectors_outgrow_them(spark, as_if_many_
     result = calibrate(model_of_ones(spark, 3_000), few_movies(spark))
     assert salted_joins(result, capsys) == {"ShuffledHashJoin"}
     assert [row[:4] for row in result.collect()] == [(4, 15_000, 2, 2.5)]
+
+
+def test_a_hot_user_is_spread_over_the_added_tasks(spark, as_if_many_users, monkeypatch):
+    monkeypatch.setattr("reelrank.operators.relational.task_count", lambda _: 8)
+    guest = spark.range(0, 4_000, numPartitions=40).selectExpr(
+        "id DIV 4000 AS user_id", "id % 7 AS movie_id"
+    )
+    scored = model_of_ones(spark, 20_000).predict(guest)
+    sizes = [row["count"] for row in scored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4_000
+    assert len(sizes) > 16
