@@ -226,3 +226,13 @@ def test_a_hot_user_is_spread_over_the_added_tasks(spark, as_if_many_users, monk
     sizes = [row["count"] for row in scored.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4_000
     assert len(sizes) > 16
+
+
+def test_folding_in_does_not_shuffle_the_ratings_of_known_users(
+    spark, as_if_many_users, monkeypatch
+):
+    monkeypatch.setattr(
+        "reelrank.operators.relational._is_hot", lambda *_: pytest.fail("Ratings were shuffled")
+    )
+    vectors = fold_in(model_of_ones(spark, 3_990), few_movies(spark), "user")
+    assert sorted(row[:2] for row in vectors.collect()) == [(n, 5) for n in range(3_990, 4_000)]
