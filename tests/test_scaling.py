@@ -9,6 +9,7 @@ from reelrank.operators import als, mllib, tuning
 from reelrank.operators.evaluation import calibration as calibrate
 from reelrank.operators.fold_in import fold_in
 from reelrank.operators.model import FactorModel
+from reelrank.operators.recommend import newcomer_recommendations
 from reelrank.plans import training
 from reelrank.queries import evaluation, recommending
 from reelrank.runtime import core_count
@@ -236,3 +237,12 @@ def test_folding_in_does_not_shuffle_the_ratings_of_known_users(
     )
     vectors = fold_in(model_of_ones(spark, 3_990), few_movies(spark), "user")
     assert sorted(row[:2] for row in vectors.collect()) == [(n, 5) for n in range(3_990, 4_000)]
+
+
+def test_lists_for_newcomers_need_only_their_own_history(spark, as_if_many_users):
+    ratings, n_read = counting_reads(few_movies(spark))
+    model = model_of_ones(spark, 3_999)
+    lists = newcomer_recommendations(model, ratings, model.movie_factors)
+    n_read_before = n_read.value
+    assert sorted(row[:3] for row in lists.collect()) == [(3_999, 1, 1), (3_999, 2, 2)]
+    assert n_read.value == n_read_before == 2 * 20_000
