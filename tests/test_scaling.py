@@ -12,6 +12,7 @@ from reelrank.operators.model import FactorModel
 from reelrank.operators.recommend import newcomer_recommendations
 from reelrank.plans import training
 from reelrank.queries import evaluation, recommending
+from reelrank.queries.training import select_best_model
 from reelrank.runtime import core_count
 from reelrank.sources.dataset import Dataset
 
@@ -246,3 +247,15 @@ def test_lists_for_newcomers_need_only_their_own_history(spark, as_if_many_users
     n_read_before = n_read.value
     assert sorted(row[:3] for row in lists.collect()) == [(3_999, 1, 1), (3_999, 2, 2)]
     assert n_read.value == n_read_before == 2 * 20_000
+
+
+def test_tuning_and_the_refit_share_one_split(spark, monkeypatch):
+    ratings, n_read = counting_reads(few_movies(spark, 500))
+
+    def score_by_rank(_, fits, *__):
+        yield {fit: als.Score(1, 1, 1, 1.0, float(fit.rank)) for fit in fits}
+
+    monkeypatch.setattr(tuning, "score_fits", score_by_rank)
+    monkeypatch.setattr("reelrank.queries.training._training_set", lambda *_: ratings)
+    assert select_best_model(spark, "unused").count() == 107
+    assert n_read.value == 500
