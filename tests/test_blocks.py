@@ -85,3 +85,23 @@ def test_parcels_are_short_and_reach_the_block_of_their_users():
     assert [set(ids % 3) for ids in users] == [{block} for block in parcels["block"].to_pylist()]
     assert sum(map(len, users)) == len(set(zip(user, movie)))
     assert max(parcels.slice(row, 1).nbytes for row in range(len(parcels))) < 7_000
+
+
+@pytest.mark.parametrize("n_movies", [3, 900])
+def test_a_solver_joins_the_messages_of_many_blocks(monkeypatch, n_movies):
+    user, movie, part, rating = random_ratings(30_000)
+    columns, parts, messages = (user, movie % n_movies, part, rating), (0, 1, 2), []
+    whole = als_blocks.unpack_block(packed(*columns))
+    start = als_blocks.random_vectors(whole.user_ids, 17, 1)
+    evidence = Evidence(whole.movie, whole.user, whole.weight, whole.mean, start)
+    expected = solve(evidence, n_movies, 0.1)
+    monkeypatch.setattr(least_squares, "_BATCH_CELLS", 500)
+    for number in range(4):
+        block = als_blocks.unpack_block(packed(*(c[user % 4 == number] for c in columns)))
+        start = als_blocks.random_vectors(block.user_ids, 17, 1)
+        sent = als_blocks.address_evidence(block, parts, start, 4 + number, 4, n_solvers=1)
+        assert sent["slot"].to_pylist() == [1]
+        messages += sent.to_batches()
+    replies = als_blocks.solve_movies(messages, 17, 0.1)
+    assert replies["slot"].to_pylist() == [4, 5, 6, 7, None]
+    np.testing.assert_allclose(als_blocks.read_replies(replies.slice(4))[1], expected, atol=1e-5)

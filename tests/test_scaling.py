@@ -259,3 +259,17 @@ def test_tuning_and_the_refit_share_one_split(spark, monkeypatch):
     monkeypatch.setattr("reelrank.queries.training._training_set", lambda *_: ratings)
     assert select_best_model(spark, "unused").count() == 107
     assert n_read.value == 500
+
+
+def test_long_user_vectors_are_not_copied_once_for_every_block(spark, monkeypatch):
+    monkeypatch.setattr(als, "core_count", lambda _: 2)
+    monkeypatch.setattr(als, "BLOCK_CELLS", 270_000)
+    ratings = spark.range(60_000).selectExpr(
+        "id DIV 20 AS user_id", "pmod(xxhash64(id), 300) AS movie_id", "3F AS rating", "0 AS part"
+    )
+    with als.blocked(ratings, 20) as blocks:
+        blocks.checkpoints.wait()
+        evidence = als.Training(blocks, [als.Fit(20)]).start_at_random(1)
+        n_bytes = evidence.agg(F.sum(F.length("user_vectors"))).first()[0]
+    assert blocks.n_blocks == 8
+    assert n_bytes <= 2 * 3_000 * 20 * 4
