@@ -117,3 +117,35 @@ def test_condensing_bounds_the_rows_and_keeps_the_solution(seed, rank):
     condensed = condense(evidence)
     assert np.bincount(condensed.owner).max() <= 2 * (rank + 1)
     np.testing.assert_allclose(solve(condensed, 4, 0.01), solve(evidence, 4, 0.01), atol=1e-7)
+
+
+def test_correcting_a_few_signs_does_not_rebuild_the_equations():
+    products = []
+
+    class Counting(np.ndarray):
+        def __array_ufunc__(self, ufunc, method, *inputs, **options):
+            if "out" in options:
+                options["out"] = tuple(map(np.asarray, options["out"]))
+            result = getattr(ufunc, method)(*map(np.asarray, inputs), **options)
+            if ufunc is np.matmul:
+                products.append(result.size * inputs[0].shape[-1])
+            return result.view(Counting) if result.ndim else result
+
+    evidence = random_evidence(np.random.default_rng(0), [30] * 20, 200)
+    optimal = solve(evidence, 20, 0.01)
+    guess = optimal > optimal.min(axis=1, where=optimal > 0, initial=np.inf, keepdims=True)
+    counted = evidence._replace(partner_vectors=evidence.partner_vectors.view(Counting))
+    np.testing.assert_allclose(solve(counted, 20, 0.01, guess), optimal, atol=1e-9)
+    assert 1 <= sum(products) / (20 * 30 * 30 * 200) < 1.5
+
+
+@pytest.mark.parametrize("scale", [1e3, 1e9])
+def test_dropping_a_huge_component_leaves_no_rounding_behind(scale):
+    rng = np.random.default_rng(0)
+    partners, rating = rng.random((8, 100)), np.append(-1.0, np.full(7, 4.0))
+    partners[0], partners[:, 0] = partners[0] / 10, 0
+    evidence = Evidence(np.zeros(8, int), np.arange(8), np.ones(8), rating, partners)
+    optimal = solve(evidence, 1, 0.1)
+    partners[0, 0] = scale
+    guess = (optimal > 0) | (np.arange(100) == 0)
+    np.testing.assert_allclose(solve(evidence, 1, 0.1, guess), optimal, atol=1e-9)
